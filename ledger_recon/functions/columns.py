@@ -108,13 +108,14 @@ def transaction_id(key: str | Column, digits: int = 32) -> Column:
     return F.concat(F.lit("TXN_"), F.substring(F.sha2(col_of(key).cast("binary"), 256), 1, digits))
 
 
-def _strip(c: Column) -> Column:
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+def strip_space(c: str | Column) -> Column:
+    """Text without leading and trailing white space (spaces, tabs, line breaks)."""
+    return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
 
 
 def parse_long(text: str | Column) -> Column:
     """Integer in the trimmed text (optional sign and digits, 64-bit range), else null."""
-    t = _strip(col_of(text))
+    t = strip_space(text)
     return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
 
 
@@ -125,7 +126,7 @@ def parse_amount(text: str | Column, max_int_digits: int = 13) -> Column:
     optional exponent. Separators, words, empty text and values that need more
     than ``max_int_digits`` integer digits give null.
     """
-    t = _strip(col_of(text))
+    t = strip_space(text)
     wide = t.try_cast("decimal(38,24)")
     rounded = F.round(wide, 2)
     ok = t.rlike(r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$") & (F.abs(rounded) < F.lit(10 ** max_int_digits))
