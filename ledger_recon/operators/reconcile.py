@@ -44,7 +44,12 @@ def enrich_logs(logs: DataFrame, txns: DataFrame, accounts: DataFrame) -> DataFr
     Inner joins: a log whose id names no transfer (exact text), or whose
     sender is no account, is not part of the batch and stays pending.
     """
-    pending = unprocessed(logs).select(*LOG_COLUMNS)
+    return enrich(unprocessed(logs), txns, accounts)
+
+
+def enrich(logs: DataFrame, txns: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Logs joined to their transfer (exact id) and to the sender's account, whatever their flag."""
+    pending = logs.select(*LOG_COLUMNS)
     transfers = txns.select("gtw_txn_id", "created_at", "sender_account_id")
     senders = accounts.select(
         F.col("account_id").alias("sender_account_id"), F.col("balance").alias("sender_balance")
