@@ -58,35 +58,45 @@ def _type_key(c: str | Column) -> Column:
     return F.upper(F.rtrim(col))
 
 
-def validate_transfers(parsed: DataFrame, accounts: DataFrame, gateways: DataFrame) -> DataFrame:
-    """Parsed requests with ``reject_reason`` (the first failed rule, else null) and ``gateway_id``.
+def validation_inputs(parsed: DataFrame, accounts: DataFrame, gateways: DataFrame) -> DataFrame:
+    """Parsed requests with the sender's balance, the receiver's existence and the routed gateway.
 
-    Each request is judged alone against opening balances. The account and
-    route lookups are left joins that Spark may broadcast when the sides are
-    small, or shuffle (splitting hot accounts) when they are not.
+    The account and route lookups are left joins that Spark broadcasts when
+    the sides are small, or shuffles (splitting hot accounts) when they are not.
     """
     senders = accounts.select(F.col("account_id").alias("sender_id"), F.col("balance").alias("sender_balance"))
-    receivers = accounts.select(F.col("account_id").alias("receiver_id"), F.lit(True).alias("__receiver_ok"))
-    routes = route_gateway(gateways).select(
-        F.col("type").alias("__type_key"), F.col("gateway_id").alias("routed_gateway_id")
-    )
-    j = (
+    receivers = accounts.select(F.col("account_id").alias("receiver_id"), F.lit(True).alias("receiver_ok"))
+    routes = route_gateway(gateways).select(F.col("type").alias("__type_key"), F.col("gateway_id"))
+    return (
         parsed.join(senders, "sender_id", "left")
         .join(receivers, "receiver_id", "left")
         .withColumn("__type_key", _type_key("txn_type"))
         .join(routes, "__type_key", "left")
+        .drop("__type_key")
     )
-    reason = (
+
+
+def reject_reason(balance: str | Column = "sender_balance") -> Column:
+    """The first failed rule, else null; ``balance`` is the sender balance the request is judged against."""
+    b = F.col(balance) if isinstance(balance, str) else balance
+    return (
         F.when(~F.col("parse_ok"), "UNPARSEABLE")
         .when(F.col("sender_balance").isNull(), "NO_SENDER")
-        .when(F.col("__receiver_ok").isNull(), "NO_RECEIVER")
+        .when(F.col("receiver_ok").isNull(), "NO_RECEIVER")
         .when(F.col("sender_id") == F.col("receiver_id"), "SAME_ACCOUNT")
-        .when(F.col("sender_balance") < F.col("amount"), "INSUFFICIENT_BALANCE")
-        .when(F.col("routed_gateway_id").isNull(), "INVALID_TYPE")
+        .when(b < F.col("amount"), "INSUFFICIENT_BALANCE")
+        .when(F.col("gateway_id").isNull(), "INVALID_TYPE")
         .when(F.col("amount") <= 0, "NON_POSITIVE_AMOUNT")
     )
-    return j.withColumn("reject_reason", reason).withColumn("gateway_id", F.col("routed_gateway_id")).drop(
-        "__receiver_ok", "__type_key", "routed_gateway_id"
+
+
+def validate_transfers(parsed: DataFrame, accounts: DataFrame, gateways: DataFrame) -> DataFrame:
+    """Parsed requests with ``reject_reason`` (the first failed rule, else null) and ``gateway_id``.
+
+    Each request is judged alone against the balances in ``accounts``.
+    """
+    return validation_inputs(parsed, accounts, gateways).withColumn("reject_reason", reject_reason()).drop(
+        "receiver_ok"
     )
 
 
@@ -108,15 +118,16 @@ ADMISSION_SCHEMA = "request_id long, sender_id long, admitted boolean, before_ce
 
 
 def _admission_fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Walk rows sorted by (sender, ts, request_id), carrying one sender's remaining balance.
+    """Walk rows sorted by (sender, day, ts, request_id), carrying one sender-day's remaining balance.
 
-    Only the current sender's balance is held, so memory does not grow with a
+    Only the current group's balance is held, so memory does not grow with a
     sender's number of requests.
     """
     current, remaining = None, 0
     for pdf in batches:
         n = len(pdf)
         senders = pdf["sender_id"].to_numpy()
+        days = pdf["day_num"].to_numpy()
         opening = pdf["balance_cents"].to_numpy()
         amount = pdf["amount_cents"].to_numpy()
         spends = pdf["spends"].to_numpy()
@@ -124,8 +135,9 @@ def _admission_fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         before = np.empty(n, dtype=np.int64)
         after = np.empty(n, dtype=np.int64)
         for i in range(n):
-            if senders[i] != current:
-                current, remaining = senders[i], int(opening[i])
+            group = (senders[i], days[i])
+            if group != current:
+                current, remaining = group, int(opening[i])
             before[i] = remaining
             if remaining >= amount[i]:
                 admitted[i] = True
@@ -143,17 +155,34 @@ def _admission_fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         )
 
 
+def fold_admissions(prepared: DataFrame) -> DataFrame:
+    """Admission over rows with request_id, ts, sender_id, day_num, balance_cents, amount_cents, spends.
+
+    Rows are hash-partitioned by sender and sorted, then folded in one streaming
+    pass per partition; the answer for one request depends on every earlier
+    request of its sender that day, so those are walked in order by one task,
+    without ever being collected.
+    """
+    folded = (
+        prepared.repartition("sender_id")
+        .sortWithinPartitions("sender_id", "day_num", "ts", "request_id")
+        .mapInPandas(_admission_fold, ADMISSION_SCHEMA)
+    )
+    return folded.select(
+        "request_id",
+        "sender_id",
+        "admitted",
+        money(F.col("before_cents") / 100).alias("balance_before"),
+        money(F.col("after_cents") / 100).alias("balance_after"),
+    )
+
+
 def admit_transfers(candidates: DataFrame, accounts: DataFrame) -> DataFrame:
     """Admit each sender's requests in (ts, request_id) order against what earlier ones leave.
 
     A request is admitted when the remaining balance covers it; only admitted
     SUCCESS requests spend. Money received in the batch is not spendable in it.
     ``candidates`` needs request_id, ts, sender_id, amount and outcome.
-
-    Rows are hash-partitioned by sender and sorted, then folded in one streaming
-    pass per partition with integer cents; the answer for one request depends
-    on every earlier request of its sender, so a sender's requests are walked in
-    order by one task, without ever being collected.
     """
     balances = accounts.select(
         F.col("account_id").alias("sender_id"), (F.col("balance") * 100).cast("long").alias("balance_cents")
@@ -162,22 +191,12 @@ def admit_transfers(candidates: DataFrame, accounts: DataFrame) -> DataFrame:
         "request_id",
         "ts",
         "sender_id",
+        F.lit(0).alias("day_num"),
         "balance_cents",
         (F.col("amount") * 100).cast("long").alias("amount_cents"),
-        (F.col("outcome") == "SUCCESS").alias("spends"),
-    ).fillna(False, ["spends"])
-    folded = (
-        prepared.repartition("sender_id")
-        .sortWithinPartitions("sender_id", "ts", "request_id")
-        .mapInPandas(_admission_fold, ADMISSION_SCHEMA)
-    )
-    return folded.select(
-        "request_id",
-        "sender_id",
-        "admitted",
-        money(F.col("before_cents") / 100).alias("balance_before"),
-        money(F.col("after_cents") / 100).alias("balance_after"),
+        F.coalesce(F.col("outcome") == "SUCCESS", F.lit(False)).alias("spends"),
     )
+    return fold_admissions(prepared)
 
 
 def transfer_ids(requests: DataFrame, digits: int = 32) -> DataFrame:
