@@ -246,6 +246,10 @@ def _iterate(base: DataFrame, accounts: DataFrame, base_keys: DataFrame, admitte
     return judged.select("request_id", "kept", "reject_reason").join(admission, "request_id", "left")
 
 
+class PassLimitReached(RuntimeError):
+    """The passes allowed ran out before every day was settled."""
+
+
 def post_transfer_batches(
     spark: SparkSession, data_dir: str, root: str | None = None, max_passes: int | None = None
 ) -> DataFrame:
@@ -280,7 +284,7 @@ def post_transfer_batches(
     limit = max_passes or n_days + 1
 
     admitted = spark.createDataFrame([], "request_id long")
-    judged = None
+    judged, converged = None, False
     for k in range(1, limit + 1):
         path = f"{root}/passes/{k:04d}"
         if not exists(f"{path}/_SUCCESS"):
@@ -292,7 +296,10 @@ def post_transfer_batches(
         ).limit(1).count()
         admitted = now
         if changed == 0:
+            converged = True
             break
+    if not converged:
+        raise PassLimitReached(f"no fixed point after {limit} passes; call again with the same root to resume")
 
     out = f"{root}/out"
     if not exists(f"{out}/_SUCCESS"):
