@@ -25,11 +25,17 @@ def arrival_delay_quantiles(
     )
 
 
-def distinct_senders_approx(txns: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Transfers and an estimate of distinct paying accounts per gateway and UTC day (HyperLogLog++)."""
+def distinct_senders_approx(txns: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Transfers and an estimate of distinct paying accounts per gateway and UTC day.
+
+    A DataSketches HLL sketch per group (``2**lg_k`` buckets, relative standard
+    error about ``1.04 / sqrt(2**lg_k)``, 0.8% by default), merged across tasks.
+    Small groups are counted exactly, as the sketch keeps a plain list of
+    hashes until it fills.
+    """
     return txns.groupBy("gateway_id", F.to_date("created_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_transfers"),
-        F.approx_count_distinct("sender_account_id", rsd).cast("double").alias("n_senders"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("sender_account_id", lg_k)).cast("double").alias("n_senders"),
     )
 
 
