@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from datetime import datetime
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -205,16 +206,38 @@ def transfer_ids(requests: DataFrame, digits: int = 32) -> DataFrame:
 
 
 class Posting:
-    """The outputs of posting one batch: transfers, ledger rows, logs, balances and rejects."""
+    """The outputs of posting one batch: transfers, ledger rows, logs, balances and rejects.
 
-    def __init__(self, transfers, ledger, logs, balances, rejects, admission, validated):
-        self.transfers = transfers
-        self.ledger = ledger
-        self.logs = logs
-        self.balances = balances
-        self.rejects = rejects
-        self.admission = admission
+    Each output is built when first used; ledger rows and logs need fresh ids,
+    which take a ranking job, so a caller that only wants transfers pays for
+    nothing else.
+    """
+
+    def __init__(self, validated, kept, admission, transfers, accounts, ledger, logs, as_of, digits):
         self.validated = validated
+        self.kept = kept
+        self.admission = admission
+        self.transfers = transfers
+        self._accounts, self._ledger, self._logs = accounts, ledger, logs
+        self._as_of, self._digits = as_of, digits
+
+    @cached_property
+    def ledger(self) -> DataFrame:
+        return ledger_entries(self.transfers, self._ledger)
+
+    @cached_property
+    def logs(self) -> DataFrame:
+        return gateway_log_rows(self.transfers, self._logs, self._as_of)
+
+    @cached_property
+    def balances(self) -> DataFrame:
+        return apply_deltas(self._accounts, posting_deltas(self.transfers), "report").select(
+            "account_id", "old_balance", "delta", "balance"
+        )
+
+    @cached_property
+    def rejects(self) -> DataFrame:
+        return reject_rows(self.validated, self.kept, self.admission)
 
 
 def candidates_of(validated: DataFrame, kept: DataFrame) -> DataFrame:
@@ -300,22 +323,11 @@ def post_transfers(
 ) -> Posting:
     """Post a batch: validate, dedupe and admit the requests, then derive every output.
 
-    Reposting the same requests posts nothing: their keys are then used by
-    transfers in ``txns``.
+    A repost never posts a key twice: keys already used by transfers in
+    ``txns`` keep no request.
     """
     validated = validate_transfers(parse_requests(requests), accounts, gateways)
     kept = dedupe_requests(requests, txns)
     admission = admit_transfers(candidates_of(validated, kept), accounts)
     transfers = posted_transfers(validated, admission, digits)
-    balances = apply_deltas(accounts, posting_deltas(transfers), "report").select(
-        "account_id", "old_balance", "delta", "balance"
-    )
-    return Posting(
-        transfers=transfers,
-        ledger=ledger_entries(transfers, ledger),
-        logs=gateway_log_rows(transfers, logs, as_of),
-        balances=balances,
-        rejects=reject_rows(validated, kept, admission),
-        admission=admission,
-        validated=validated,
-    )
+    return Posting(validated, kept, admission, transfers, accounts, ledger, logs, as_of, digits)
