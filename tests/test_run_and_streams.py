@@ -127,3 +127,17 @@ def test_reconcile_stream_in_several_batches_gives_one_verdict_per_transfer(spar
     assert verdicts.join(prior, "gtw_txn_id", "left_semi").count() == 0
     batch_once = reconciliation.reconcile_verdicts(spark, data).select("gtw_txn_id")
     assert {r[0] for r in verdicts.select("gtw_txn_id").collect()} == {r[0] for r in batch_once.collect()}
+
+
+def test_committed_tables_equal_the_effect_queries(spark, small_data, tmp_path):
+    store = run.Store(spark, small_data, str(tmp_path / "store"))
+    run.reconcile_run(store, run.next_job_id(store), AS_OF, on_overdraft="report").count()
+    balances = reconciliation.rollback_balances(spark, small_data, AS_OF, "report").select("account_id", "balance")
+    assert not diff(rows_of_spark(store.table("accounts").select("account_id", "balance")), rows_of_spark(balances))
+    status = reconciliation.rollback_status(spark, small_data, AS_OF)
+    assert not diff(rows_of_spark(store.table("gateway_txn")), rows_of_spark(status))
+    flags = reconciliation.mark_processed(spark, small_data)
+    assert not diff(rows_of_spark(store.table("gateway_logs").select("log_id", "gtw_txn_id", "processed_flag")),
+                    rows_of_spark(flags))
+    audit = store.table("large_transaction_audit")
+    assert audit.count() == reconciliation.large_audit(spark, small_data, AS_OF).count()
