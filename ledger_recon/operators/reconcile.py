@@ -158,7 +158,7 @@ def verdict_rows(
     ratio: Decimal = LARGE_RATIO,
     batch: DataFrame | None = None,
 ) -> DataFrame:
-    """New verdicts with the verdict columns plus ``log_timestamp`` (the order of new ids).
+    """New verdicts with the verdict columns plus ``log_timestamp`` and ``actual_seq`` (arrival rank).
 
     ``batch`` replaces the enriched pending logs when the caller already has
     them (file reconciliation). Ranks are taken over the whole batch *before*
@@ -193,6 +193,7 @@ def judge(fresh: DataFrame, ledger: DataFrame, as_of: datetime | str | Column |
         action_taken().alias("action_taken"),
         stamp.alias("created_at"),
         "log_timestamp",
+        *([F.col("actual_seq")] if "actual_seq" in joined.columns else []),
     )
 
 

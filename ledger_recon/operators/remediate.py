@@ -19,10 +19,6 @@ AUDIT_LIMIT = Decimal("25000.00")
 AUDIT_REMARK = "High value transaction flagged"
 
 
-class OverdraftError(RuntimeError):
-    """A reversal would leave an account below zero."""
-
-
 def rollback_ids(verdicts: DataFrame) -> DataFrame:
     """Transfer ids whose verdict calls for a rollback."""
     return verdicts.where(F.col("action_taken") == "ROLLBACK").select("gtw_txn_id").distinct()
@@ -157,6 +153,16 @@ def large_audit(
     )
 
 
+def ids_from_arrival_rank(prior: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """``recon_id`` = largest stored id + the verdict's arrival rank in its batch.
+
+    Unique and above every stored id, increasing in arrival order, without a
+    further ranking pass; the ids may leave gaps (logs that got no verdict).
+    """
+    top = prior.agg(F.coalesce(F.max("recon_id"), F.lit(0)).cast("long")).scalar()
+    return verdicts.withColumn("recon_id", (top + F.col("actual_seq")).cast("long"))
+
+
 def append_verdicts(prior: DataFrame, verdicts: DataFrame) -> DataFrame:
     """New verdict rows with ``recon_id`` above every stored one, in (arrival, log id) order.
 

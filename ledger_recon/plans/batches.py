@@ -211,7 +211,15 @@ def _day_opening(base: DataFrame, accounts: DataFrame, transfers: DataFrame) ->
     )
 
 
-def _iterate(base: DataFrame, accounts: DataFrame, base_keys: DataFrame, admitted: DataFrame):
+def first_requests(base: DataFrame, base_keys: DataFrame) -> DataFrame:
+    """Per (key, day), the earliest request, unless a stored transfer already used the key."""
+    firsts = base.groupBy("idempotency_key", "day").agg(
+        F.min_by("request_id", F.struct("ts", "request_id")).alias("request_id")
+    )
+    return firsts.join(base_keys, "idempotency_key", "left_anti")
+
+
+def _iterate(base: DataFrame, accounts: DataFrame, firsts: DataFrame, admitted: DataFrame):
     """One pass over every day given the previously admitted requests; returns the new judgement."""
     transfers = base.join(admitted, "request_id", "left_semi").select(
         "request_id", "idempotency_key", "day",
@@ -219,12 +227,8 @@ def _iterate(base: DataFrame, accounts: DataFrame, base_keys: DataFrame, admitte
         "amount", final_status("outcome").alias("status"),
     )
     first_posted = transfers.groupBy("idempotency_key").agg(F.min("day").alias("__posted_day"))
-    firsts = base.groupBy("idempotency_key", "day").agg(
-        F.min_by("request_id", F.struct("ts", "request_id")).alias("request_id")
-    )
     kept = (
-        firsts.join(base_keys, "idempotency_key", "left_anti")
-        .join(first_posted, "idempotency_key", "left")
+        firsts.join(first_posted, "idempotency_key", "left")
         .where(F.col("__posted_day").isNull() | (F.col("__posted_day") >= F.col("day")))
         .select("request_id", F.lit(True).alias("kept"))
     )
@@ -280,6 +284,10 @@ def post_transfer_batches(
         po.validation_inputs(parsed, t.accounts, t.gateway).write.parquet(base_path)
     base = spark.read.parquet(base_path)
     base_keys = t.gateway_txn.select("idempotency_key").where(F.col("idempotency_key").isNotNull()).distinct()
+    firsts_path = f"{root}/first_requests"
+    if not exists(f"{firsts_path}/_SUCCESS"):
+        first_requests(base, base_keys).write.parquet(firsts_path)
+    firsts = spark.read.parquet(firsts_path)
     n_days = base.select("day").distinct().count()
     limit = max_passes or n_days + 1
 
@@ -288,12 +296,17 @@ def post_transfer_batches(
     for k in range(1, limit + 1):
         path = f"{root}/passes/{k:04d}"
         if not exists(f"{path}/_SUCCESS"):
-            _iterate(base, t.accounts, base_keys, admitted).write.parquet(path)
+            _iterate(base, t.accounts, firsts, admitted).write.parquet(path)
         judged = spark.read.parquet(path)
         now = judged.where(F.col("admitted")).select("request_id")
-        changed = now.join(admitted, "request_id", "left_anti").limit(1).count() + admitted.join(
-            now, "request_id", "left_anti"
-        ).limit(1).count()
+        # Requests admitted by exactly one of the two passes, found in one job.
+        changed = (
+            now.withColumn("__now", F.lit(True))
+            .join(admitted.withColumn("__before", F.lit(True)), "request_id", "full_outer")
+            .where(F.col("__now").isNull() | F.col("__before").isNull())
+            .limit(1)
+            .count()
+        )
         admitted = now
         if changed == 0:
             converged = True

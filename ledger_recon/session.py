@@ -7,7 +7,6 @@ so nothing written earlier is ever removed or overwritten.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -32,9 +31,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     fresh folder of its own, which is then registered as its checkpoint folder.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root.rstrip("/")
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir().rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     root = tempfile.mkdtemp(prefix="ledger-recon-")
@@ -51,7 +53,3 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
 def local_path(path: str) -> str:
     """The file-system path of a ``file:`` URI, for the few driver-side file reads."""
     return path[len("file:"):] if path.startswith("file:") else path
-
-
-def is_local_fs(path: str) -> bool:
-    return path.startswith("file:") or path.startswith("/") or "://" not in path and os.path.isabs(path)
