@@ -50,7 +50,7 @@ def reference_violations(tables: Mapping[str, DataFrame], references=schemas.REF
         parts.append(
             c.select(key, column)
             .where(F.col(column).isNotNull())
-            .join(parents.distinct(), column, "left_anti")
+            .join(parents, column, "left_anti")
             .select(
                 F.lit(child).alias("table_name"),
                 F.lit(column).alias("column_name"),

@@ -107,6 +107,11 @@ def results_page(
     return reports.results_page(Tables(spark, data_dir).reconciliation, view, page, as_of, per_page)
 
 
+def results_recent(spark: SparkSession, data_dir: str, page: int = 1, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The newest verdicts first (by creation time, then id), as the results view's 'recent' tab shows them."""
+    return reports.results_page(Tables(spark, data_dir).reconciliation, "recent", page, as_of)
+
+
 def result_summary(spark: SparkSession, data_dir: str, view: str = "all", page: int = 1, per_page: int = 10) -> DataFrame:
     """Counts behind the results view."""
     return reports.result_summary(Tables(spark, data_dir).reconciliation, view, page, per_page)
@@ -314,6 +319,10 @@ SELECT * FROM (
 WHERE position BETWEEN 1 AND 10
 """
 
+RESULTS_RECENT_SQL = RESULTS_PAGE_SQL.replace(
+    "row_number() OVER (ORDER BY recon_id DESC)", "row_number() OVER (ORDER BY created_at DESC NULLS LAST, recon_id DESC)"
+)
+
 RESULT_SUMMARY_SQL = """
 SELECT count(*) AS total, count(*) FILTER (WHERE result = 'MATCH') AS n_match,
        count(*) FILTER (WHERE result = 'MISMATCH') AS n_mismatch,

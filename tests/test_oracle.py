@@ -18,7 +18,7 @@ CASES = [
     for name in [
         "missing_gateway", "duplicate_events", "status_mismatches", "late_arrivals", "orphan_logs", "key_violations",
         "reference_violations", "range_violations", "domain_violations", "constraint_report", "run_history",
-        "job_status", "results_page", "result_summary", "search_accounts", "daily_result_counts", "gateway_health",
+        "job_status", "results_page", "results_recent", "result_summary", "search_accounts", "daily_result_counts", "gateway_health",
         "pending_backlog", "repeated_verdicts", "ledger_net_by_account",
     ]
 ] + [
