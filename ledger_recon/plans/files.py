@@ -11,7 +11,7 @@ from ledger_recon import schemas
 from ledger_recon.operators import reconcile as rc
 from ledger_recon.operators.sequence import with_rank
 from ledger_recon.session import DEFAULT_AS_OF, run_dir
-from ledger_recon.sources import csv
+from ledger_recon.sources import csv, jdbc
 from ledger_recon.sources.tables import Tables
 
 # The window the export jobs use when none is given: the first week of April.
@@ -54,6 +54,32 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def load_inputs(
+    spark: SparkSession,
+    mode: str,
+    gateway_path: str | None = None,
+    ledger_path: str | None = None,
+    url: str | None = None,
+    properties: dict | None = None,
+    num_partitions: int = 8,
+):
+    """Gateway logs and ledger rows from uploaded files (``csv``) or the operational database (``db``).
+
+    An unknown mode, a missing file path or a missing database URL is rejected
+    before any work. In ``db`` mode the logs are the pending ones, already
+    joined to their transfer and sender inside the database.
+    """
+    if mode == "csv":
+        return load_file_inputs(spark, mode, gateway_path, ledger_path)
+    if mode == "db":
+        if not url:
+            raise ValueError("the database URL is missing")
+        logs = jdbc.read_pending_logs(spark, url, num_partitions, properties)
+        ledger = jdbc.read_jdbc(spark, url, "transaction_log", "txn_id", num_partitions, properties)
+        return logs, ledger
+    raise ValueError(f"unknown input mode {mode!r}; use 'csv' or 'db'")
+
+
 def load_file_inputs(spark: SparkSession, mode: str, gateway_path: str | None, ledger_path: str | None):
     """Read the two uploaded files; an unknown mode or a missing path is rejected before any work."""
     if mode != "csv":

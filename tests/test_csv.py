@@ -80,6 +80,10 @@ def test_file_inputs_are_checked_first(spark, tmp_path):
         files.load_file_inputs(spark, "csv", None, "b")
     with pytest.raises(FileNotFoundError):
         files.load_file_inputs(spark, "csv", str(tmp_path / "none"), str(tmp_path / "none"))
+    with pytest.raises(ValueError):
+        files.load_inputs(spark, "ftp")
+    with pytest.raises(ValueError):
+        files.load_inputs(spark, "db")
 
 
 def test_table_dump_round_trip_with_multiline_messages(spark, tmp_path):
