@@ -219,9 +219,9 @@ def first_requests(base: DataFrame, base_keys: DataFrame) -> DataFrame:
     return firsts.join(base_keys, "idempotency_key", "left_anti")
 
 
-def _iterate(base: DataFrame, accounts: DataFrame, firsts: DataFrame, admitted: DataFrame):
-    """One pass over every day given the previously admitted requests; returns the new judgement."""
-    transfers = base.join(admitted, "request_id", "left_semi").select(
+def _iterate(all_requests: DataFrame, base: DataFrame, accounts: DataFrame, firsts: DataFrame, admitted: DataFrame):
+    """Judge the days of ``base`` given the requests the previous pass admitted on every day."""
+    transfers = all_requests.join(admitted, "request_id", "left_semi").select(
         "request_id", "idempotency_key", "day",
         F.col("sender_id").alias("sender_account_id"), F.col("receiver_id").alias("receiver_account_id"),
         "amount", final_status("outcome").alias("status"),
@@ -247,7 +247,7 @@ def _iterate(base: DataFrame, accounts: DataFrame, firsts: DataFrame, admitted:
         F.coalesce(F.col("outcome") == "SUCCESS", F.lit(False)).alias("spends"),
     )
     admission = po.fold_admissions(prepared).select("request_id", "admitted")
-    return judged.select("request_id", "kept", "reject_reason").join(admission, "request_id", "left")
+    return judged.select("request_id", "day", "kept", "reject_reason").join(admission, "request_id", "left")
 
 
 class PassLimitReached(RuntimeError):
@@ -291,24 +291,32 @@ def post_transfer_batches(
     n_days = base.select("day").distinct().count()
     limit = max_passes or n_days + 1
 
-    admitted = spark.createDataFrame([], "request_id long")
-    judged, converged = None, False
+    admitted = spark.createDataFrame([], "request_id long, day date")
+    judged, converged, settled = None, False, None
     for k in range(1, limit + 1):
         path = f"{root}/passes/{k:04d}"
         if not exists(f"{path}/_SUCCESS"):
-            _iterate(base, t.accounts, firsts, admitted).write.parquet(path)
+            if settled is None:
+                fresh = _iterate(base, base, t.accounts, firsts, admitted)
+            else:
+                # Days up to the earliest day that changed in the last pass are final; judge the rest.
+                later = F.col("day") > F.lit(settled)
+                fresh = judged.where(~later).unionByName(
+                    _iterate(base, base.where(later), t.accounts, firsts.where(later), admitted)
+                )
+            fresh.write.parquet(path)
         judged = spark.read.parquet(path)
-        now = judged.where(F.col("admitted")).select("request_id")
-        # Requests admitted by exactly one of the two passes, found in one job.
-        changed = (
+        now = judged.where(F.col("admitted")).select("request_id", "day")
+        # The earliest day on which the two passes admitted different requests, found in one job.
+        settled = (
             now.withColumn("__now", F.lit(True))
-            .join(admitted.withColumn("__before", F.lit(True)), "request_id", "full_outer")
+            .join(admitted.withColumn("__before", F.lit(True)), ["request_id", "day"], "full_outer")
             .where(F.col("__now").isNull() | F.col("__before").isNull())
-            .limit(1)
-            .count()
+            .agg(F.min("day"))
+            .first()[0]
         )
         admitted = now
-        if changed == 0:
+        if settled is None:
             converged = True
             break
     if not converged:
@@ -327,7 +335,7 @@ def _max(df: DataFrame, column: str) -> int:
 
 def _write_days(base: DataFrame, judged: DataFrame, accounts: DataFrame, ledger_base: int, log_base: int, out: str):
     """Write results, transfers, ledger rows, logs and end-of-day balances of every day, partitioned by day."""
-    j = base.join(judged, "request_id", "inner")
+    j = base.join(judged.drop("day"), "request_id", "inner")
     posted = F.coalesce(F.col("admitted"), F.lit(False))
     reason = (
         F.when(F.col("reject_reason").isNotNull(), F.col("reject_reason"))
