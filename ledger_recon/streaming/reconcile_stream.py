@@ -14,6 +14,7 @@ nothing, so no verdict is written twice.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,14 @@ VERDICT_SCHEMA = (
 )
 LOG_FIELDS = [f.name for f in schemas.GATEWAY_LOGS.fields]
 
+# A table argument: a DataFrame, or a function returning one, called once per micro-batch so that
+# rows added to the table while the stream runs are seen by later batches.
+Table = DataFrame | Callable[[], DataFrame]
+
+
+def _current(table: Table) -> DataFrame:
+    return table() if callable(table) else table
+
 
 class StreamState:
     """The committed outputs of a reconciliation stream under ``out``."""
@@ -67,16 +76,17 @@ def reconcile_batch(
     state: StreamState,
     batch: DataFrame,
     batch_id: int,
-    txns: DataFrame,
-    accounts: DataFrame,
-    ledger: DataFrame,
-    prior: DataFrame,
+    txns: Table,
+    accounts: Table,
+    ledger: Table,
+    prior: Table,
     as_of: datetime | None,
 ) -> None:
     """Reconcile one micro-batch together with the carried logs, and commit its outputs."""
     if any(r.batch_id == batch_id for r in state.commits()):
         return
     spark = state.spark
+    txns, accounts, ledger, prior = _current(txns), _current(accounts), _current(ledger), _current(prior)
     pending = rc.unprocessed(batch).select(*LOG_FIELDS).unionByName(state.carried().select(*LOG_FIELDS))
     matched = rc.enrich(pending, txns, accounts)
     unmatched = pending.join(matched.select("log_id"), "log_id", "left_anti")
@@ -95,16 +105,20 @@ def reconcile_batch(
 
 def start_reconcile_stream(
     logs: DataFrame,
-    txns: DataFrame,
-    accounts: DataFrame,
-    ledger: DataFrame,
-    prior: DataFrame,
+    txns: Table,
+    accounts: Table,
+    ledger: Table,
+    prior: Table,
     out: str,
     checkpoint: str,
     as_of: datetime | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start reconciling the log stream ``logs``; outputs go under ``out``, progress under ``checkpoint``."""
+    """Start reconciling the log stream ``logs``; outputs go under ``out``, progress under ``checkpoint``.
+
+    Pass functions for the tables that grow while the stream runs (transfers,
+    accounts, ledger), so that each micro-batch reads them afresh.
+    """
     state = StreamState(logs.sparkSession, out)
 
     def process(batch: DataFrame, batch_id: int) -> None:

@@ -148,3 +148,19 @@ def test_admission_example(spark):
     accounts = spark.createDataFrame([(7, D("100.00"))], "account_id long, balance decimal(15,2)")
     got = {r.request_id: r.admitted for r in po.admit_transfers(reqs, accounts).collect()}
     assert got == {1: True, 2: False, 3: True}
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 13])
+def test_verdicts_do_not_depend_on_partitioning(spark, data_root, partitions):
+    from ledger_recon.plans import reconciliation
+
+    data = f"{data_root}/sf0.001"
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+        want = sorted(map(tuple, reconciliation.reconcile_verdicts(spark, data).collect()), key=repr)
+        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+        got = sorted(map(tuple, reconciliation.reconcile_verdicts(spark, data).collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert got == want

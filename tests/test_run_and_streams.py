@@ -141,3 +141,46 @@ def test_committed_tables_equal_the_effect_queries(spark, small_data, tmp_path):
                     rows_of_spark(flags))
     audit = store.table("large_transaction_audit")
     assert audit.count() == reconciliation.large_audit(spark, small_data, AS_OF).count()
+
+
+def test_reconcile_stream_carries_logs_until_their_transfer_arrives(spark, tmp_path):
+    """Made-up rows: the log of T2 arrives one batch before its transfer does."""
+    from decimal import Decimal as D
+
+    from ledger_recon import schemas
+    from ledger_recon.streaming import reconcile_stream as rs
+
+    t0 = datetime(2026, 4, 1, tzinfo=timezone.utc)
+    logs_in, txns_in = tmp_path / "logs", tmp_path / "txns"
+
+    def write(rows, schema, folder, name):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(folder / name))
+
+    write([(1, "T1", 1, D("10.00"), "SUCCESS", t0, False), (2, "T2", 1, D("20.00"), "SUCCESS", t0, False)],
+          schemas.GATEWAY_LOGS, logs_in, "a")
+    write([("T1", "k1", 1, 7, 8, D("10.00"), "SUCCESS", t0, t0)], schemas.GATEWAY_TXN, txns_in, "a")
+    accounts = spark.createDataFrame([(7, 1, 1, 1, "A7", D("100.00"), "SAVINGS", None, None)], schemas.ACCOUNTS)
+    ledger = spark.createDataFrame([(1, "T1", 7, "DEBIT", D("10.00"), "SUCCESS", t0),
+                                    (2, "T1", 8, "CREDIT", D("10.00"), "SUCCESS", t0)], schemas.TRANSACTION_LOG)
+    prior = spark.createDataFrame([], schemas.RECONCILIATION)
+
+    def txns():
+        return spark.read.schema(schemas.GATEWAY_TXN).parquet(str(txns_in / "*"))
+
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+
+    def run_stream():
+        logs = streams.st.table_stream(spark, str(logs_in / "*"), "gateway_logs")
+        q = rs.start_reconcile_stream(logs, txns, accounts, ledger, prior, out, ckpt, AS_OF)
+        streams.st.run_until_caught_up(q)
+
+    run_stream()
+    assert {r.gtw_txn_id for r in rs.stream_verdicts(spark, out).collect()} == {"T1"}
+    # The transfer of T2 arrives, with a new unrelated log that triggers the next batch.
+    write([("T2", "k2", 1, 7, 8, D("20.00"), "SUCCESS", t0, t0)], schemas.GATEWAY_TXN, txns_in, "b")
+    write([(3, "T9", 1, D("1.00"), "SUCCESS", t0, False)], schemas.GATEWAY_LOGS, logs_in, "b")
+    run_stream()
+    got = {r.gtw_txn_id: r.result for r in rs.stream_verdicts(spark, out).collect()}
+    assert got == {"T1": "MATCH", "T2": "MISSING_INTERNAL"}
+    carried = rs.StreamState(spark, out).carried().select("log_id").collect()
+    assert [r.log_id for r in carried] == [3]
