@@ -22,6 +22,7 @@ from ledger_recon.functions.columns import (
 )
 from ledger_recon.operators.sequence import with_rank
 
+# A payment is large when it is at least 20000.00 and at least 80% of the sender's balance.
 LARGE_THRESHOLD = Decimal("20000.00")
 LARGE_RATIO = Decimal("0.8")
 

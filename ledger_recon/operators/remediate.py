@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledger_recon.functions.columns import money, ts_literal
 from ledger_recon.operators.sequence import assign_ids_after
 
+# The limit recorded on each large-payment audit row, and the row's fixed remark.
 AUDIT_LIMIT = Decimal("25000.00")
 AUDIT_REMARK = "High value transaction flagged"
 

@@ -92,7 +92,7 @@ def reconcile_batch(
     unmatched = pending.join(matched.select("log_id"), "log_id", "left_anti")
     earlier = prior.select(*rm.STORED_VERDICT_COLUMNS).unionByName(state.verdicts().select(*rm.STORED_VERDICT_COLUMNS))
     fresh = rc.verdict_rows(None, None, None, ledger, earlier, as_of, batch=matched)
-    verdicts = rm.append_verdicts(earlier, fresh).select("recon_id", *rc.VERDICT_COLUMNS)
+    verdicts = rm.ids_from_arrival_rank(earlier, fresh).select("recon_id", *rc.VERDICT_COLUMNS)
     tag = f"{batch_id}-{uuid.uuid4().hex[:8]}"
     verdicts_path = f"{state.out}/verdicts/{tag}"
     carry_path = f"{state.out}/carry/{tag}"
