@@ -21,44 +21,57 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def key_violations(tables: Mapping[str, DataFrame], keys=schemas.KEYS) -> DataFrame:
-    """Key values found in two or more rows; nulls are not values here."""
-    parts = []
-    for table, column in keys:
-        df = tables[table]
-        parts.append(
-            df.where(F.col(column).isNotNull())
-            .groupBy(column)
-            .agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") > 1)
-            .select(
-                F.lit(table).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                F.col(column).cast("string").alias("value"),
-                "n",
-            )
+    """Key values found in two or more rows; nulls are not values here.
+
+    Every key column contributes its (table, column, value-as-text) rows to one
+    union, and a single aggregation counts them all: one shuffle for every key
+    of every table, with map-side partial counts.
+    """
+    tagged = _union([
+        tables[table].where(F.col(column).isNotNull()).select(
+            F.lit(table).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            F.col(column).cast("string").alias("value"),
         )
-    return _union(parts)
+        for table, column in keys
+    ])
+    return (
+        tagged.groupBy("table_name", "column_name", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > 1)
+    )
 
 
 def reference_violations(tables: Mapping[str, DataFrame], references=schemas.REFERENCES) -> DataFrame:
-    """Child rows whose non-null foreign key matches no parent key (anti joins)."""
-    parts = []
-    for child, column, parent, parent_column in references:
-        c = tables[child]
+    """Child rows whose non-null foreign key matches no parent key.
+
+    All references are checked by one anti join on (reference, key-as-text):
+    child rows and parent keys of every reference are tagged and unioned, so
+    the check costs one shuffle however many references there are. A hot
+    parent key is split by adaptive skew handling.
+    """
+    children, parents = [], []
+    for i, (child, column, parent, parent_column) in enumerate(references):
         key = schemas.first_column(child)
-        parents = tables[parent].select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull())
-        parts.append(
-            c.select(key, column)
-            .where(F.col(column).isNotNull())
-            .join(parents, column, "left_anti")
-            .select(
+        children.append(
+            tables[child].where(F.col(column).isNotNull()).select(
+                F.lit(i).alias("__ref"),
                 F.lit(child).alias("table_name"),
                 F.lit(column).alias("column_name"),
                 F.col(key).cast("string").alias("row_key"),
                 F.col(column).cast("string").alias("value"),
             )
         )
-    return _union(parts)
+        parents.append(
+            tables[parent].where(F.col(parent_column).isNotNull()).select(
+                F.lit(i).alias("__ref"), F.col(parent_column).cast("string").alias("value")
+            )
+        )
+    return (
+        _union(children)
+        .join(_union(parents), ["__ref", "value"], "left_anti")
+        .select("table_name", "column_name", "row_key", "value")
+    )
 
 
 def range_violations(tables: Mapping[str, DataFrame], ranges=schemas.RANGES) -> DataFrame:
