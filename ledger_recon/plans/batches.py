@@ -2,15 +2,20 @@
 
 Each UTC day is posted against the balances and the used idempotency keys that
 the earlier days left, so money received on an earlier day is spendable and a
-key posted earlier makes a later request a duplicate. Days depend on each
-other, so they run in date order; each day is itself a distributed job.
-
-A day runs as two jobs. The first stores the admission fold. The second writes
-all of the day's outputs - request results, transfers, ledger rows, gateway
-logs and the new account balances - as one Parquet write partitioned by
-``part``, so they are committed together; the write's ``_SUCCESS`` file marks
-the day complete. The next day reads what was written (which also cuts the
-lineage), and a restart skips the days already complete.
+key posted earlier makes a later request a duplicate.
+
+Two ways to run it, with the same results:
+
+* ``post_day`` / ``post_days_in_order`` - the daily production step. A day
+  runs as two jobs: the first stores the admission fold, the second writes all
+  of the day's outputs (request results, transfers, ledger rows, gateway logs,
+  new balances) as one Parquet write partitioned by ``part``, so they commit
+  together and the write's ``_SUCCESS`` file marks the day complete. The next
+  day reads what was written, and a restart skips completed days.
+* ``post_transfer_batches`` - a backfill over all days at once. A day depends on
+  earlier days only through what they posted, so repeated passes that judge
+  every unsettled day from the previous pass's admissions reach the day-by-day
+  answer in a few distributed jobs instead of one chain of jobs per day.
 """
 
 from __future__ import annotations
