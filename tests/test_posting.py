@@ -5,6 +5,8 @@ from datetime import datetime, timedelta, timezone
 from decimal import Decimal as D
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledger_recon import schemas
@@ -117,3 +119,26 @@ def test_daily_batches_resume_from_written_passes(spark, tmp_path):
     fresh = sorted(tuple(r) for r in batches.post_transfer_batches(spark, data, str(tmp_path / "fresh")).collect())
     assert resumed == fresh
     assert len(resumed) == 7
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 4), st.integers(0, 5), st.integers(1, 9000),
+                          st.sampled_from(["SUCCESS", "FAILED", "PENDING", None])), min_size=1, max_size=40),
+       st.lists(st.integers(0, 20000), min_size=4, max_size=4))
+def test_admission_property(spark, reqs, balances):
+    """Made-up requests: (sender, second, cents, outcome); the fold equals a plain loop per sender."""
+    t0 = datetime(2026, 3, 1, tzinfo=timezone.utc)
+    rows = [(i, t0 + timedelta(seconds=s), snd, D(c) / 100, out) for i, (snd, s, c, out) in enumerate(reqs)]
+    cands = spark.createDataFrame(rows, "request_id long, ts timestamp, sender_id long, amount decimal(15,2), "
+                                        "outcome string")
+    accounts = spark.createDataFrame([(a + 1, D(b) / 100) for a, b in enumerate(balances)],
+                                     "account_id long, balance decimal(15,2)")
+    got = {r.request_id: (r.admitted, r.balance_before, r.balance_after)
+           for r in po.admit_transfers(cands, accounts).collect()}
+    remaining = {a + 1: D(b) / 100 for a, b in enumerate(balances)}
+    for i, ts, snd, amt, out in sorted(rows, key=lambda r: (r[2], r[1], r[0])):
+        before = remaining[snd]
+        ok = before >= amt
+        if ok and out == "SUCCESS":
+            remaining[snd] -= amt
+        assert got[i] == (ok, before, remaining[snd])
