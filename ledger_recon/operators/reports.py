@@ -81,21 +81,27 @@ def late_arrivals(logs: DataFrame, txns: DataFrame, tolerance_s: int = 300) -> D
 
 
 def orphan_logs(logs: DataFrame, txns: DataFrame) -> DataFrame:
-    """Logs naming no existing transfer, with the one real id they differ from only in case or spaces."""
+    """Logs naming no existing transfer, with the one real id they differ from only in case or spaces.
+
+    Only transfers whose folded id matches a folded orphan id are grouped; the
+    orphans are few, so adaptive execution can broadcast them and filter the
+    transfer table before any shuffle.
+    """
     ids = txns.select("gtw_txn_id")
-    orphans = logs.where(F.col("gtw_txn_id").isNotNull()).join(ids, "gtw_txn_id", "left_anti")
+    orphans = (
+        logs.where(F.col("gtw_txn_id").isNotNull())
+        .join(ids, "gtw_txn_id", "left_anti")
+        .withColumn("__fold", F.lower(strip_space("gtw_txn_id")))
+    )
     folded = (
         ids.select(F.lower(strip_space("gtw_txn_id")).alias("__fold"), F.col("gtw_txn_id").alias("near_id"))
+        .join(orphans.select("__fold").distinct(), "__fold", "left_semi")
         .groupBy("__fold")
         .agg(F.count(F.lit(1)).alias("__n"), F.min("near_id").alias("near_id"))
         .where(F.col("__n") == 1)
         .drop("__n")
     )
-    return (
-        orphans.withColumn("__fold", F.lower(strip_space("gtw_txn_id")))
-        .join(folded, "__fold", "left")
-        .select(*LOG_COLUMNS, "near_id")
-    )
+    return orphans.join(folded, "__fold", "left").select(*LOG_COLUMNS, "near_id")
 
 
 def run_history(jobs: DataFrame) -> DataFrame:
