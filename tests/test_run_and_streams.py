@@ -184,3 +184,15 @@ def test_reconcile_stream_carries_logs_until_their_transfer_arrives(spark, tmp_p
     assert got == {"T1": "MATCH", "T2": "MISSING_INTERNAL"}
     carried = rs.StreamState(spark, out).carried().select("log_id").collect()
     assert [r.log_id for r in carried] == [3]
+
+
+def test_compaction_keeps_every_table(spark, small_data, tmp_path):
+    store = run.Store(spark, small_data, str(tmp_path / "store"))
+    run.reconcile_run(store, run.next_job_id(store), AS_OF, on_overdraft="report").count()
+    names = ["accounts", "gateway_txn", "gateway_logs", "reconciliation", "large_transaction_audit"]
+    before = {n: rows_of_spark(store.table(n)) for n in names}
+    store.compact(names)
+    assert {n: rows_of_spark(store.table(n)) for n in names} == before
+    # A later run still merges on top of the compacted copies and finds nothing pending.
+    assert run.reconcile_run(store, run.next_job_id(store), AS_OF, on_overdraft="report").count() == 0
+    assert rows_of_spark(store.table("accounts")) == before["accounts"]
