@@ -108,10 +108,17 @@ def flag_large(df: DataFrame, threshold: Decimal = LARGE_THRESHOLD, ratio: Decim
 
 
 def exclude_reconciled(df: DataFrame, prior: DataFrame | None) -> DataFrame:
-    """Drop transfers that already have a stored verdict (anti join on the id)."""
+    """Drop transfers that already have a stored verdict (anti join on the id).
+
+    The stored verdicts are first cut down to the batch's transfer ids with a
+    semi join, which adaptive execution broadcasts when the batch is small, so
+    a run over a small batch does not shuffle the whole verdict history.
+    """
     if prior is None:
         return df
-    return df.join(prior.select("gtw_txn_id").where(F.col("gtw_txn_id").isNotNull()), "gtw_txn_id", "left_anti")
+    batch_ids = df.select("gtw_txn_id").where(F.col("gtw_txn_id").isNotNull()).distinct()
+    seen = prior.select("gtw_txn_id").where(F.col("gtw_txn_id").isNotNull()).join(batch_ids, "gtw_txn_id", "left_semi")
+    return df.join(seen, "gtw_txn_id", "left_anti")
 
 
 def first_per_transaction(
