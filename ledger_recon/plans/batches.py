@@ -293,8 +293,11 @@ def post_transfer_batches(
     if not exists(f"{firsts_path}/_SUCCESS"):
         first_requests(base, base_keys).write.parquet(firsts_path)
     firsts = spark.read.parquet(firsts_path)
-    n_days = base.select("day").distinct().count()
-    limit = max_passes or n_days + 1
+    span = base.agg(F.countDistinct("day"), F.max("day")).first()
+    limit = max_passes or span[0] + 1
+    ledger_base, log_base = int(_max(t.transaction_log, "txn_id")), int(_max(t.gateway_logs, "log_id"))
+    written: list[str] = []
+    written_upto = None
 
     admitted = spark.createDataFrame([], "request_id long, day date")
     judged, converged, settled = None, False, None
@@ -321,44 +324,70 @@ def post_transfer_batches(
             .first()[0]
         )
         admitted = now
+        # Days up to the earliest changed one are final now: write the ones not written yet, in date order.
+        final_upto = span[1] if settled is None else settled
+        if final_upto is not None and (written_upto is None or final_upto > written_upto):
+            out = f"{root}/days/{k:04d}"
+            if not exists(f"{out}/_SUCCESS"):
+                _write_days(base, judged, t.accounts, ledger_base, log_base, out, written_upto, final_upto)
+            written.append(out)
+            written_upto = final_upto
         if settled is None:
             converged = True
             break
     if not converged:
         raise PassLimitReached(f"no fixed point after {limit} passes; call again with the same root to resume")
-
-    out = f"{root}/out"
-    if not exists(f"{out}/_SUCCESS"):
-        ledger_base, log_base = int(_max(t.transaction_log, "txn_id")), int(_max(t.gateway_logs, "log_id"))
-        _write_days(base, judged, t.accounts, ledger_base, log_base, out)
-    return spark.read.parquet(out).where(F.col("part") == "results").select(*RESULT_COLUMNS)
+    if not written:
+        return spark.createDataFrame([], RESULT_SCHEMA)
+    results = [spark.read.parquet(f"{w}/part=results") for w in written if exists(f"{w}/part=results")]
+    out = results[0]
+    for r in results[1:]:
+        out = out.unionByName(r)
+    return out.select(*RESULT_COLUMNS)
 
 
 def _max(df: DataFrame, column: str) -> int:
     return df.agg(F.coalesce(F.max(column), F.lit(0))).first()[0]
 
 
-def _write_days(base: DataFrame, judged: DataFrame, accounts: DataFrame, ledger_base: int, log_base: int, out: str):
-    """Write results, transfers, ledger rows, logs and end-of-day balances of every day, partitioned by day."""
+def _write_days(
+    base: DataFrame,
+    judged: DataFrame,
+    accounts: DataFrame,
+    ledger_base: int,
+    log_base: int,
+    out: str,
+    after: date | None = None,
+    upto: date | None = None,
+):
+    """Write results, transfers, ledger rows, logs and end-of-day balances of the days in ``(after, upto]``.
+
+    One write, partitioned by output and day, so the days' outputs commit
+    together. Balances start from every transfer posted up to ``upto``.
+    """
     j = base.join(judged.drop("day"), "request_id", "inner")
+    if upto is not None:
+        j = j.where(F.col("day") <= F.lit(upto))
+    in_range = F.lit(True) if after is None else F.col("day") > F.lit(after)
     posted = F.coalesce(F.col("admitted"), F.lit(False))
     reason = (
         F.when(F.col("reject_reason").isNotNull(), F.col("reject_reason"))
         .when(F.col("kept").isNull(), "DUPLICATE")
         .otherwise("INSUFFICIENT_BALANCE")
     )
-    results = j.select(
+    results = j.where(in_range).select(
         "request_id", "day",
         F.when(posted, transaction_id("idempotency_key")).alias("gtw_txn_id"),
         F.when(posted, final_status("outcome")).alias("status"),
         F.when(~posted, reason).alias("reject_reason"),
     )
-    transfers = j.where(posted).select(
+    posted_upto = j.where(posted).select(
         transaction_id("idempotency_key").alias("gtw_txn_id"), "idempotency_key", "gateway_id",
         F.col("sender_id").alias("sender_account_id"), F.col("receiver_id").alias("receiver_account_id"),
         "amount", final_status("outcome").alias("status"), F.col("ts").alias("created_at"),
         F.col("ts").alias("updated_at"), "day",
     )
+    transfers = posted_upto.where(in_range)
     day_number = F.datediff("day", F.lit("1970-01-01")).cast("long")
 
     def fresh(after: int) -> Column:
@@ -380,7 +409,7 @@ def _write_days(base: DataFrame, judged: DataFrame, accounts: DataFrame, ledger_
             transfers.select(F.col("receiver_account_id").alias("sender_id"), "day")
         ),
         accounts,
-        transfers,
+        posted_upto,
     )
     # The end-of-day balance is the day's opening plus the day's own net change.
     ok = transfers.where(F.col("status") == "SUCCESS")
