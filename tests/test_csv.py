@@ -95,3 +95,16 @@ def test_table_dump_round_trip_with_multiline_messages(spark, tmp_path):
     assert counts.first().n_rows == 2
     back = csv.read_table_csv(spark, str(tmp_path / "dump" / "reconciliation_jobs"), "reconciliation_jobs")
     assert sorted(back.collect(), key=repr) == sorted(jobs.collect(), key=repr)
+
+
+def test_table_dump_text_formats(spark, tmp_path):
+    accounts = spark.createDataFrame(
+        [(1, 2, 3, 4, "0001", D("7206.00"), "SAVINGS", None, T0)], schemas.ACCOUNTS
+    )
+    csv.export_tables(spark, {"accounts": accounts}, str(tmp_path / "dump"))
+    text = "".join(p.read_text(encoding="utf-8") for p in sorted((tmp_path / "dump" / "accounts").glob("part-*.csv")))
+    header = "account_id,cust_id,bank_id,branch_id,acc_no,balance,account_type,dob,created_at"
+    lines = [line for line in text.splitlines() if line]
+    assert lines[0] == header
+    # Every part file starts with the header; the data lines follow it.
+    assert [line for line in lines if line != header] == ["1,2,3,4,0001,7206.00,SAVINGS,,2026-04-01 10:00:00"]
