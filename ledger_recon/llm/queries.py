@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledger_recon.llm import html, language, licenses, matrices, packing, quality, secrets, simhash, tiling
+from ledger_recon.llm import html, language, licenses, matrices, packing, quality, repeats, secrets, simhash, tiling
 from ledger_recon.llm.tokens import tokenizer_path
 from ledger_recon.session import checkpoint_root
 
@@ -58,3 +59,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return html.extracted(_table(spark, data_dir, "pages"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat earlier documents, and a digest of the words that stay."""
+    cut = repeats.without_repeats(_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
