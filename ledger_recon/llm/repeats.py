@@ -97,12 +97,15 @@ def _send(groups: Iterator[Entries], parts: int, width: type) -> Iterator[pd.Dat
         yield pd.DataFrame(rows, columns=["part", "known", "ids", "hashes", "flags"])
 
 
-def _answers(ident: np.ndarray, hashes: np.ndarray) -> pd.DataFrame:
-    """One row per document with its hashes."""
-    order = np.argsort(ident, kind="stable")
-    ident, hashes = ident[order], hashes[order]
-    cuts = np.flatnonzero(np.append(True, ident[1:] != ident[:-1])) if len(ident) else np.zeros(0, np.int64)
-    return pd.DataFrame({"id": ident[cuts], "hashes": [h.tobytes() for h in np.split(hashes, cuts[1:])] if len(cuts) else []})
+def _answers(found: list[tuple[np.ndarray, np.ndarray]], parts: int) -> pd.DataFrame:
+    """Documents and hashes packed by the documents' home partition."""
+    ident, hashes = (np.concatenate(x) for x in zip(*found, strict=True))
+    home = (ident.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(parts)
+    order = np.lexsort((ident, home))
+    ident, hashes, home = ident[order], hashes[order], home[order]
+    cuts = np.searchsorted(home, np.arange(parts + 1))
+    rows = [(p, _pack(np.diff(ident[a:b], prepend=0)), _pack(hashes[a:b])) for p, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
+    return pd.DataFrame(rows, columns=["home", "ids", "hashes"])
 
 
 def _shared(entries: DataFrame, parts: int, width: type, earlier: bool) -> DataFrame:
@@ -110,13 +113,17 @@ def _shared(entries: DataFrame, parts: int, width: type, earlier: bool) -> DataF
 
     def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = {}
+        found: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in batches:
             for part, known, ids, hashes, flags in batch.itertuples(index=False):
                 ident, h = np.cumsum(_unpack(ids, np.int64)), _unpack(hashes, width)
                 if known:
-                    yield _answers(ident, h)
+                    found.append((ident, h))
                 else:
                     held.setdefault(part, []).append((ident, h, np.frombuffer(flags, np.uint8)))
+            if sum(len(ident) for ident, _ in found) >= GROUP:
+                yield _answers(found, parts)
+                found = []
         for part in list(held):
             ident, h, flags = (np.concatenate(x) for x in zip(*held.pop(part), strict=True))
             order = np.lexsort((ident, h))
@@ -129,10 +136,22 @@ def _shared(entries: DataFrame, parts: int, width: type, earlier: bool) -> DataF
                 several = ident[np.append(starts[1:], len(h)) - 1] != ident[starts]
                 any_indexed = np.bitwise_or.reduceat(flags & 1, starts) > 0
                 hit = np.repeat(several & any_indexed, counts) | (flags >= 2)
-            yield _answers(ident[hit], h[hit])
+            found.append((ident[hit], h[hit]))
+        if found:
+            yield _answers(found, parts)
 
-    rows = entries.repartition(parts, "part").mapInPandas(settle, "id long, hashes binary")
-    return rows.groupBy("id").agg(F.collect_list("hashes").alias("hashes"))
+    def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """One row per document with all its hashes."""
+        found = [(np.cumsum(_unpack(ids, np.int64)), _unpack(h, width)) for b in batches for ids, h in zip(b["ids"], b["hashes"], strict=True)]
+        if found:
+            ident, hashes = (np.concatenate(x) for x in zip(*found, strict=True))
+            order = np.argsort(ident, kind="stable")
+            ident, hashes = ident[order], hashes[order]
+            cuts = np.flatnonzero(np.append(True, ident[1:] != ident[:-1]))
+            yield pd.DataFrame({"id": ident[cuts], "hashes": [h.tobytes() for h in np.split(hashes, cuts[1:])]})
+
+    answers = entries.repartition(parts, "part").mapInPandas(settle, "home int, ids binary, hashes binary")
+    return answers.repartition(parts, "home").mapInPandas(gather, "id long, hashes binary")
 
 
 def _grouped(rows: Iterator[Entries]) -> Iterator[Entries]:
@@ -149,18 +168,18 @@ def _grouped(rows: Iterator[Entries]) -> Iterator[Entries]:
         yield tuple(map(np.concatenate, zip(*held, strict=True)))
 
 
-def _covering(h7: np.ndarray, hits: list[bytes], count: int, block: int, window: int) -> np.ndarray:
+def _covering(h7: np.ndarray, hits: bytes, count: int, block: int, window: int) -> np.ndarray:
     """Which of ``count`` windows contain a block whose hash is among ``hits``."""
-    hit = np.isin(h7.astype(np.uint32), np.concatenate([np.frombuffer(b, np.uint32) for b in hits]))
+    hit = np.isin(h7.astype(np.uint32), np.frombuffer(hits, np.uint32))
     before = np.append(0, np.cumsum(hit))
     at = np.arange(count)
     return before[at + window - block + 1] > before[at]
 
 
-def _removed(found: list[bytes], hashes: np.ndarray, repeated: list[bytes], window: int) -> np.ndarray:
+def _removed(found: list[bytes], hashes: np.ndarray, repeated: bytes, window: int) -> np.ndarray:
     """For each word, whether a repeated window covers it."""
     edge = np.zeros(len(found) + 1, np.int64)
-    starts = np.flatnonzero(np.isin(hashes, np.concatenate([np.frombuffer(b, np.uint64) for b in repeated])))
+    starts = np.flatnonzero(np.isin(hashes, np.frombuffer(repeated, np.uint64)))
     np.add.at(edge, starts, 1)
     np.add.at(edge, starts + window, -1)
     return np.cumsum(edge)[:-1] > 0
@@ -189,7 +208,7 @@ def without_repeats(docs: DataFrame, ident: str = "doc_id", text: str = "text",
         def entries() -> Iterator[Entries]:
             for batch in batches:
                 for who, t, near in zip(batch["id"], batch["text"], batch["hashes"], strict=True):
-                    if near is not None and len(near):
+                    if near:
                         h7, h13 = windows(words(t), (block, window))
                         h = h13[_covering(h7, near, len(h13), block, window)]
                         yield np.full(len(h), who, np.int64), h, np.ones(len(h), bool)
@@ -204,7 +223,7 @@ def without_repeats(docs: DataFrame, ident: str = "doc_id", text: str = "text",
         for t, hashes in zip(texts, repeats, strict=True):
             found = words(t)
             gone = np.zeros(len(found), bool)
-            if hashes is not None and len(hashes):
+            if hashes:
                 gone = _removed(found, windows(found, (window,))[0], hashes, window)
             kept = b" ".join(w for w, g in zip(found, gone.tolist(), strict=True) if not g) if gone.any() else b" ".join(found)
             out.append((len(found), int(gone.sum()), kept.decode()))
