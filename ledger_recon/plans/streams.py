@@ -26,8 +26,13 @@ def _folders(spark: SparkSession, name: str, out: str | None, checkpoint: str |
     return out or f"{base}/out", checkpoint or f"{base}/checkpoint"
 
 
+def _stream(spark: SparkSession, data_dir: str, table: str, max_files: int | None = None) -> DataFrame:
+    """The rows of a table as a stream, whether it is one file or a folder of part files."""
+    return st.table_stream(spark, f"{data_dir.rstrip('/')}/{table}.parquet*", table, max_files)
+
+
 def _logs(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    return st.table_stream(spark, data_dir, "gateway_logs", "gateway_logs.parquet", max_files)
+    return _stream(spark, data_dir, "gateway_logs", max_files)
 
 
 def _aggregate(spark, updates: DataFrame, keys, out: str, checkpoint: str) -> DataFrame:
@@ -52,7 +57,7 @@ def stream_duplicate_events(spark: SparkSession, data_dir: str, out: str | None
 def stream_ledger_totals(spark: SparkSession, data_dir: str, out: str | None = None, checkpoint: str | None = None):
     """Debit and credit totals per transfer, maintained as ledger rows stream in."""
     out, checkpoint = _folders(spark, "ledger_totals", out, checkpoint)
-    ledger = st.table_stream(spark, data_dir, "transaction_log", "transaction_log.parquet")
+    ledger = _stream(spark, data_dir, "transaction_log")
     return _aggregate(spark, st.ledger_totals_updates(ledger), ["gtw_txn_id"], out, checkpoint)
 
 

@@ -53,7 +53,9 @@ class StreamState:
     def commits(self) -> list:
         try:
             rows = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.out}/_batches/*").collect()
-        except AnalysisException:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         return sorted(rows, key=lambda r: r.batch_id)
 

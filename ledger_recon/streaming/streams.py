@@ -29,17 +29,11 @@ EPOCH = "__batch_id"
 
 
 def table_stream(
-    spark: SparkSession, folder: str, table: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files of ``table`` arriving in ``folder``, with the declared schema.
-
-    ``file_glob`` picks the table's files when the folder holds several tables
-    (for a folder of ``<table>.parquet`` files, ``"<table>.parquet"``).
-    """
+    """Stream the Parquet files of ``table`` arriving in ``folder`` (a path or pattern), with the declared schema."""
     use_utc(spark)
     reader = spark.readStream.schema(schemas.TABLES[table])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)

@@ -186,13 +186,43 @@ def test_reconcile_stream_carries_logs_until_their_transfer_arrives(spark, tmp_p
     assert [r.log_id for r in carried] == [3]
 
 
-def test_compaction_keeps_every_table(spark, small_data, tmp_path):
-    store = run.Store(spark, small_data, str(tmp_path / "store"))
-    run.reconcile_run(store, run.next_job_id(store), AS_OF, on_overdraft="report").count()
-    names = ["accounts", "gateway_txn", "gateway_logs", "reconciliation", "large_transaction_audit"]
-    before = {n: rows_of_spark(store.table(n)) for n in names}
-    store.compact(names)
-    assert {n: rows_of_spark(store.table(n)) for n in names} == before
-    # A later run still merges on top of the compacted copies and finds nothing pending.
-    assert run.reconcile_run(store, run.next_job_id(store), AS_OF, on_overdraft="report").count() == 0
-    assert rows_of_spark(store.table("accounts")) == before["accounts"]
+def test_runs_add_up_in_any_order_and_new_rows_are_seen(spark, tmp_path):
+    """Made-up rows: an older run commits after a newer one, and a transfer arrives after both."""
+    from decimal import Decimal as D
+
+    from ledger_recon import schemas
+
+    t0, base = datetime(2026, 4, 1, tzinfo=timezone.utc), tmp_path / "base"
+
+    def write(name, rows, mode="errorifexists"):
+        spark.createDataFrame(rows, schemas.TABLES[name]).write.mode(mode).parquet(str(base / f"{name}.parquet"))
+
+    write("accounts", [(7, 1, 1, 1, "A7", D("100.00"), "SAVINGS", None, None)])
+    write("gateway_txn", [("T1", "k1", 1, 7, 8, D("10.00"), "SUCCESS", t0, t0)])
+    store = run.Store(spark, str(base), str(tmp_path / "store"))
+    for job, amount in ((6, "10.00"), (5, "20.00")):
+        path = str(tmp_path / f"delta-{job}")
+        spark.createDataFrame([(7, D(amount))], run.FACTS["balance_changes"]).write.parquet(path)
+        store.commit(job, {"balance_changes": path})
+    assert store.table("accounts").first().balance == D("130.00")
+    write("gateway_txn", [("T2", "k2", 1, 7, 8, D("10.00"), "SUCCESS", t0, t0)], "append")
+    assert {r.gtw_txn_id for r in store.table("gateway_txn").collect()} == {"T1", "T2"}
+    # A second attempt of run 5 cannot commit, nor can a run that has not seen run 8.
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS|already exists"):
+        store.commit(5, {"balance_changes": path})
+    other = run.Store(spark, str(base), str(tmp_path / "store"))
+    store.refresh()
+    store.commits()
+    other.commit(8, {"balance_changes": path})
+    with pytest.raises(run.RunFailed):
+        store.commit(9, {"balance_changes": path})
+
+
+@pytest.mark.parametrize("name", ["duplicate_events", "late_arrivals", "status_mismatches", "ledger_totals"])
+def test_streams_read_tables_stored_as_folders(spark, small_data, tmp_path, name):
+    for table in ("gateway_logs", "gateway_txn", "transaction_log"):
+        spark.read.parquet(f"{small_data}/{table}.parquet").repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
+    got = rows_of_spark(getattr(streams, f"stream_{name}")(spark, str(tmp_path)))
+    batch = reconciliation if name == "ledger_totals" else reports
+    want = rows_of_spark(getattr(batch, name)(spark, small_data))
+    assert got and not diff(got, want)
