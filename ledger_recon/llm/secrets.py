@@ -25,7 +25,7 @@ ASSIGN = "(?i:(password|passwd|secret|token|api_?key))[\"']?\\x20*[:=]\\x20*[\"'
 ACCESS = "AKIA[A-Z0-9]+"
 # Kind, pattern, and what a match must have to count.
 KINDS = [
-    ("assign", ASSIGN, "[A-Za-z0-9+/_.=-]{8,}$"),
+    ("assign", ASSIGN, f"^{ASSIGN[:-2]}{{8,}})$"),
     ("access", ACCESS, "^.{16}"),
     ("hex", "[0-9a-f]{32,}", "^.{32}"),
 ]
