@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledger_recon.operators import posting as po
-from ledger_recon.session import DEFAULT_AS_OF
+from ledger_recon.session import DEFAULT_AS_OF, run_dir, stored
 from ledger_recon.sources.tables import Tables
 
 
@@ -56,8 +56,17 @@ def transfer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_transfers(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The transfers a posting of all requests records."""
-    return _posting(spark, data_dir, as_of).transfers.select(*po.TRANSFER_COLUMNS)
+    """Post all requests: write transfers, ledger pairs, logs, balances and rejects, and return the transfers.
+
+    The transfers are written last, so a folder that has them is complete.
+    """
+    posting = _posting(spark, data_dir, as_of)
+    folder = run_dir(spark, "postings")
+    outputs = {"rejects": posting.rejects, "ledger": posting.ledger, "logs": posting.logs, "balances": posting.balances}
+    for name, df in outputs.items():
+        df.write.parquet(f"{folder}/{name}")
+    posting.transfers.select(*po.TRANSFER_COLUMNS).write.parquet(f"{folder}/transfers")
+    return spark.read.parquet(f"{folder}/transfers")
 
 
 def post_ledger(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -71,8 +80,8 @@ def post_logs(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_O
 
 
 def post_balances(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Every account's balance after a posting of all requests."""
-    return _posting(spark, data_dir, as_of).balances
+    """Every account's balance after a posting of all requests; written as a new snapshot."""
+    return stored(_posting(spark, data_dir, as_of).balances, "snapshots/balances")
 
 
 ROUTE_GATEWAY_SQL = "SELECT type, min(gateway_id) AS gateway_id FROM gateway GROUP BY type"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledger_recon.operators import reconcile as rc
 from ledger_recon.operators import remediate as rm
-from ledger_recon.session import DEFAULT_AS_OF
+from ledger_recon.session import DEFAULT_AS_OF, stored
 from ledger_recon.sources.tables import Tables
 
 
@@ -71,10 +71,10 @@ def reversal_deltas(spark: SparkSession, data_dir: str, as_of: datetime = DEFAUL
 def rollback_balances(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, on_overdraft: str = "report"
 ) -> DataFrame:
-    """Every account's balance after the rollbacks, overdrafts flagged."""
+    """Every account's balance after the rollbacks, overdrafts flagged; written as a new snapshot."""
     t = Tables(spark, data_dir)
     deltas = rm.reversal_deltas(rm.rollback_entries(t.transaction_log, _verdicts(t, as_of)))
-    return rm.apply_deltas(t.accounts, deltas, on_overdraft)
+    return stored(rm.apply_deltas(t.accounts, deltas, on_overdraft), "snapshots/balances")
 
 
 def overdraft_report(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -83,29 +83,31 @@ def overdraft_report(spark: SparkSession, data_dir: str, as_of: datetime = DEFAU
 
 
 def rollback_status(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Transfers with the newly rolled-back ones set to ROLLEDBACK."""
+    """Transfers with the newly rolled-back ones set to ROLLEDBACK; written as a new snapshot."""
     t = Tables(spark, data_dir)
-    return rm.mark_rolled_back(t.gateway_txn, _verdicts(t, as_of), as_of)
+    return stored(rm.mark_rolled_back(t.gateway_txn, _verdicts(t, as_of), as_of), "snapshots/gateway_txn")
 
 
 def mark_processed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gateway logs with every log of the batch marked processed."""
+    """Gateway logs with every log of the batch marked processed; written as a new snapshot."""
     t = Tables(spark, data_dir)
     batch = rc.enrich_logs(t.gateway_logs, t.gateway_txn, t.accounts)
-    return rm.mark_processed(t.gateway_logs, batch).select("log_id", "gtw_txn_id", "processed_flag")
+    return stored(rm.mark_processed(t.gateway_logs, batch), "snapshots/gateway_logs").select(
+        "log_id", "gtw_txn_id", "processed_flag"
+    )
 
 
 def large_audit(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Audit rows for the new LARGE_TRANSACTION verdicts."""
+    """Audit rows for the new LARGE_TRANSACTION verdicts, written for the audit table."""
     t = Tables(spark, data_dir)
-    return rm.large_audit(_verdicts(t, as_of), as_of)
+    return stored(rm.large_audit(_verdicts(t, as_of), as_of), "appends/large_transaction_audit")
 
 
 def append_verdicts(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The stored verdict table after appending the new verdicts with fresh ids."""
+    """The stored verdict table with the new verdicts, which are written with fresh ids."""
     t = Tables(spark, data_dir)
     prior = t.reconciliation
-    new = rm.append_verdicts(prior, _verdicts(t, as_of)).select(*rm.STORED_VERDICT_COLUMNS)
+    new = stored(rm.append_verdicts(prior, _verdicts(t, as_of)).select(*rm.STORED_VERDICT_COLUMNS), "appends/reconciliation")
     return prior.select(*rm.STORED_VERDICT_COLUMNS).unionByName(new)
 
 

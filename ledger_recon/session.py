@@ -11,7 +11,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Default clock of a run when the caller gives none: a fixed instant after the
 # last gateway report, so that repeated runs of one query agree.
@@ -50,6 +50,13 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new folder under the checkpoint root and read it back."""
+    path = run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def local_path(path: str) -> str:
     """The file-system path of a ``file:`` URI, for the few driver-side file reads."""
     return path[len("file:"):] if path.startswith("file:") else path

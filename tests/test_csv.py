@@ -3,6 +3,7 @@
 The file contents here are made up for the test.
 """
 
+import os
 from datetime import datetime, timezone
 from decimal import Decimal as D
 
@@ -11,6 +12,7 @@ import pytest
 from ledger_recon import schemas
 from ledger_recon.plans import files
 from ledger_recon.sources import csv
+from ledger_recon.sources.tables import read_table
 
 T0 = datetime(2026, 4, 1, 10, 0, 0, tzinfo=timezone.utc)
 
@@ -108,3 +110,14 @@ def test_table_dump_text_formats(spark, tmp_path):
     assert lines[0] == header
     # Every part file starts with the header; the data lines follow it.
     assert [line for line in lines if line != header] == ["1,2,3,4,0001,7206.00,SAVINGS,,2026-04-01 10:00:00"]
+
+
+@pytest.mark.parametrize("table", sorted(schemas.TABLES))
+def test_a_dumped_table_reads_back_exactly(spark, odd, tmp_path, table):
+    """Also where text is empty, null, padded or spans lines."""
+    if not os.path.exists(f"{odd}/{table}.parquet"):
+        pytest.skip("no such table in the folder")
+    rows = read_table(spark, odd, table)
+    csv.write_table_csv(rows, str(tmp_path / table))
+    back = csv.read_table_csv(spark, str(tmp_path / table), table)
+    assert rows.exceptAll(back).count() == back.exceptAll(rows).count() == 0

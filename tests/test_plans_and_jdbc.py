@@ -7,6 +7,8 @@ import uuid
 from datetime import datetime, timezone
 from decimal import Decimal as D
 
+import pytest
+
 from ledger_recon import schemas
 from ledger_recon.plans import reconciliation
 from ledger_recon.sources import jdbc
@@ -82,3 +84,8 @@ def test_retried_bulk_load_leaves_the_same_table(spark):
     jdbc.append_new_rows(df, url, "target", "gtw_txn_id", properties=DRIVER)
     back = jdbc.read_jdbc(spark, url, "target", properties=DRIVER)
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
+
+
+@pytest.mark.parametrize("url, column", [("jdbc:mysql://db/app", "l.`log_id`"), ("jdbc:postgresql://db/app", 'l."log_id"')])
+def test_pending_logs_query_quotes_names_as_the_database_does(spark, url, column):
+    assert column in jdbc.pending_logs_query(jdbc.quoter(spark, url))
