@@ -59,20 +59,19 @@ def test_malformed_line_fails(spark, tmp_path):
         csv.read_gateway_csv(spark, path).collect()
 
 
-def test_reconcile_files_sample(spark, tmp_path):
+def test_reconciling_files_judges_each_reported_transfer(spark, tmp_path):
+    """A split debit adds up, a missing credit does not, and a report without an id matches nothing."""
     gw = _write(tmp_path, "gw", "Transaction ID,Gateway ID,Amount,Status,Timestamp\n"
-                "TXN_1,1,1000.00,SUCCESS,2026-04-01 10:00:00\n"
-                "TXN_2,1,1000.00,PENDING,2026-04-01 10:05:00\n"
-                "TXN_3,1,1000.00,FAILED,2026-04-01 10:10:00\n")
+                "TXN_split,3,250.40,SUCCESS,2026-03-07 08:15:21\n"
+                "TXN_half,2,99.95,SUCCESS,2026-03-07 08:16:02\n"
+                ",5,12.00,PENDING,2026-03-07 08:17:44\n")
     ledger = _write(tmp_path, "ledger", "Transaction ID,Account ID,Type,Amount,Status,Timestamp\n"
-                    "TXN_1,1,DEBIT,1000.00,SUCCESS,2026-04-01 10:00:00\n"
-                    "TXN_1,2,CREDIT,1000.00,SUCCESS,2026-04-01 10:00:00\n")
-    got = {r.gtw_txn_id: r for r in files.reconcile_files(spark, gw, ledger).collect()}
-    assert (got["TXN_1"].result, got["TXN_1"].internal_status, got["TXN_1"].action_taken) == (
-        "MATCH", "SUCCESS", "NONE")
-    for t in ("TXN_2", "TXN_3"):
-        assert (got[t].result, got[t].internal_status, got[t].internal_amount, got[t].action_taken) == (
-            "MISSING_INTERNAL", "MISSING", D("0.00"), "ROLLBACK")
+                    "TXN_split,41,DEBIT,200.40,SUCCESS,2026-03-07 08:15:02\n"
+                    "TXN_split,41,DEBIT,50.00,SUCCESS,2026-03-07 08:15:03\n"
+                    "TXN_split,77,CREDIT,250.40,SUCCESS,2026-03-07 08:15:03\n"
+                    "TXN_half,41,DEBIT,99.95,SUCCESS,2026-03-07 08:15:59\n")
+    got = {r.gtw_txn_id: r.result for r in files.reconcile_files(spark, gw, ledger).collect()}
+    assert got == {"TXN_split": "MATCH", "TXN_half": "MISMATCH", None: "MISSING_INTERNAL"}
 
 
 def test_file_inputs_are_checked_first(spark, tmp_path):
