@@ -13,7 +13,7 @@ from functools import cached_property
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_recon.functions.columns import (
@@ -173,8 +173,8 @@ def fold_admissions(prepared: DataFrame) -> DataFrame:
         "request_id",
         "sender_id",
         "admitted",
-        money(F.col("before_cents") / 100).alias("balance_before"),
-        money(F.col("after_cents") / 100).alias("balance_after"),
+        money(F.col("before_cents").cast("decimal(17,0)") / 100).alias("balance_before"),
+        money(F.col("after_cents").cast("decimal(17,0)") / 100).alias("balance_after"),
     )
 
 
@@ -331,3 +331,25 @@ def post_transfers(
     admission = admit_transfers(candidates_of(validated, kept), accounts)
     transfers = posted_transfers(validated, admission, digits)
     return Posting(validated, kept, admission, transfers, accounts, ledger, logs, as_of, digits)
+
+
+def day_balances(posted: DataFrame, accounts: DataFrame, days: DataFrame) -> DataFrame:
+    """Every account's balance at the end of each of ``days`` (column ``day``), also where it didn't move.
+
+    ``posted`` holds the transfers of those days with their ``day``, ``sender_id``, ``receiver_id`` and ``amount``.
+    """
+    net = posted.select("day", F.inline(F.array(
+        F.struct(F.col("sender_id").alias("account_id"), (-F.col("amount")).alias("amount")),
+        F.struct(F.col("receiver_id").alias("account_id"), F.col("amount").alias("amount")),
+    ))).groupBy("account_id", "day").agg(F.sum("amount").alias("delta"))
+    # One value per calendar day, however many rows there are.
+    calendar = days.agg(F.collect_set("day")).scalar()
+    upto = Window.partitionBy("account_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    delta = F.coalesce("delta", F.lit(0))
+    return (
+        accounts.select("account_id", F.col("balance").alias("opening"), F.explode(calendar).alias("day"))
+        .join(net, ["account_id", "day"], "left")
+        .withColumn("balance", F.col("opening") + F.sum(delta).over(upto))
+        .select("day", "account_id", money(F.col("balance") - delta).alias("old_balance"), money(delta).alias("delta"),
+                money(F.col("balance")).alias("balance"))
+    )

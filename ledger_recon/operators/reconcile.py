@@ -140,17 +140,24 @@ def first_per_transaction(
     return out.select("__first.*", *([count_as] if count_as else []))
 
 
+def ledger_result(amount: Column) -> Column:
+    """What the ledger's ``debit`` and ``credit`` say of a reported amount: no rows, a match, an unbalanced
+    ledger, else a balanced ledger with a different or missing amount."""
+    debit, credit = F.col("debit"), F.col("credit")
+    return (
+        F.when(debit.isNull(), "MISSING_INTERNAL")
+        .when((debit == amount) & (credit == amount), "MATCH")
+        .when(debit != credit, "MISMATCH")
+        .otherwise("AMOUNT_MISMATCH")
+    )
+
+
 def classify(df: DataFrame) -> DataFrame:
-    """The verdict, first true rule wins: out of order, large, no ledger rows, match,
-    unbalanced ledger, else a balanced ledger with a different or missing amount."""
-    debit, credit, amount = F.col("debit"), F.col("credit"), F.col("amount")
+    """The verdict, first true rule wins: out of order, large, else what the ledger says."""
     result = (
         F.when(F.col("is_out_of_order"), "OUT_OF_ORDER")
         .when(F.col("is_large"), "LARGE_TRANSACTION")
-        .when(debit.isNull(), "MISSING_INTERNAL")
-        .when((debit == amount) & (credit == amount), "MATCH")
-        .when(debit != credit, "MISMATCH")
-        .otherwise("AMOUNT_MISMATCH")
+        .otherwise(ledger_result(F.col("amount")))
     )
     return df.withColumn("result", result)
 

@@ -113,3 +113,66 @@ def assign_ids_after(
     return ranked.withColumn(name, (max_id(existing, existing_column).scalar() + F.col("__rank")).cast("long")).drop(
         "__rank"
     )
+
+
+def with_running_totals(
+    df: DataFrame, group: Sequence[str], order: Sequence[str | Column], values: dict[str, str], num_partitions: int | None = None
+) -> DataFrame:
+    """Add, for each ``name: column`` of ``values``, the total of ``column`` up to and including the row, in ``order``
+    within its ``group``; and as ``<name>_all`` the total of the whole group.
+
+    Rows are range-partitioned on group and order, so a group with very many rows is spread over many tasks. Totals
+    run inside each part, and what the group's earlier parts hold is added: one row per group and part.
+    """
+    checkpoint_root(df.sparkSession)
+    keys = [*_order_cols(group), *_order_cols(order)]
+    parts = df.repartitionByRange(num_partitions or default_partitions(df), *keys).withColumn(_PART, F.spark_partition_id()).checkpoint()
+    # Groups compare null-safely: null becomes a value of its own.
+    key = F.struct(*group)
+    parts = parts.withColumn("__group", F.to_json(key))
+    by_part = Window.partitionBy("__group").orderBy(_PART)
+    earlier = by_part.rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("__group")
+    sums = parts.groupBy("__group", _PART).agg(*[F.sum(c).alias(f"__{n}") for n, c in values.items()])
+    offsets = sums.select(
+        "__group", _PART,
+        *[F.coalesce(F.sum(f"__{n}").over(earlier), F.lit(0)).alias(f"__{n}_before") for n in values],
+        *[F.sum(f"__{n}").over(whole).alias(f"{n}_all") for n in values],
+    )
+    here = Window.partitionBy("__group", _PART).orderBy(*_order_cols(order)).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        parts.join(offsets, ["__group", _PART])
+        .withColumns({n: F.coalesce(F.sum(c).over(here), F.lit(0)) + F.col(f"__{n}_before") for n, c in values.items()})
+        .drop("__group", _PART, *[f"__{n}_before" for n in values])
+    )
+
+
+def with_totals_between(
+    df: DataFrame, points: DataFrame, by: Sequence[str], at: str, after: str, upto: str, values: dict[str, str]
+) -> DataFrame:
+    """Add to each row of ``df`` the totals over the ``points`` of equal ``by`` with ``after < at <= upto``.
+
+    Such a total is the difference of two running totals, so no row meets the points in its range one by one, and
+    neither a hot key nor a crowded range costs more than other rows. ``by`` must not be null; the times are numbers.
+    """
+    ask = df.select(*by, F.col(after).alias("__after"), F.col(upto).alias("__upto")).distinct()
+    asks = ask.select(*by, "__after", "__upto", F.explode(F.array("__after", "__upto")).alias("__at"))
+    events = points.select(*by, F.col(at).alias("__at"), *[F.col(c).alias(f"__v_{n}") for n, c in values.items()]).unionByName(
+        asks, allowMissingColumns=True
+    )
+    # Points come before the questions asked at their time.
+    run = with_running_totals(
+        events.withColumn("__asks", F.col("__upto").isNotNull()), by, ["__at", "__asks"], {n: f"__v_{n}" for n in values}
+    ).where("__asks")
+
+    def total(name: str) -> Column:
+        return (
+            F.max(F.when(F.col("__at") == F.col("__upto"), F.col(name))) - F.max(F.when(F.col("__at") == F.col("__after"), F.col(name)))
+        ).alias(name)
+
+    answers = run.groupBy(*by, "__after", "__upto").agg(*[total(n) for n in values])
+    return (
+        df.withColumns({"__after": F.col(after), "__upto": F.col(upto)})
+        .join(answers, [*by, "__after", "__upto"], "left")
+        .drop("__after", "__upto")
+    )

@@ -346,6 +346,14 @@ def post_transfer_batches(
     return out.select(*RESULT_COLUMNS)
 
 
+def posting_day_balances(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every account's balance at the end of each day of the daily posting."""
+    t = Tables(spark, data_dir)
+    results = post_transfer_batches(spark, data_dir, root).where("status = 'SUCCESS'").select("request_id", "day")
+    posted = po.parse_requests(t.transfer_requests).join(results, "request_id")
+    return po.day_balances(posted, t.accounts, t.transfer_requests.select(F.to_date("ts").alias("day")))
+
+
 def _max(df: DataFrame, column: str) -> int:
     return df.agg(F.coalesce(F.max(column), F.lit(0))).first()[0]
 

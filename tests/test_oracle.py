@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledger_recon.plans import files, posting, reconciliation, reports, streams
+from ledger_recon.plans import files, movements, posting, reconciliation, reports, streams
 
 from oracle import diff, duck, rows_of_spark, rows_of_sql
 
@@ -23,6 +23,9 @@ CASES = [
     ]
 ] + [
     (posting, name) for name in ["route_gateway", "parse_requests", "validate_transfers", "dedupe_requests", "transfer_ids"]
+] + [
+    (movements, name)
+    for name in ["account_statements", "interbank_settlement", "split_payments", "match_unidentified_logs", "recheck_verdicts"]
 ] + [(files, name) for name in ["export_gateway_csv", "export_ledger_csv", "export_tables"]]
 
 
