@@ -320,12 +320,16 @@ def post_transfers(
     logs: DataFrame,
     as_of: datetime | str | Column,
     digits: int = 32,
+    rejected: DataFrame | None = None,
 ) -> Posting:
     """Post a batch: validate, dedupe and admit the requests, then derive every output.
 
     A repost never posts a key twice: keys already used by transfers in
-    ``txns`` keep no request.
+    ``txns`` keep no request. Requests in ``rejected``, the reject rows of
+    earlier postings, stay rejected even if their sender has money by now.
     """
+    if rejected is not None:
+        requests = requests.join(rejected.select("request_id"), "request_id", "left_anti")
     validated = validate_transfers(parse_requests(requests), accounts, gateways)
     kept = dedupe_requests(requests, txns)
     admission = admit_transfers(candidates_of(validated, kept), accounts)

@@ -7,7 +7,7 @@ so they are how a data team notices a bad load.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -45,33 +45,21 @@ def key_violations(tables: Mapping[str, DataFrame], keys=schemas.KEYS) -> DataFr
 def reference_violations(tables: Mapping[str, DataFrame], references=schemas.REFERENCES) -> DataFrame:
     """Child rows whose non-null foreign key matches no parent key.
 
-    All references are checked by one anti join on (reference, key-as-text):
-    child rows and parent keys of every reference are tagged and unioned, so
-    the check costs one shuffle however many references there are. A hot
-    parent key is split by adaptive skew handling.
+    One anti join per reference, on the key's own type: a small parent such as the gateways is
+    broadcast, and only references to large parents shuffle. Adaptive execution splits hot keys.
     """
-    children, parents = [], []
-    for i, (child, column, parent, parent_column) in enumerate(references):
-        key = schemas.first_column(child)
-        children.append(
-            tables[child].where(F.col(column).isNotNull()).select(
-                F.lit(i).alias("__ref"),
-                F.lit(child).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                F.col(key).cast("string").alias("row_key"),
-                F.col(column).cast("string").alias("value"),
-            )
-        )
-        parents.append(
-            tables[parent].where(F.col(parent_column).isNotNull()).select(
-                F.lit(i).alias("__ref"), F.col(parent_column).cast("string").alias("value")
-            )
+    parts = []
+    for child, column, parent, parent_column in references:
+        dangling = tables[child].where(F.col(column).isNotNull()).join(
+            tables[parent].select(F.col(parent_column).alias(column)), column, "left_anti"
         )
-    return (
-        _union(children)
-        .join(_union(parents), ["__ref", "value"], "left_anti")
-        .select("table_name", "column_name", "row_key", "value")
-    )
+        parts.append(dangling.select(
+            F.lit(child).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            F.col(schemas.first_column(child)).cast("string").alias("row_key"),
+            F.col(column).cast("string").alias("value"),
+        ))
+    return _union(parts)
 
 
 def range_violations(tables: Mapping[str, DataFrame], ranges=schemas.RANGES) -> DataFrame:
@@ -92,7 +80,7 @@ def range_violations(tables: Mapping[str, DataFrame], ranges=schemas.RANGES) ->
     return _union(parts)
 
 
-def _cell_checks(table: str, columns: list[str]) -> list:
+def _cell_checks(table: str, columns: list[str], ranges: Sequence[tuple[str, str, str]]) -> list:
     """(column, rule, failing-condition, value) for every cell rule of one table."""
     checks = []
     for c in schemas.NOT_NULL.get(table, []):
@@ -104,18 +92,21 @@ def _cell_checks(table: str, columns: list[str]) -> list:
     for (t, c), limit in schemas.LENGTHS.items():
         if t == table and c in columns:
             checks.append((c, "LENGTH", F.char_length(F.col(c)) > limit, F.col(c).cast("string")))
+    for t, c, predicate in ranges:
+        if t == table and c in columns:
+            checks.append((c, "RANGE", F.col(c).isNotNull() & ~F.expr(predicate), F.col(c).cast("string")))
     return checks
 
 
-def domain_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Missing required values, values outside their enumerations and over-long text.
+def domain_violations(tables: Mapping[str, DataFrame], ranges: Sequence[tuple[str, str, str]] = ()) -> DataFrame:
+    """Missing required values, values outside their enumerations and over-long text; on request also failed ``ranges``.
 
     One scan per table: every rule becomes a nullable struct, the non-null
     ones are exploded into violation rows.
     """
     parts = []
     for table, df in tables.items():
-        checks = _cell_checks(table, df.columns)
+        checks = _cell_checks(table, df.columns, ranges)
         if not checks:
             continue
         key = schemas.first_column(table)
@@ -138,13 +129,11 @@ def constraint_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     keys = keys.withColumn("kind", F.lit("KEY"))
     refs = reference_violations(tables).groupBy("table_name").agg(F.count(F.lit(1)).alias("n_violations"))
     refs = refs.withColumn("kind", F.lit("REFERENCE"))
-    rng = range_violations(tables).groupBy("table_name").agg(F.count(F.lit(1)).alias("n_violations"))
-    rng = rng.withColumn("kind", F.lit("RANGE"))
-    cells = domain_violations(tables).groupBy("table_name", F.col("rule").alias("kind")).agg(
+    cells = domain_violations(tables, schemas.RANGES).groupBy("table_name", F.col("rule").alias("kind")).agg(
         F.count(F.lit(1)).alias("n_violations")
     )
     return (
-        _union([keys, refs, rng, cells])
+        _union([keys, refs, cells])
         .select("table_name", "kind", F.col("n_violations").cast("long").alias("n_violations"))
         .where(F.col("n_violations") > 0)
     )

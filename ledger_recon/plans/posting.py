@@ -15,10 +15,12 @@ from ledger_recon.session import DEFAULT_AS_OF, run_dir, stored
 from ledger_recon.sources.tables import Tables
 
 
-def _posting(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> po.Posting:
+def _posting(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, rejected: DataFrame | None = None
+) -> po.Posting:
     t = Tables(spark, data_dir)
     return po.post_transfers(
-        t.transfer_requests, t.accounts, t.gateway, t.gateway_txn, t.transaction_log, t.gateway_logs, as_of
+        t.transfer_requests, t.accounts, t.gateway, t.gateway_txn, t.transaction_log, t.gateway_logs, as_of, rejected=rejected
     )
 
 
@@ -55,12 +57,16 @@ def transfer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return po.transfer_ids(Tables(spark, data_dir).transfer_requests)
 
 
-def post_transfers(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def post_transfers(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, rejected: DataFrame | None = None
+) -> DataFrame:
     """Post all requests: write transfers, ledger pairs, logs, balances and rejects, and return the transfers.
 
+    ``rejected`` holds the rejects that earlier postings wrote; those requests stay rejected.
+
     The transfers are written last, so a folder that has them is complete.
     """
-    posting = _posting(spark, data_dir, as_of)
+    posting = _posting(spark, data_dir, as_of, rejected)
     folder = run_dir(spark, "postings")
     outputs = {"rejects": posting.rejects, "ledger": posting.ledger, "logs": posting.logs, "balances": posting.balances}
     for name, df in outputs.items():

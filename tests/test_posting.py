@@ -54,21 +54,15 @@ def test_posting_conserves_money_and_accounts_for_every_request(spark, sf001):
     assert p.logs.count() == p.transfers.count()
 
 
-def test_reposting_posts_no_key_twice(spark, sf001):
+def test_reposting_posts_nothing(spark, sf001):
     t = Tables(spark, sf001)
     first = po.post_transfers(t.transfer_requests, t.accounts, t.gateway, t.gateway_txn, t.transaction_log,
                               t.gateway_logs, AS_OF)
     posted = t.gateway_txn.unionByName(first.transfers.select(*t.gateway_txn.columns))
     balances = t.accounts.drop("balance").join(first.balances.select("account_id", "balance"), "account_id")
     again = po.post_transfers(t.transfer_requests, balances, t.gateway, posted, t.transaction_log,
-                              t.gateway_logs, AS_OF)
-    twice = again.transfers.join(first.transfers, "idempotency_key", "left_semi")
-    assert twice.count() == 0
-    # Whatever the repost adds was refused for lack of money the first time; the sender has received since.
-    newly = again.transfers.select("idempotency_key").join(
-        t.transfer_requests.select("request_id", "idempotency_key"), "idempotency_key")
-    reasons = newly.join(first.rejects, "request_id").select("reject_reason").distinct().collect()
-    assert {r[0] for r in reasons} <= {"INSUFFICIENT_BALANCE"}
+                              t.gateway_logs, AS_OF, rejected=first.rejects)
+    assert first.transfers.count() > 0 and again.transfers.count() == 0
 
 
 def _requests(spark, tmp):
