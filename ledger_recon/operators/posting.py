@@ -26,6 +26,7 @@ from ledger_recon.functions.columns import (
 )
 from ledger_recon.operators.remediate import apply_deltas, posting_deltas
 from ledger_recon.operators.sequence import assign_ids_after
+from ledger_recon.session import checkpoint_root
 
 TRANSFER_COLUMNS = [
     "gtw_txn_id", "idempotency_key", "gateway_id", "sender_account_id", "receiver_account_id", "amount", "status",
@@ -200,6 +201,19 @@ def admit_transfers(candidates: DataFrame, accounts: DataFrame) -> DataFrame:
     return fold_admissions(prepared)
 
 
+def admissions(candidates: DataFrame, accounts: DataFrame) -> DataFrame:
+    """``request_id`` and ``admitted`` of every candidate, as ``admit_transfers`` decides.
+
+    A sender whose balance covers all they ask for is admitted whole, which one aggregate finds however many
+    requests there are. Only the requests of the others are walked in order.
+    ``candidates`` also needs sender_balance and is read several times.
+    """
+    asked = F.sum(F.greatest("amount", F.lit(0)))
+    short = candidates.groupBy("sender_id").agg(asked.alias("asked"), F.max("sender_balance").alias("has")).where("asked > has")
+    walked = admit_transfers(candidates.join(short, "sender_id", "left_semi"), accounts).select("request_id", "admitted")
+    return walked.unionByName(candidates.join(short, "sender_id", "left_anti").select("request_id", F.lit(True).alias("admitted")))
+
+
 def transfer_ids(requests: DataFrame, digits: int = 32) -> DataFrame:
     """A stable transfer id per request, derived from its idempotency key."""
     return requests.select("request_id", transaction_id("idempotency_key", digits).alias("gtw_txn_id"))
@@ -213,9 +227,10 @@ class Posting:
     nothing else.
     """
 
-    def __init__(self, validated, kept, admission, transfers, accounts, ledger, logs, as_of, digits):
+    def __init__(self, validated, kept, candidates, admission, transfers, accounts, ledger, logs, as_of, digits):
         self.validated = validated
         self.kept = kept
+        self.candidates = candidates
         self.admission = admission
         self.transfers = transfers
         self._accounts, self._ledger, self._logs = accounts, ledger, logs
@@ -246,10 +261,10 @@ def candidates_of(validated: DataFrame, kept: DataFrame) -> DataFrame:
     return validated.join(kept.select("request_id"), "request_id", "left_semi").where(ok)
 
 
-def posted_transfers(validated: DataFrame, admission: DataFrame, digits: int = 32) -> DataFrame:
+def posted_transfers(candidates: DataFrame, admission: DataFrame, digits: int = 32) -> DataFrame:
     """Transfer rows of the admitted requests; status follows the gateway's answer."""
     admitted = admission.where(F.col("admitted")).select("request_id")
-    return validated.join(admitted, "request_id", "left_semi").select(
+    return candidates.join(admitted, "request_id", "left_semi").select(
         transaction_id("idempotency_key", digits).alias("gtw_txn_id"),
         "idempotency_key",
         "gateway_id",
@@ -332,9 +347,11 @@ def post_transfers(
         requests = requests.join(rejected.select("request_id"), "request_id", "left_anti")
     validated = validate_transfers(parse_requests(requests), accounts, gateways)
     kept = dedupe_requests(requests, txns)
-    admission = admit_transfers(candidates_of(validated, kept), accounts)
-    transfers = posted_transfers(validated, admission, digits)
-    return Posting(validated, kept, admission, transfers, accounts, ledger, logs, as_of, digits)
+    checkpoint_root(requests.sparkSession)
+    candidates = candidates_of(validated, kept).checkpoint()
+    admission = admissions(candidates, accounts)
+    transfers = posted_transfers(candidates, admission, digits)
+    return Posting(validated, kept, candidates, admission, transfers, accounts, ledger, logs, as_of, digits)
 
 
 def day_balances(posted: DataFrame, accounts: DataFrame, days: DataFrame) -> DataFrame:

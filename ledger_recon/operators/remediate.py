@@ -95,6 +95,13 @@ def new_accounts(accounts: DataFrame, snapshot: DataFrame) -> DataFrame:
     )
 
 
+def with_balance_changes(accounts: DataFrame, changes: DataFrame) -> DataFrame:
+    """``accounts`` with all recorded ``changes`` (account_id, delta) added to the balances."""
+    moved = changes.groupBy("account_id").agg(money(F.sum("delta")).alias("__delta"))
+    balance = money(F.col("balance") + F.coalesce(F.col("__delta"), F.lit(0)))
+    return accounts.join(moved, "account_id", "left").withColumn("balance", balance).select(*accounts.columns)
+
+
 def mark_rolled_back(txns: DataFrame, verdicts: DataFrame, as_of: datetime | str | Column) -> DataFrame:
     """Transfers with the rolled-back ones set to ROLLEDBACK at ``as_of``; others unchanged."""
     hit = rollback_ids(verdicts).withColumn("__rolled", F.lit(True))
@@ -176,3 +183,19 @@ STORED_VERDICT_COLUMNS = [
     "recon_id", "gtw_txn_id", "gateway_status", "internal_status", "gateway_amount", "internal_amount",
     "result", "action_taken", "created_at",
 ]
+
+EFFECTS = ["balance_changes", "overdrafts", "reconciliation", "large_transaction_audit", "rollbacks"]
+
+
+def write_effects(verdicts: DataFrame, accounts: DataFrame, ledger: DataFrame, as_of: datetime, out: str) -> None:
+    """Write all that new verdicts call for, one folder under ``out`` for each of ``EFFECTS``.
+
+    ``verdicts`` should be read from a written table, since every effect reads them again.
+    """
+    reversal_deltas(rollback_entries(ledger, verdicts)).write.parquet(f"{out}/balance_changes")
+    deltas = verdicts.sparkSession.read.parquet(f"{out}/balance_changes")
+    touched = accounts.join(deltas.select("account_id"), "account_id", "left_semi")
+    overdraft_report(apply_deltas(touched, deltas, "report")).write.parquet(f"{out}/overdrafts")
+    verdicts.select(*STORED_VERDICT_COLUMNS).write.parquet(f"{out}/reconciliation")
+    large_audit(verdicts, as_of).write.parquet(f"{out}/large_transaction_audit")
+    rollback_ids(verdicts).select("gtw_txn_id", ts_literal(as_of).alias("rolled_back_at")).write.parquet(f"{out}/rollbacks")

@@ -49,7 +49,7 @@ def dedupe_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def admit_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance admission of the candidate requests, per sender in time order."""
-    return _posting(spark, data_dir).admission
+    return po.admit_transfers(_posting(spark, data_dir).candidates, Tables(spark, data_dir).accounts)
 
 
 def transfer_ids(spark: SparkSession, data_dir: str) -> DataFrame:

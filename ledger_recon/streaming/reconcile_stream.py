@@ -6,27 +6,30 @@ take the role of the processed flag. Logs whose transfer or sender is not
 known yet are carried into the next batch instead of being lost. Verdicts of
 earlier batches count as prior verdicts, so a transfer gets at most one.
 
-Each batch writes its verdicts and its carried logs to fresh folders and then
-one commit row; a batch replayed after a failure finds its commit and does
-nothing, so no verdict is written twice.
+Each batch writes its outputs to a fresh folder and then one commit row; a batch
+replayed after a failure finds its commit and does nothing, so no verdict or
+effect is written twice. The outputs are those of a committed run: verdicts, audit
+rows, balance changes, overdrafts, rollbacks and the logs used up. Logs without a
+match are written once, and the batch that matches them notes their ids.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from ledger_recon import schemas
 from ledger_recon.operators import reconcile as rc
 from ledger_recon.operators import remediate as rm
 
-_COMMIT_SCHEMA = "batch_id long, verdicts string, carry string"
+_COMMIT_SCHEMA = "batch_id long, folder string"
 VERDICT_SCHEMA = (
     "recon_id long, gtw_txn_id string, log_id long, gateway_status string, internal_status string, "
     "gateway_amount decimal(15,2), internal_amount decimal(15,2), debit decimal(15,2), credit decimal(15,2), "
@@ -59,19 +62,18 @@ class StreamState:
             return []
         return sorted(rows, key=lambda r: r.batch_id)
 
+    def output(self, name: str, schema: str | StructType) -> DataFrame:
+        """What all committed batches wrote under ``name``: ``run_result``, ``consumed_logs`` or one of ``remediate.EFFECTS``."""
+        paths = [f"{r.folder}/{name}" for r in self.commits()]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
     def verdicts(self) -> DataFrame:
         """Every verdict the stream has committed, with its ``recon_id``."""
-        paths = [r.verdicts for r in self.commits()]
-        if not paths:
-            return self.spark.createDataFrame([], VERDICT_SCHEMA)
-        return self.spark.read.parquet(*paths)
+        return self.output("run_result", VERDICT_SCHEMA)
 
     def carried(self) -> DataFrame:
-        """Logs the latest committed batch could not match, waiting for their transfer."""
-        commits = self.commits()
-        if not commits:
-            return self.spark.createDataFrame([], schemas.GATEWAY_LOGS)
-        return self.spark.read.parquet(commits[-1].carry)
+        """Logs that no committed batch could match, waiting for their transfer."""
+        return self.output("unmatched", schemas.GATEWAY_LOGS).join(self.output("resolved", "log_id long"), "log_id", "left_anti")
 
 
 def reconcile_batch(
@@ -84,25 +86,32 @@ def reconcile_batch(
     prior: Table,
     as_of: datetime | None,
 ) -> None:
-    """Reconcile one micro-batch together with the carried logs, and commit its outputs."""
+    """Reconcile one micro-batch together with the carried logs, and commit its outputs.
+
+    The reversals of earlier batches count in the balances that payments are judged against.
+    """
     if any(r.batch_id == batch_id for r in state.commits()):
         return
     spark = state.spark
     txns, accounts, ledger, prior = _current(txns), _current(accounts), _current(ledger), _current(prior)
-    pending = rc.unprocessed(batch).select(*LOG_FIELDS).unionByName(state.carried().select(*LOG_FIELDS))
-    matched = rc.enrich(pending, txns, accounts)
-    unmatched = pending.join(matched.select("log_id"), "log_id", "left_anti")
+    as_of = as_of or datetime.now(timezone.utc)
+    accounts = rm.with_balance_changes(accounts, state.output("balance_changes", "account_id long, delta decimal(15,2)"))
+    attempt = f"{batch_id}-{uuid.uuid4().hex[:8]}"
+    out = f"{state.out}/batches/{attempt}"
+
+    arrived, waiting = rc.unprocessed(batch).select(*LOG_FIELDS), state.carried().select(*LOG_FIELDS)
+    rc.enrich(arrived.unionByName(waiting), txns, accounts).write.parquet(f"{out}/batch")
+    matched = spark.read.parquet(f"{out}/batch")
+    used = matched.select("log_id")
+    used.write.parquet(f"{out}/consumed_logs")
+    arrived.join(used, "log_id", "left_anti").write.parquet(f"{out}/unmatched")
+    waiting.select("log_id").join(used, "log_id", "left_semi").write.parquet(f"{out}/resolved")
+
     earlier = prior.select(*rm.STORED_VERDICT_COLUMNS).unionByName(state.verdicts().select(*rm.STORED_VERDICT_COLUMNS))
     fresh = rc.verdict_rows(None, None, None, ledger, earlier, as_of, batch=matched)
-    verdicts = rm.ids_from_arrival_rank(earlier, fresh).select("recon_id", *rc.VERDICT_COLUMNS)
-    tag = f"{batch_id}-{uuid.uuid4().hex[:8]}"
-    verdicts_path = f"{state.out}/verdicts/{tag}"
-    carry_path = f"{state.out}/carry/{tag}"
-    verdicts.write.parquet(verdicts_path)
-    unmatched.write.parquet(carry_path)
-    spark.createDataFrame([(batch_id, verdicts_path, carry_path)], _COMMIT_SCHEMA).coalesce(1).write.parquet(
-        f"{state.out}/_batches/{tag}"
-    )
+    rm.ids_from_arrival_rank(earlier, fresh).select("recon_id", *rc.VERDICT_COLUMNS).write.parquet(f"{out}/run_result")
+    rm.write_effects(spark.read.parquet(f"{out}/run_result"), accounts, ledger, as_of, out)
+    spark.createDataFrame([(batch_id, out)], _COMMIT_SCHEMA).coalesce(1).write.parquet(f"{state.out}/_batches/{attempt}")
 
 
 def start_reconcile_stream(
