@@ -184,6 +184,10 @@ def test_reconcile_stream_carries_logs_until_their_transfer_arrives(spark, tmp_p
     assert got == {"T1": "MATCH", "T2": "MISSING_INTERNAL"}
     carried = rs.StreamState(spark, out).carried().select("log_id").collect()
     assert [r.log_id for r in carried] == [3]
+    # The missing ledger rows of T2 call for a rollback; both matched logs are used up.
+    state = rs.StreamState(spark, out)
+    assert [r.gtw_txn_id for r in state.output("rollbacks", "gtw_txn_id string").collect()] == ["T2"]
+    assert {r.log_id for r in state.output("consumed_logs", "log_id long").collect()} == {1, 2}
 
 
 def test_runs_add_up_in_any_order_and_new_rows_are_seen(spark, tmp_path):
