@@ -78,10 +78,12 @@ class Block:
         self.least = least
         self.words: dict[str, int] = {}
         self.items = [(ident, [self.words.setdefault(w, len(self.words)) for w in tokens(text)]) for ident, text in items]
-        seeds = [(s, n) for n, (_, ids) in enumerate(self.items) for s in set(self.seeds(np.array(ids, np.int64)).tolist())]
+        seeds = [(s, n, k) for n, (_, ids) in enumerate(self.items) for s, k in Counter(self.seeds(np.array(ids, np.int64)).tolist()).items()]
         seeds.sort()
-        self.seed = np.array([s for s, _ in seeds], np.uint64)
-        self.owner = np.array([n for _, n in seeds], np.int64)
+        self.seed = np.array([s for s, _, _ in seeds], np.uint64)
+        self.owner = np.array([n for _, n, _ in seeds], np.int64)
+        # At how many places of the item the seed occurs.
+        self.times = np.array([k for _, _, k in seeds], np.int64)
 
     def seeds(self, ids: np.ndarray) -> np.ndarray:
         """A hash of each run of ``least`` words."""
@@ -105,22 +107,24 @@ class Block:
         cuts = np.flatnonzero(np.diff(hit) > 1) + 1
         stretches = [(int(s[0]), int(s[-1]) + self.least) for s in np.split(hit, cuts)]
         places: dict[int, set[int]] = {}
-        distinct: Counter[int] = Counter()
+        shared: Counter[int] = Counter()
         seen: set[int] = set()
         for n, (a, b) in enumerate(stretches):
             for p in range(a, b - self.least + 1):
-                for owner in self.owner[lo[p] : hi[p]].tolist():
+                for owner, times in zip(self.owner[lo[p] : hi[p]].tolist(), self.times[lo[p] : hi[p]].tolist(), strict=True):
                     places.setdefault(owner, set()).add(n)
                     if (key := hash((owner, int(seeds[p])))) not in seen:
                         seen.add(key)
-                        distinct[owner] += 1
+                        shared[owner] += times
         out = []
-        for owner, count in distinct.items():
+        for owner, count in shared.items():
             ident, item = self.items[owner]
-            # Each seed covers at most `least` words of the item.
+            # Each place of the item with a shared seed covers at most `least` of its words.
             if count * self.least >= coverage * len(item):
-                runs = dict.fromkeys(tuple(ids[a:b].tolist()) for a, b in (stretches[n] for n in sorted(places[owner])))
-                share = tiled(item, [list(r) for r in runs], self.least) / len(item)
+                runs = Counter(tuple(ids[a:b].tolist()) for a, b in (stretches[n] for n in sorted(places[owner])))
+                # The item has room for so many tiles, so further copies of a run stay unused.
+                most = len(item) // self.least
+                share = tiled(item, [list(r) for r, copies in runs.items() for _ in range(min(copies, most))], self.least) / len(item)
                 if share >= coverage:
                     out.append({"item_id": ident, "coverage": share})
         return sorted(out, key=lambda m: (m["item_id"] is None, m["item_id"]))

@@ -77,6 +77,13 @@ def test_leaks_are_found_in_any_order(spark, docs):
     assert tiling.leaked(df, bench.limit(0)).count() == 0
 
 
+def test_repetitive_items_are_found(spark, docs):
+    phrase, verse, between, last = "add two and take three", "row the boat down the stream once more", "seven grey geese flew over it", "then all sang until dawn came"
+    bench = spark.createDataFrame([(1, " ".join([phrase] * 8)), (2, f"{verse} {between} {verse} {last}")], "item_id long, text string")
+    df = docs((1, f"{PROSE}{' '.join([phrase] * 8)} {PROSE}"), (2, PROSE.join(["", f"{verse} ", f"{last} ", f"{verse} ", between])), (3, PROSE + phrase))
+    assert {(r.doc_id, r.item_id, r.coverage) for r in tiling.leaked(df, bench).collect()} == {(1, 1, 1.0), (2, 2, 1.0)}
+
+
 def test_tiles_never_overlap():
     assert tiling.tiled([1, 2, 3, 1, 2, 3], [[1, 2, 3]], 3) == 3
     assert tiling.tiled([1, 2, 3, 4, 5], [[3, 4, 5, 1, 2, 3]], 2) == 5
