@@ -12,7 +12,9 @@ documents' seeds (runs of ``least`` words) with those of the block. Only items t
 enough seeds with a document are tiled. A hot source or a passage that many documents
 share costs no more than other text.
 
-Words are runs of letters and digits, in lower case. Items shorter than ``least`` words and
+Words are runs of letters and digits, in lower case. Chinese, Japanese and Yi have no spaces, so
+each of their characters is a word. So is each letter of Thai, Lao, Khmer and Burmese, but single letters
+say less: items mostly in these scripts need pieces of ``LETTERS`` times ``least``. Items shorter than ``least`` words and
 null texts match nothing. Repeated rows and repeated ids are judged one by one.
 """
 
@@ -32,7 +34,12 @@ LEAST = 5
 COVERAGE = 0.8
 # The benchmark is broadcast in blocks of about this many characters.
 BLOCK_CHARS = 16_000_000
-_WORDS = re.compile(r"[^\W_]+")
+# Letters that stand for one word in scripts that spell words out without spaces.
+LETTERS = 3
+_SPELLED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u1950-\u19df\u1a20-\u1aaf\ua9e0-\ua9ff\uaa60-\uaadf"
+# Chinese characters, kana, bopomofo and Yi.
+_SINGLE = "\u3005-\u3007\u3040-\u312f\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\ua000-\ua48c\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+_WORDS = re.compile(rf"[^\W_{_SINGLE}{_SPELLED}]+|[^\W_]")
 _BASE, _PRIME = 1_000_003, (1 << 61) - 1
 
 
@@ -40,6 +47,12 @@ def tokens(text: str | None) -> list[str]:
     return _WORDS.findall((text or "").lower())
 
 
+def spelled(text: str) -> bool:
+    """Whether most words of ``text`` are single letters of a script that spells words out without spaces."""
+    words = tokens(text)
+    return 2 * sum(bool(re.match(f"[{_SPELLED}]", w)) for w in words) > len(words)
+
+
 def _hashes(ids: list[int]) -> list[int]:
     """Running hashes: entry i stands for the first i words."""
     out = [0]
@@ -136,7 +149,11 @@ def blocks(benchmark: DataFrame, ident: str, text: str, least: int) -> Iterator[
     total = items.agg(F.sum(F.length("t"))).first()[0] or 0
     n = total // BLOCK_CHARS + 1
     for k in range(n):
-        yield Block([tuple(r) for r in items.where(F.pmod(F.xxhash64("t", "i"), F.lit(n)) == k).collect()], least)
+        rows = [tuple(r) for r in items.where(F.pmod(F.xxhash64("t", "i"), F.lit(n)) == k).collect()]
+        letters = [r for r in rows if spelled(r[1])]
+        yield Block([r for r in rows if not spelled(r[1])] if letters else rows, least)
+        if letters:
+            yield Block(letters, least * LETTERS)
 
 
 def _leaks(shared: Broadcast, coverage: float) -> Callable[..., Column]:

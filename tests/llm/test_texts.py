@@ -84,6 +84,15 @@ def test_repetitive_items_are_found(spark, docs):
     assert {(r.doc_id, r.item_id, r.coverage) for r in tiling.leaked(df, bench).collect()} == {(1, 1, 1.0), (2, 2, 1.0)}
 
 
+def test_items_without_spaces_are_found(spark, docs):
+    items = ["长江流经哪些省份，最后在哪里入海？", "日本で一番高い山の名前と高さを答えなさい。", "แม่น้ำสายใดไหลผ่านกรุงเทพมหานครลงสู่อ่าวไทย"]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    around = ["前文", "この", "ประเทศไทย"]
+    df = docs(*((i, f"{PROSE}{a}{t}{a} {PROSE}") for i, (a, t) in enumerate(zip(around, items))), (3, "长江是中国最长的河流，在上海入海。"), (4, "กรุงเทพมหานครมีแม่น้ำไหลผ่านหลายสาย"))
+    assert {(r.doc_id, r.item_id) for r in tiling.leaked(df, bench).collect()} == {(0, 0), (1, 1), (2, 2)}
+    assert tiling.tokens("Python3で書く, x_1") == ["python3", "で", "書", "く", "x", "1"]
+
+
 def test_tiles_never_overlap():
     assert tiling.tiled([1, 2, 3, 1, 2, 3], [[1, 2, 3]], 3) == 3
     assert tiling.tiled([1, 2, 3, 4, 5], [[3, 4, 5, 1, 2, 3]], 2) == 5
