@@ -6,8 +6,9 @@ that contain it at once. Over a text's n-grams the bits are counted per language
 set by chance; how often is known from how full each language's slice is, and is taken off.
 The language with the largest corrected count wins, its share of the n-grams is the score.
 
-``fit`` learns from a sample of about ``SAMPLE`` labelled texts, drawn by a hash of id and text
-over the whole table, so the filter has the same size for any corpus. Predicting is a map
+``fit`` learns from about ``SAMPLE`` labelled texts of each language, drawn by a hash of id and text
+over the whole table, and from all texts of languages that have fewer. So the filter has the same
+size for any corpus, and a rare language is learnt however many texts the others have. Predicting is a map
 over texts without a shuffle. Null texts and texts without a letter are ``und``.
 """
 
@@ -22,7 +23,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE = 6000
+# Texts to learn each language from.
+SAMPLE = 1500
 # An n-gram belongs to a language when at least this share of the language's texts has it.
 COMMON = 0.01
 SLOTS, HASHES, GRAM = 1 << 20, 2, 4
@@ -54,10 +56,12 @@ def _slots(hashes: np.ndarray) -> list[np.ndarray]:
 
 def fit(docs: DataFrame, ident: str = "doc_id", text: str = "text", lang: str = "lang", sample: int = SAMPLE) -> Filter:
     """The filter for the languages of ``docs``; rows without a language or text teach nothing."""
-    labelled = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    total = max(1, labelled.count())
-    part = F.pmod(F.xxhash64(F.lit(1), F.col(ident), F.length(text)), F.lit(1_000_000)) < F.lit(1_000_000 * sample // total + 1)
-    chosen = labelled.where(part).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
+    labelled = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
+        F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(F.lit(1), F.col(ident), F.length(text)).alias("key")
+    )
+    totals = labelled.groupBy("lang").agg(F.count("*").alias("total"))  # one row per language
+    part = F.pmod("key", F.lit(1 << 40)) < F.lit(float(sample << 40)) / F.col("total")
+    chosen = labelled.join(F.broadcast(totals), "lang").where(part).select("lang", "text")
 
     def distinct_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -71,7 +75,7 @@ def fit(docs: DataFrame, ident: str = "doc_id", text: str = "text", lang: str =
     sizes = {r["lang"]: r["texts"] for r in texts.collect()}  # one row per language
     languages = sorted(sizes)
     planes = np.zeros(((len(languages) + 63) // 64, SLOTS), np.uint64)
-    common = counts.where("text = 0").join(F.broadcast(texts), "lang").where(F.col("count") >= F.greatest(F.lit(2), F.col("texts") * COMMON))
+    common = counts.where("text = 0").join(F.broadcast(texts), "lang").where(F.col("count") >= F.greatest(F.least(F.lit(2), F.col("texts")), F.col("texts") * COMMON))
     # The number of common n-grams per language is bounded by the n-grams of a text over COMMON.
     for name, part in common.select("lang", "gram").toPandas().groupby("lang"):
         word, bit = divmod(languages.index(name), 64)

@@ -107,6 +107,17 @@ def test_languages_of_held_out_texts(docs):
     assert got[900].lang_pred == got[901].lang_pred == "und" and 0 < sum(r.held_out for r in got.values()) < 100
 
 
+def test_rare_languages_are_learnt(docs):
+    rng = random.Random(3)
+    vocabulary = {"en": "the and with that this from have which".split(), "fi": "että mutta myös kanssa jälkeen ennen sekä vuonna".split()}
+    rows = [(i, " ".join(rng.choices(vocabulary[lang], k=12)), lang) for i in range(3000) for lang in ["fi" if i % 500 == 0 else "en"]]
+    df = docs(*rows, (3000, "hvor mange skoler ligger ved fjorden", "da"))
+    known = language.fit(df, sample=30)
+    assert known.languages == ["da", "en", "fi"]
+    wrong = df.where(language.identify(df, known)["lang"] != F.col("lang"))
+    assert wrong.count() == 0
+
+
 def test_licence_notices_are_named(docs):
     df = docs(
         (1, PROSE + "\nReleased under the MIT License."), (2, "You may get a license at the town hall."),
