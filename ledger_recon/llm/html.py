@@ -42,13 +42,20 @@ _INLINE = {
     "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
 _CONTAINERS = {"article", "main", "section", "div", "td", "body"}
-_CUT_TAGS = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "head", "title"}
+_UNSEEN_TAGS = {"dialog", "head", "title"}
+_CUT_TAGS = {"nav", "header", "footer", "aside", "form", "menu"}
 # Names in class, id or role that mark what is not the article.
 _CUT_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|cookies?|disqus|footer|header|masthead|menu|modal|"
     r"nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+# Parts of a name that tell how a page is laid out, such as has-sidebar.
+_LAYOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|with|without)[_-]\S*", re.IGNORECASE)
+_REPLIES = re.compile(r"comments?|disqus|replies", re.IGNORECASE)
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# An element with more than this share of the page's running text is never cut. Readers' comments are often longer than the article.
+MOST, MOST_REPLIES = 0.5, 0.9
 
 
 class Text(NamedTuple):
@@ -59,12 +66,23 @@ class Text(NamedTuple):
     linked: int
 
 
+def _cut_name(tag: str, names: dict[str, str], path: str) -> str:
+    """The name that marks an element as not part of the article, or an empty string."""
+    if tag in ("html", "body"):
+        return ""
+    # Headings, and sections of an article, have ids made from their titles.
+    titled = tag in _HEADINGS or (tag == "section" and re.search(r"/(?:article|main)\b", path))
+    return next((n for k, n in names.items() if not (titled and k == "id") and _CUT_NAMES.search(_LAYOUT.sub("", n))), "")
+
+
 def parse(source: str | None) -> tuple[list[Text], list[str]]:
     """The visible blocks of a page outside menus, notices and the like, and the path of each container."""
     source = source or ""
-    blocks: list[Text] = []
+    blocks: list[tuple[Text, tuple[int, ...]]] = []  # with the numbers of the cut elements around
+    most: list[float] = []  # per cut element, the share of running text above which it stays
     paths = [""]
-    open_tags: list[tuple[str, bool, str, tuple[int, ...]]] = [("", False, "", (0,))]  # tag, cut, path, containers
+    # Tag, hidden, cut elements, path, containers.
+    open_tags: list[tuple[str, bool, tuple[int, ...], str, tuple[int, ...]]] = [("", False, (), "", (0,))]
     pending: list[str] = []
     linked = links = at = 0
 
@@ -73,7 +91,7 @@ def parse(source: str | None) -> tuple[list[Text], list[str]]:
         if pending:
             text = " ".join(html.unescape("".join(pending)).split())
             if text:
-                blocks.append(Text(text, open_tags[-1][3], linked))
+                blocks.append((Text(text, open_tags[-1][4], linked), open_tags[-1][2]))
             pending.clear()
         linked = 0
 
@@ -104,25 +122,32 @@ def parse(source: str | None) -> tuple[list[Text], list[str]]:
             continue
         if open_tags[-1][0] == "p" or (tag in ("li", "td", "th", "tr", "dt", "dd") and open_tags[-1][0] == tag):
             open_tags.pop()
-        _, cut, path, inside = open_tags[-1]
+        _, hidden, cuts, path, inside = open_tags[-1]
         attributes = m["attrs"]
         names = {k.lower(): a or b or c for k, a, b, c in _ATTRIBUTE.findall(attributes)} if attributes.strip() else {}
-        cut = (
-            cut
-            or (tag in _CUT_TAGS and not (tag == "header" and "article" in path))
-            or (tag not in ("html", "body") and any(_CUT_NAMES.search(n) for n in names.values()))
-            or (bool(attributes) and bool(_HIDDEN.search(attributes)))
-        )
-        if tag in _CONTAINERS and not cut:
+        hidden = hidden or tag in _UNSEEN_TAGS or (bool(attributes) and bool(_HIDDEN.search(attributes)))
+        name = _cut_name(tag, names, path)
+        if name or (tag in _CUT_TAGS and not (tag == "header" and "article" in path)):
+            cuts = (*cuts, len(most))
+            most.append(MOST_REPLIES if _REPLIES.search(name) else MOST)
+        if tag in _CONTAINERS and not hidden:
             kind = re.sub(r"\d+", "", ".".join(sorted(names.get("class", "").lower().split())))
             path = f"{path}/{tag}.{kind}" if kind else f"{path}/{tag}"
             inside = (*inside, len(paths))
             paths.append(path)
         if not m["attrs"].rstrip().endswith("/") or tag in _CONTAINERS:
-            open_tags.append((tag, cut, path, inside))
+            open_tags.append((tag, hidden, cuts, path, inside))
     take(source[at:])
     flush()
-    return blocks, paths
+    held = [0] * len(most)
+    total = 0
+    for b, cuts in blocks:
+        running = max(0, len(b.text) - 2 * b.linked)
+        total += running
+        for c in cuts:
+            held[c] += running
+    kept = {c for c, share in enumerate(most) if held[c] > share * total}
+    return [b for b, cuts in blocks if kept.issuperset(cuts)], paths
 
 
 def best_container(blocks: list[Text], paths: list[str]) -> int:
@@ -133,7 +158,7 @@ def best_container(blocks: list[Text], paths: list[str]) -> int:
         for depth, c in enumerate(reversed(b.inside)):
             # Text counts in full for its own container and for less further out, so that the page as a whole doesn't win.
             score[c] += worth * 0.9**depth
-    return max(range(len(paths)), key=lambda c: (score[c], c))
+    return max({c for b in blocks for c in b.inside} or {0}, key=lambda c: (score[c], c))
 
 
 def main_text(source: str | None, path: str | None) -> str:

@@ -140,3 +140,15 @@ def test_main_text_of_pages(spark):
     want = f"Title & more\n\n{(PROSE * 3).strip()} next line"
     assert [got[i] for i in range(4)] == [want] * 4
     assert (got[8], got[9], got[10]) == ("", "plain <text", "other place")
+
+
+def test_names_never_cut_the_article():
+    def text(page):
+        return html.main_text(f"<body><nav><a href='/'>Home page</a></nav>{page}<div class='sidebar'>Side</div></body>", None)
+
+    body = PROSE.strip()
+    for start, end in [("<div class='content has-sidebar'>", "</div>"), ("<main class='no-sidebar'>", "</main>"), ("<div id='widget'>", "</div>"), ("<form id='page'><div>", "</div></form>")]:
+        assert text(f"{start}<p>{PROSE}</p>{end}") == body
+    sections = f"<article><h2 id='search'>Search</h2><p>{PROSE}</p><section id='related-work'><p>Others</p></section><div class='share'>Share</div></article>"
+    assert text(sections) == f"Search\n\n{body}\n\nOthers"
+    assert text(f"<div class='post'><p>{PROSE}</p></div><div class='comments'><p>{PROSE * 3}</p></div>") == body
