@@ -1,8 +1,8 @@
 """Main text of web pages, found by the consensus of each host's pages.
 
 Pages of one host share a template, so their articles sit in the same place. Every page
-scores its containers by how much running text they hold, and votes for the path of the
-best one: the tags from the root with their classes, numbers left out. Spark adds the votes
+scores its containers by how much running text they hold, widens the best one to the whole
+article, and votes for its path: the tags from the root with their classes, numbers left out. Spark adds the votes
 up per host, and every page is then read again at the winning path. One odd page, such as
 one with more comments than article, is outvoted by its neighbours. A page that lacks the
 host's path uses its own best container.
@@ -56,6 +56,8 @@ _REPLIES = re.compile(r"comments?|disqus|replies", re.IGNORECASE)
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # An element with more than this share of the page's running text is never cut. Readers' comments are often longer than the article.
 MOST, MOST_REPLIES = 0.5, 0.9
+# Text with a larger share of links is no running text.
+LINKED = 0.2
 
 
 class Text(NamedTuple):
@@ -161,13 +163,39 @@ def best_container(blocks: list[Text], paths: list[str]) -> int:
     return max({c for b in blocks for c in b.inside} or {0}, key=lambda c: (score[c], c))
 
 
+def whole_article(blocks: list[Text], paths: list[str]) -> int:
+    """The best container, widened to the article around it.
+
+    That is the enclosing article or main element. Without one, it is the outermost container
+    up to which everything added is running text, such as a headline and a lead, and not links.
+    """
+    best = best_container(blocks, paths)
+    chain = next((b.inside[: b.inside.index(best) + 1] for b in blocks if best in b.inside), (best,))
+    tags = {c: paths[c][len(paths[outer]) :].split(".")[0] for outer, c in zip(chain, chain[1:], strict=False)}
+    for tag in ("/article", "/main"):
+        if named := [c for c in chain if tags.get(c) == tag]:
+            return named[-1]
+    for c in chain[-2::-1]:
+        added = [b for b in blocks if c in b.inside and best not in b.inside]
+        if sum(b.linked for b in added) > LINKED * sum(len(b.text) for b in added):
+            break
+        best = c if added else best
+    return best
+
+
 def main_text(source: str | None, path: str | None) -> str:
-    """The text at ``path``, or in the page's best container if nothing is there; blocks are joined by an empty line."""
+    """The text at ``path``, or the page's own article if nothing is there; blocks are joined by an empty line."""
     blocks, paths = parse(source)
     chosen = {n for n, p in enumerate(paths) if path and p == path}
+    # A menu without a class can have the article's path.
+    running = dict.fromkeys(chosen, 0)
+    for b in blocks:
+        for c in chosen.intersection(b.inside):
+            running[c] += len(b.text) - 2 * b.linked
+    chosen = {c for c in chosen if running[c] >= 0}
     text = "\n\n".join(b.text for b in blocks if chosen.intersection(b.inside))
     if not text and blocks:
-        best = best_container(blocks, paths)
+        best = whole_article(blocks, paths)
         text = "\n\n".join(b.text for b in blocks if best in b.inside)
     return text
 
@@ -176,7 +204,7 @@ def _vote(pages: pd.Series) -> pd.DataFrame:
     out = []
     for source in pages:
         blocks, paths = parse(source)
-        best = best_container(blocks, paths)
+        best = whole_article(blocks, paths)
         out.append((paths[best], float(sum(len(b.text) for b in blocks if best in b.inside)) ** 0.5))
     return pd.DataFrame(out, columns=["path", "score"])
 

@@ -152,3 +152,12 @@ def test_names_never_cut_the_article():
     sections = f"<article><h2 id='search'>Search</h2><p>{PROSE}</p><section id='related-work'><p>Others</p></section><div class='share'>Share</div></article>"
     assert text(sections) == f"Search\n\n{body}\n\nOthers"
     assert text(f"<div class='post'><p>{PROSE}</p></div><div class='comments'><p>{PROSE * 3}</p></div>") == body
+
+
+def test_headline_lead_and_short_sections_stay(spark):
+    head, long = "<h1>Title</h1><p>Lead</p>", f"<div class='entry'><p>{PROSE * 9}</p></div>"
+    menu = "<div><a href='/a'>One page</a> <a href='/b'>Another page</a></div>"
+    pages = [f"<body>{menu}<{tag}>{head}{long}<div class='more'>Short</div></{tag}></body>" for tag in ("article", "main", "div")]
+    rows = [(i, f"https://{i // 2}.example.com", pages[i // 2]) for i in range(6)]
+    got = html.extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [r.text for r in got] == [f"Title\n\nLead\n\n{(PROSE * 9).strip()}\n\nShort"] * 6
