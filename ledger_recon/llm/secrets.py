@@ -4,7 +4,8 @@ Three patterns find the known shapes. A fourth kind, ``entropy``, finds keys of
 shape: candidates are long unbroken strings of letters and digits, and a window slides over
 each. The window's Shannon entropy is kept up to date from character counts: one character
 enters, one leaves, and only their two terms change. A candidate is reported when some window
-exceeds the limit of its character class (digits with a-f, or any letters). Placeholders,
+exceeds the limit of its character class (hexadecimal, one letter case with digits, mixed case, or
+anything else). Placeholders,
 UUIDs, and strings on an allow-list are suppressed, as are candidates that a pattern found.
 
 Everything runs on Spark's own functions, one row at a time, without a shuffle. Each pattern
@@ -37,8 +38,12 @@ ALLOWED = [
     "^[0-9/_+-]+$",
 ]
 WINDOW = 20
-# Bits per character above which a window looks random: hexadecimal characters, all letters and digits.
-HEX_BITS, ANY_BITS = 2.9, 3.7
+# Bits per character above which a window looks random, by character class. Of random strings of ``WINDOW``
+# characters, less than one in a hundred stays below the limit of its class.
+HEX_BITS, CASE_BITS, MIXED_BITS = 2.8, 3.25, 3.55
+# For strings joined by +/_-, as names and paths are, unless a part of them is a long string of one case with digits.
+ANY_BITS = 3.7
+ONE_CASE = "(?<![A-Za-z0-9])(?:(?=[a-z]*[0-9])[a-z0-9]{20,}|(?=[A-Z]*[0-9])[A-Z0-9]{20,})(?![A-Za-z0-9])"
 
 
 def _spans(text: Column, pattern: str, number: int, kind: str) -> Column:
@@ -105,7 +110,12 @@ def random_spans(text: Column, base: Column, allowed: Sequence[str] = ALLOWED) -
     def suspicious(s: Column) -> Column:
         known = F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
         listed = s["hit"].rlike("|".join(f"(?:{a})" for a in allowed)) if allowed else F.lit(False)
-        limit = F.when(s["hit"].rlike("^[0-9a-fA-F]+$"), HEX_BITS).otherwise(ANY_BITS)
+        limit = (
+            F.when(s["hit"].rlike("^[0-9a-fA-F]+$"), HEX_BITS)
+            .when(s["hit"].rlike(ONE_CASE), CASE_BITS)
+            .when(s["hit"].rlike("^(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9]+$"), MIXED_BITS)
+            .otherwise(ANY_BITS)
+        )
         return F.when(known | listed, False).otherwise(peak_entropy(s["hit"]) > limit)
 
     return F.transform(F.filter(spans, suspicious), lambda s: F.struct(s["start"], s["kind_no"], s["kind"], s["end"]))

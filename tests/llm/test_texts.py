@@ -60,6 +60,19 @@ def test_secrets_are_found_and_redacted(docs):
     assert clean[4].text is None and clean[5].text == rows[4][1]
 
 
+def test_random_keys_of_every_alphabet_are_found(docs):
+    rng = random.Random(4)
+    lower, upper = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    alphabets = {"hex": "0123456789abcdef", "lower": lower + "0123456789", "base32": upper + "234567", "mixed": lower + upper + "0123456789"}
+    cases = [(name, size) for name in alphabets for size in (20, 24, 32)]
+    # Made-up keys, each with a digit.
+    rows = [(n, "key " + "".join(rng.sample([*rng.choices(alphabets[name], k=size - 1), "7"], size))) for n, (name, size) in enumerate(cases) for _ in range(300)]
+    found = Counter(r.doc_id for r in secrets.scan(docs(*rows)).where("spans != ''").collect())
+    assert {case: found[n] / 300 for n, case in enumerate(cases) if found[n] < 0.97 * 300} == {}
+    names = [(1, "see my-first-post-about-gardens-2020 and internationalisation_of_names_2")]
+    assert secrets.scan(docs(*names)).first().spans == ""
+
+
 def test_entropy_of_a_window(spark):
     bits = spark.range(1).select(secrets.peak_entropy(F.lit("aabb"), 4), secrets.peak_entropy(F.lit("aaaabcd"), 4)).first()
     assert [round(b, 9) for b in bits] == [1.0, 2.0]
