@@ -5,6 +5,7 @@ of a paragraph, or ``unknown``. It is trained here, on parts of well-known notic
 left out, and on paragraphs without a notice from a bounded sample of the corpus. A held-out
 part of both sets the temperature that turns scores into honest probabilities. A prediction
 counts only if the paragraph also shares most of its word pairs with a template of that family.
+Other paragraphs that grant a licence are reported as ``unknown``.
 
 Training happens once, on a few thousand short texts in the driver. Scanning uses only
 Spark's own functions: one test of the text for licence words, and n-gram weights looked up for
@@ -30,31 +31,48 @@ TEMPLATES = {
     "apache": [
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
         "Licensed under the Apache License, Version 2.0.",
+        "SPDX-License-Identifier: Apache-2.0",
+        "Distributed under Apache 2.0.",
     ],
     "mit": [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
         "Released under the MIT License.",
         "This project is licensed under the terms of the MIT license.",
+        "SPDX-License-Identifier: MIT",
+        "Distributed under MIT.",
     ],
     "bsd": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
+        "SPDX-License-Identifier: BSD-3-Clause",
+        "SPDX-License-Identifier: BSD-2-Clause",
+        "Released under the BSD License.",
     ],
     "gpl": [
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
         "This work is licensed under the GNU General Public License, version 3.",
+        "SPDX-License-Identifier: GPL-3.0-or-later",
+        "SPDX-License-Identifier: GPL-2.0-only",
+        "SPDX-License-Identifier: LGPL-2.1-or-later",
+        "SPDX-License-Identifier: AGPL-3.0-only",
+        "Distributed under GPL v3.",
+        "Released under the GPL.",
     ],
     "mpl": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "SPDX-License-Identifier: MPL-2.0",
+        "Distributed under MPL 2.0.",
     ],
     "cc": [
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
         "Licensed under CC BY-NC 4.0.",
         "Licensed under CC BY-SA 4.0.",
+        "SPDX-License-Identifier: CC-BY-4.0",
+        "SPDX-License-Identifier: CC0-1.0",
     ],
 }
 UNKNOWN = "unknown"
-# Sentences that speak of licences without granting one.
+# Sentences that speak of licences without granting one, and notices of other families.
 OTHERS = [
     "You need a driving licence to rent a car.",
     "The restaurant lost its liquor license last year.",
@@ -62,8 +80,23 @@ OTHERS = [
     "All rights reserved by the organisers of the event.",
     "The software is free to try for thirty days.",
     "A licensed electrician must check the work under the new rules.",
+    "SPDX-License-Identifier: ISC",
+    "SPDX-License-Identifier: Zlib",
+    "SPDX-License-Identifier: EPL-2.0",
+    "SPDX-License-Identifier: BSL-1.0",
+    "SPDX-License-Identifier:",
+    "Released under the ISC License.",
+    "Licensed under the Eclipse Public License, version 2.0.",
 ]
-LICENCE_WORDS = "(?i)licen[cs]e|permission is|redistribut|copyleft|public domain"
+LICENCE_WORDS = (
+    "(?i)licen[cs]e|permission is|redistribut|copyleft|public domain|creative commons"
+    "|\\b(?:[al]?gpl|mpl|cc0|cc[ -]by)|under (?:the )?(?:mit|bsd|apache)\\b"
+)
+# Wording that grants a licence, whatever its family.
+GRANT = (
+    "(?i)spdx-licen[cs]e-identifier|licen[cs]ed under|(?:distributed|released|published|available|provided) under .*(?:licen[cs]e|gpl|mpl)"
+    "|(?:into|in) the public domain|permission is (?:hereby )?granted|redistribution .*permitted|(?:governed by|subject to) .*licen[cs]e"
+)
 SAMPLE_ROWS, VARIANTS = 200, 60
 LEAST_PROBABILITY, LEAST_SHARED = 0.5, 0.6
 
@@ -129,7 +162,7 @@ def _ngrams(paragraph: Column) -> Column:
 
 
 def classified(paragraph: Column, model: Model) -> Column:
-    """``struct<family, probability, shared>``: the likeliest family, and the share of a template's or the paragraph's n-grams that both have."""
+    """``struct<family, probability, other, shared>``: the likeliest family, the probability of ``unknown``, and the share of a template's or the paragraph's n-grams that both have."""
     grams = list(model.weights)
     tables = [F.map_from_arrays(F.lit(grams), F.lit([model.weights[g][f] for g in grams])) for f in range(len(model.families))]
     known = {family: [ngrams(t) for t in texts] for family, texts in TEMPLATES.items()}
@@ -153,14 +186,24 @@ def _best(own: Column, score: Column, families: list[str], known: dict[str, list
     for family, templates in known.items():
         close = [F.size(F.array_intersect(own, F.lit(t))) / F.least(F.size(own), F.lit(len(t))) for t in templates]
         shared = F.when(place == families.index(family) + 1, F.greatest(F.lit(0.0), *close)).otherwise(shared)
-    return F.struct(F.get(F.lit(families), place - 1).alias("family"), (1 / total).alias("probability"), shared.alias("shared"))
+    return F.struct(F.get(F.lit(families), place - 1).alias("family"), (1 / total).alias("probability"), (F.exp(F.get(score, F.lit(0)) - top) / total).alias("other"), shared.alias("shared"))
 
 
 def notices(docs: DataFrame, model: Model, ident: str = "doc_id", text: str = "text") -> DataFrame:
-    """A row per licence notice: the document's id, ``paragraph`` (from 0), ``family``, ``probability`` and ``shared``."""
+    """A row per licence notice: the document's id, ``paragraph`` (from 0), ``family``, ``probability`` and ``shared``.
+
+    ``shared`` is 0 for notices of no known family.
+    """
     body = whole(F.col(text))
     lines = docs.where(body.rlike(LICENCE_WORDS)).select(F.col(ident), F.posexplode(F.split(body, "\n")).alias("paragraph", "line"))
-    judged = lines.where(F.col("line").rlike(LICENCE_WORDS)).select(ident, "paragraph", classified(F.col("line"), model).alias("c"))
-    return judged.select(ident, "paragraph", "c.*").where(
-        (F.col("family") != UNKNOWN) & (F.col("probability") >= LEAST_PROBABILITY) & (F.col("shared") >= LEAST_SHARED)
+    judged = lines.where(F.col("line").rlike(LICENCE_WORDS)).select(
+        ident, "paragraph", F.col("line").rlike(GRANT).alias("grants"), classified(F.col("line"), model).alias("c")
+    )
+    named = (F.col("c.family") != UNKNOWN) & (F.col("c.probability") >= LEAST_PROBABILITY) & (F.col("c.shared") >= LEAST_SHARED)
+    return judged.where(named | F.col("grants")).select(
+        ident,
+        "paragraph",
+        F.when(named, F.col("c.family")).otherwise(UNKNOWN).alias("family"),
+        F.when(named, F.col("c.probability")).otherwise(F.col("c.other")).alias("probability"),
+        F.when(named, F.col("c.shared")).otherwise(0.0).alias("shared"),
     )

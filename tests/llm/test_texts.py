@@ -140,6 +140,18 @@ def test_licence_notices_are_named(docs):
     assert got == {(1, 1, "mit"), (3, 0, "gpl")}
 
 
+def test_short_and_other_licence_notices(docs):
+    lines = {
+        "SPDX-License-Identifier: Apache-2.0": "apache", "// SPDX-License-Identifier: MIT": "mit", "# SPDX-License-Identifier: GPL-3.0-or-later": "gpl",
+        "SPDX-License-Identifier: BSD-3-Clause": "bsd", "SPDX-License-Identifier: MPL-2.0": "mpl", "Distributed under GPL v3.": "gpl",
+        "SPDX-License-Identifier: Artistic-2.0": "unknown", "Distributed under the Boost Software License, Version 1.0.": "unknown",
+        "This is free and unencumbered software released into the public domain.": "unknown", "His licence was taken by the police.": None,
+    }
+    df = docs((1, "\n".join(lines)), (2, PROSE), (3, "Distributed under GPL v3."))
+    got = {(r.doc_id, r.paragraph): r.family for r in licenses.notices(df, licenses.train(df)).collect()}
+    assert got == {(1, n): family for n, family in enumerate(lines.values()) if family} | {(3, 0): "gpl"}
+
+
 def test_main_text_of_pages(spark):
     def page(body, comments):
         return (
