@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledger_recon.llm import html, language, licenses, matrices, packing, quality, repeats, secrets, simhash, tiling
+from ledger_recon.llm import first_fit, html, language, licenses, matrices, packing, quality, repeats, secrets, simhash, tiling
 from ledger_recon.llm.tokens import tokenizer_path
 from ledger_recon.session import checkpoint_root
 
@@ -65,3 +65,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat earlier documents, and a digest of the words that stay."""
     cut = repeats.without_repeats(_table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def first_fit_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences that need no padding."""
+    pieces = first_fit.packed(_table(spark, data_dir, "documents"), tokenizer_path())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -39,7 +39,10 @@ class WordIds(dict):
         self.pieces: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        ids = b"".join([self.pieces.get(p) or self._piece(p) for p in _PIECES.findall(unicodedata.normalize("NFC", word))])
+        if word.isprintable():
+            ids = b"".join([self.pieces.get(p) or self._piece(p) for p in _PIECES.findall(unicodedata.normalize("NFC", word))])
+        else:  # control characters, and those that Python's Unicode tables do not know yet
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         self[word] = ids
         return ids
 

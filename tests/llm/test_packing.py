@@ -29,6 +29,14 @@ def test_cached_words_give_the_ids_of_the_tokenizer(path):
         assert known.ids(text) == _ids(path, text)[:-1].tobytes()
 
 
+def test_every_character_gets_the_ids_of_the_tokenizer(path):
+    known, tokenizer = tokens.WordIds(path), Tokenizer.from_file(path)
+    characters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    texts = [" ".join(f"a{c}b" for c in characters[at : at + 500]) for at in range(0, len(characters), 500)]
+    for text, whole in zip(texts, tokenizer.encode_batch(texts, add_special_tokens=False), strict=True):
+        assert known.ids(text) == np.array(whole.ids, "<u4").tobytes(), hex(ord(text[1]))
+
+
 def test_packed_pieces_fit_and_follow_each_other(docs, path):
     rows = packing.packed(docs(*enumerate(TEXTS), (3, TEXTS[3])), path).collect()
     rooms = defaultdict(list)
