@@ -349,7 +349,7 @@ def post_transfers(
     kept = dedupe_requests(requests, txns)
     checkpoint_root(requests.sparkSession)
     candidates = candidates_of(validated, kept).checkpoint()
-    admission = admissions(candidates, accounts)
+    admission = admissions(candidates, accounts).checkpoint()
     transfers = posted_transfers(candidates, admission, digits)
     return Posting(validated, kept, candidates, admission, transfers, accounts, ledger, logs, as_of, digits)
 

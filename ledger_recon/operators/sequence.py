@@ -52,23 +52,26 @@ def with_rank(
     """
     n = num_partitions or default_partitions(df)
     keys = _order_cols(order)
+    return numbered(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys), name)
+
+
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: 1 to n, in the order of the partitions and of the rows in them."""
     checkpoint_root(df.sparkSession)
-    numbered = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn(_PART, F.spark_partition_id())
+    rows = (
+        df.withColumn(_PART, F.spark_partition_id())
         # monotonically_increasing_id is (partition << 33) + position in the task.
         .withColumn(_LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33))
         .checkpoint(eager=True)
     )
-    counts = numbered.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
+    counts = rows.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
     # One row per partition: a running sum over this table is cheap on one task.
     offsets = counts.select(
         _PART,
         (F.sum("__n").over(Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1))).alias("__offset"),
     ).fillna(0, ["__offset"])
     return (
-        numbered.join(F.broadcast(offsets), _PART, "left")
+        rows.join(F.broadcast(offsets), _PART, "left")
         .withColumn(name, F.col(_LOCAL) + F.coalesce(F.col("__offset"), F.lit(0)) + 1)
         .drop(_PART, _LOCAL, "__offset")
     )

@@ -6,184 +6,57 @@ key posted earlier makes a later request a duplicate.
 
 Two ways to run it, with the same results:
 
-* ``post_day`` / ``post_days_in_order`` - the daily production step. A day
-  runs as two jobs: the first stores the admission fold, the second writes all
-  of the day's outputs (request results, transfers, ledger rows, gateway logs,
-  new balances) as one Parquet write partitioned by ``part``, so they commit
-  together and the write's ``_SUCCESS`` file marks the day complete. The next
-  day reads what was written, and a restart skips completed days.
-* ``post_transfer_batches`` - a backfill over all days at once. A day depends on
-  earlier days only through what they posted, so repeated passes that judge
-  every unsettled day from the previous pass's admissions reach the day-by-day
-  answer in a few distributed jobs instead of one chain of jobs per day.
+* ``post_days_in_order`` - the daily production job over history: one
+  ``posting.post_requests`` per day, each committed to the store before the next starts.
+* ``post_days`` - a backfill over many days at once. A day depends on earlier days only
+  through what they posted, so repeated passes that judge every open day from the previous
+  pass's admissions reach the day-by-day answer in a few distributed jobs instead of one chain
+  of jobs per day. Days are committed to the store as soon as they are final, in date order,
+  and leave the passes; a restart goes on with the first day that was not committed.
 """
 
 from __future__ import annotations
 
 import uuid
-from datetime import date, datetime, time, timedelta, timezone
+from datetime import datetime, time, timedelta, timezone
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledger_recon.functions.columns import final_status, transaction_id
+from ledger_recon.functions.columns import final_status, money, transaction_id
 from ledger_recon.operators import posting as po
 from ledger_recon.operators import remediate as rm
-from ledger_recon.schemas import ACCOUNTS, GATEWAY_TXN
+from ledger_recon.operators.sequence import numbered
+from ledger_recon.plans.posting import POSTED, post_requests
+from ledger_recon.plans.store import Store
 from ledger_recon.session import run_dir
+from ledger_recon.sources.commits import names_in
 from ledger_recon.sources.tables import Tables
 
 RESULT_COLUMNS = ["request_id", "day", "gtw_txn_id", "status", "reject_reason"]
-LEDGER_COLUMNS = ["txn_id", "gtw_txn_id", "account_id", "entry_type", "amount", "status", "created_at"]
-LOG_COLUMNS = ["log_id", "gtw_txn_id", "gateway_id", "amount", "status", "log_timestamp", "processed_flag"]
-PARTS = {
-    "results": RESULT_COLUMNS,
-    "transfers": po.TRANSFER_COLUMNS,
-    "ledger": LEDGER_COLUMNS,
-    "logs": LOG_COLUMNS,
-    "accounts": ACCOUNTS.fieldNames(),
-}
-DAY_BITS = 48
-RESULT_SCHEMA = "request_id long, day date, gtw_txn_id string, status string, reject_reason string"
-
-
-def day_ids(base: int, day: date) -> Column:
-    """Unique ids for rows appended on ``day``, above ``base`` and above every earlier day's.
-
-    ``monotonically_increasing_id`` is unique within the day's write and below
-    2**48; the day number sets the higher bits, so later days get larger ids
-    without reading what earlier days wrote.
-    """
-    day_number = (day - date(1970, 1, 1)).days
-    return F.lit(base + 1 + (day_number << DAY_BITS)) + F.monotonically_increasing_id()
-
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+def day_end(ts: str | Column = "ts") -> Column:
+    """Midnight after the day of ``ts``: when a day's gateway logs arrive unless told otherwise."""
+    return F.to_timestamp(F.date_add(F.to_date(ts), 1))
 
-def completed_days(spark: SparkSession, root: str) -> dict[date, str]:
-    """Day folders whose output write committed (they hold a ``_SUCCESS`` file)."""
-    jvm, fs = _hadoop_fs(spark, root)
-    statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{root}/days/*/out/_SUCCESS")) or []
-    done = {}
-    for st in statuses:
-        folder = str(st.getPath().getParent().getParent().toString())
-        done[date.fromisoformat(folder.rsplit("/", 1)[1][:10])] = folder
-    return done
 
-
-def read_part(spark: SparkSession, folders: list[str], part: str, schema: str) -> DataFrame:
-    """One output of the given days; a day with no rows of it has no folder for it."""
-    jvm, fs = _hadoop_fs(spark, folders[0])
-    present = [f"{f}/out/part={part}" for f in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{f}/out/part={part}"))]
-    if not present:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(*present).select(*PARTS[part])
-
-
-def _tagged(df: DataFrame, part: str, columns: dict[str, str]) -> DataFrame:
-    """Rows of one output in the day's common layout: every column, unused ones null."""
-    return df.select(
-        F.lit(part).alias("part"),
-        *[(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in columns.items()],
-    )
-
-
-def post_day(
-    requests: DataFrame,
-    accounts: DataFrame,
-    gateways: DataFrame,
-    used: DataFrame,
-    day: date,
-    ledger_base: int,
-    log_base: int,
-    folder: str,
-) -> None:
-    """Post one day's requests and write all of its outputs under ``folder``."""
-    spark = requests.sparkSession
-    validated = po.validate_transfers(po.parse_requests(requests), accounts, gateways)
-    kept = po.dedupe_requests(requests, used)
-    po.admit_transfers(po.candidates_of(validated, kept), accounts).write.parquet(f"{folder}/admission")
-    admission = spark.read.parquet(f"{folder}/admission")
-
-    posted = admission.where(F.col("admitted")).select("request_id", F.lit(True).alias("__posted"))
-    results = (
-        validated.select("request_id", "idempotency_key", "outcome", F.to_date("ts").alias("day"))
-        .join(posted, "request_id", "left")
-        .join(po.reject_rows(validated, kept, admission), "request_id", "left")
-        .select(
-            "request_id",
-            "day",
-            F.when(F.col("__posted"), transaction_id("idempotency_key")).alias("gtw_txn_id"),
-            F.when(F.col("__posted"), final_status("outcome")).alias("status"),
-            "reject_reason",
-        )
-    )
-    transfers = po.posted_transfers(validated, admission)
-    ok = transfers.where(F.col("status") == "SUCCESS")
-    entries = ok.select(
-        "gtw_txn_id", "amount", "created_at", F.lit("SUCCESS").alias("status"),
-        F.inline(F.array(
-            F.struct(F.col("sender_account_id").alias("account_id"), F.lit("DEBIT").alias("entry_type")),
-            F.struct(F.col("receiver_account_id").alias("account_id"), F.lit("CREDIT").alias("entry_type")),
-        )),
-    ).withColumn("txn_id", day_ids(ledger_base, day))
-    end_of_day = datetime.combine(day + timedelta(days=1), time(0), tzinfo=timezone.utc)
-    logs = transfers.select(
-        "gtw_txn_id", "gateway_id", "amount", "status",
-        F.lit(end_of_day).cast("timestamp").alias("log_timestamp"), F.lit(False).alias("processed_flag"),
-    ).withColumn("log_id", day_ids(log_base, day))
-    balances = rm.new_accounts(accounts, rm.apply_deltas(accounts, rm.posting_deltas(transfers), "report"))
-
-    frames = {"results": results, "transfers": transfers, "ledger": entries, "logs": logs, "accounts": balances}
-    columns: dict[str, str] = {}
-    for part, df in frames.items():
-        types = dict(df.dtypes)
-        for c in PARTS[part]:
-            columns.setdefault(c, types[c])
-    out = None
-    for part, df in frames.items():
-        tagged = _tagged(df, part, columns)
-        out = tagged if out is None else out.unionByName(tagged)
-    out.write.partitionBy("part").parquet(f"{folder}/out")
+def _results(store: Store) -> DataFrame:
+    return store.facts("settled_requests").select(*RESULT_COLUMNS)
 
 
 def post_days_in_order(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Post every request day by day, one ``post_day`` after another; one result row per request.
+    """Post every request day by day, one posting after another; one result row per request.
 
-    This is the daily job run over history: each day is committed before the
-    next one starts. ``root`` names the folder of a posting to resume; by
-    default a new one is started. Gateway logs of a day are stamped at the
-    end of that day. ``post_transfer_batches`` gives the same results with
-    far fewer jobs.
+    ``root`` names the store to go on with. ``post_transfer_batches`` gives the same results with far fewer jobs.
     """
-    t = Tables(spark, data_dir)
-    root = (root or run_dir(spark, "posting_batches")).rstrip("/")
-    requests = t.transfer_requests.withColumn("__day", F.to_date("ts"))
-    # One row per calendar day, and two maxima: the loop runs over dates, not over data.
-    days = [r[0] for r in requests.select("__day").distinct().orderBy("__day").collect()]
-    ledger_base = t.transaction_log.agg(F.coalesce(F.max("txn_id"), F.lit(0))).first()[0]
-    log_base = t.gateway_logs.agg(F.coalesce(F.max("log_id"), F.lit(0))).first()[0]
-    done = completed_days(spark, root)
-    for day in days:
-        if day in done:
-            continue
-        earlier = [done[d] for d in sorted(done) if d < day]
-        accounts = read_part(spark, earlier[-1:], "accounts", ACCOUNTS) if earlier else t.accounts
-        used = t.gateway_txn.select("idempotency_key")
-        if earlier:
-            used = used.unionByName(read_part(spark, earlier, "transfers", GATEWAY_TXN).select("idempotency_key"))
-        folder = f"{root}/days/{day.isoformat()}-{uuid.uuid4().hex[:8]}"
-        day_requests = requests.where(F.col("__day") == F.lit(day)).drop("__day")
-        post_day(day_requests, accounts, t.gateway, used, day, int(ledger_base), int(log_base), folder)
-        done[day] = folder
-    folders = [done[d] for d in sorted(done)]
-    if not folders:
-        return spark.createDataFrame([], RESULT_SCHEMA)
-    return read_part(spark, folders, "results", RESULT_SCHEMA)
+    store = Store(spark, data_dir, root or run_dir(spark, "store"))
+    requests = store.table("transfer_requests")
+    # One row per calendar day: the loop runs over dates, not over data.
+    for (day,) in requests.select(F.to_date("ts")).distinct().orderBy(F.to_date("ts")).collect():
+        post_requests(store, requests.where(F.to_date("ts") == F.lit(day)), datetime.combine(day + timedelta(days=1), time(0), timezone.utc))
+    return _results(store)
 
 
 def _day_opening(base: DataFrame, accounts: DataFrame, transfers: DataFrame) -> DataFrame:
@@ -193,15 +66,7 @@ def _day_opening(base: DataFrame, accounts: DataFrame, transfers: DataFrame) ->
     earlier days in one ordered window; an account has at most one change row
     and one request row per day, so even a hot account's window stays small.
     """
-    ok = transfers.where(F.col("status") == "SUCCESS")
-    moves = ok.select(
-        "day",
-        F.inline(F.array(
-            F.struct(F.col("sender_account_id").alias("account_id"), (-F.col("amount")).alias("amount")),
-            F.struct(F.col("receiver_account_id").alias("account_id"), F.col("amount").alias("amount")),
-        )),
-    )
-    changes = moves.groupBy("account_id", "day").agg(F.sum("amount").alias("change")).withColumn("kind", F.lit(0))
+    changes = _moves(transfers, "day").groupBy("account_id", "day").agg(F.sum("amount").alias("change")).withColumn("kind", F.lit(0))
     asks = base.select(F.col("sender_id").alias("account_id"), "day").distinct()
     asks = asks.withColumn("change", F.lit(0).cast(changes.schema["change"].dataType)).withColumn("kind", F.lit(1))
     w = Window.partitionBy("account_id").orderBy(F.col("day"), F.col("kind").desc()).rowsBetween(
@@ -216,36 +81,40 @@ def _day_opening(base: DataFrame, accounts: DataFrame, transfers: DataFrame) ->
     )
 
 
-def first_requests(base: DataFrame, base_keys: DataFrame) -> DataFrame:
-    """Per (key, day), the earliest request, unless a stored transfer already used the key."""
-    firsts = base.groupBy("idempotency_key", "day").agg(
-        F.min_by("request_id", F.struct("ts", "request_id")).alias("request_id")
+def _moves(transfers: DataFrame, *columns: str) -> DataFrame:
+    """What successful transfers take from senders and give to receivers."""
+    return transfers.where(F.col("status") == "SUCCESS").select(
+        *columns,
+        F.inline(F.array(
+            F.struct(F.col("sender_account_id").alias("account_id"), (-F.col("amount")).alias("amount")),
+            F.struct(F.col("receiver_account_id").alias("account_id"), F.col("amount").alias("amount")),
+        )),
     )
-    return firsts.join(base_keys, "idempotency_key", "left_anti")
 
 
-def _iterate(all_requests: DataFrame, base: DataFrame, accounts: DataFrame, firsts: DataFrame, admitted: DataFrame):
-    """Judge the days of ``base`` given the requests the previous pass admitted on every day."""
-    transfers = all_requests.join(admitted, "request_id", "left_semi").select(
-        "request_id", "idempotency_key", "day",
-        F.col("sender_id").alias("sender_account_id"), F.col("receiver_id").alias("receiver_account_id"),
+def _judge(open_requests: DataFrame, accounts: DataFrame, used: DataFrame, admitted: DataFrame) -> DataFrame:
+    """Judge open days, given the requests that the previous pass admitted on them.
+
+    ``accounts`` has the balances before the first open day, ``used`` the keys of stored transfers.
+    """
+    transfers = open_requests.join(admitted, "request_id", "left_semi").select(
+        "idempotency_key", "day", F.col("sender_id").alias("sender_account_id"), F.col("receiver_id").alias("receiver_account_id"),
         "amount", final_status("outcome").alias("status"),
     )
-    first_posted = transfers.groupBy("idempotency_key").agg(F.min("day").alias("__posted_day"))
+    firsts = open_requests.groupBy("idempotency_key", "day").agg(F.min_by("request_id", F.struct("ts", "request_id")).alias("request_id"))
+    posted = transfers.groupBy("idempotency_key").agg(F.min("day").alias("posted_day"))
     kept = (
-        firsts.join(first_posted, "idempotency_key", "left")
-        .where(F.col("__posted_day").isNull() | (F.col("__posted_day") >= F.col("day")))
+        firsts.join(used, "idempotency_key", "left_anti")
+        .join(posted, "idempotency_key", "left")
+        .where("posted_day IS NULL OR posted_day >= day")
         .select("request_id", F.lit(True).alias("kept"))
     )
     judged = (
-        base.join(_day_opening(base, accounts, transfers), ["sender_id", "day"], "left")
+        open_requests.join(_day_opening(open_requests, accounts, transfers), ["sender_id", "day"], "left")
         .join(kept, "request_id", "left")
         .withColumn("reject_reason", po.reject_reason("day_balance"))
     )
-    candidates = judged.where(
-        F.col("kept") & (F.col("reject_reason").isNull() | (F.col("reject_reason") == "INSUFFICIENT_BALANCE"))
-    )
-    prepared = candidates.select(
+    prepared = judged.where("kept AND coalesce(reject_reason, 'INSUFFICIENT_BALANCE') = 'INSUFFICIENT_BALANCE'").select(
         "request_id", "ts", "sender_id", F.datediff("day", F.lit("1970-01-01")).alias("day_num"),
         (F.col("day_balance") * 100).cast("long").alias("balance_cents"),
         (F.col("amount") * 100).cast("long").alias("amount_cents"),
@@ -259,91 +128,77 @@ class PassLimitReached(RuntimeError):
     """The passes allowed ran out before every day was settled."""
 
 
-def post_transfer_batches(
-    spark: SparkSession, data_dir: str, root: str | None = None, max_passes: int | None = None
-) -> DataFrame:
-    """Post every request as daily batches, each day starting from what the earlier days left.
+def post_days(store: Store, arrival: Column | None = None, max_passes: int | None = None) -> None:
+    """Post all requests of the store that are not settled yet, as daily batches.
 
-    Day ``d`` depends on the days before it only through the transfers they
-    posted (balances and used keys). Each pass judges every day at once from
-    the transfers the previous pass admitted, so pass ``k`` is exact for the
-    first ``k`` days; when a pass admits exactly the requests the previous one
-    did, every day is exact and the result equals posting the days one after
-    another. Each pass is one distributed job over all requests and is written
-    to the posting folder, so a restart resumes from the last written pass.
-
-    Returns one row per request: its day, and the transfer id and status if
-    posted, else the reject reason. The day's transfers, ledger rows, logs and
-    changed balances are written under ``root/out``, partitioned by day.
+    Each pass judges all open days at once from what the previous pass admitted. When two passes agree on all
+    days before some day, that day is final too: the days up to it are committed, and the next
+    pass starts from the balances and keys they left. ``arrival`` is the time of the gateway logs, by
+    default the end of the day.
     """
-    t = Tables(spark, data_dir)
-    root = (root or run_dir(spark, "posting_batches")).rstrip("/")
-    jvm, fs = _hadoop_fs(spark, root)
-
-    def exists(p: str) -> bool:
-        return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(p)))
-
-    base_path = f"{root}/requests"
-    if not exists(f"{base_path}/_SUCCESS"):
-        parsed = po.parse_requests(t.transfer_requests).withColumn("day", F.to_date("ts"))
-        po.validation_inputs(parsed, t.accounts, t.gateway).write.parquet(base_path)
-    base = spark.read.parquet(base_path)
-    base_keys = t.gateway_txn.select("idempotency_key").where(F.col("idempotency_key").isNotNull()).distinct()
-    firsts_path = f"{root}/first_requests"
-    if not exists(f"{firsts_path}/_SUCCESS"):
-        first_requests(base, base_keys).write.parquet(firsts_path)
-    firsts = spark.read.parquet(firsts_path)
-    span = base.agg(F.countDistinct("day"), F.max("day")).first()
-    limit = max_passes or span[0] + 1
-    ledger_base, log_base = int(_max(t.transaction_log, "txn_id")), int(_max(t.gateway_logs, "log_id"))
+    for attempt in store.attempts():
+        with attempt:
+            _post_open_days(store, day_end() if arrival is None else arrival, max_passes)
+    store.merge_commits()
+
+
+def _post_open_days(store: Store, arrival: Column, max_passes: int | None) -> None:
+    spark, name = store.spark, uuid.uuid4().hex[:12]
+    work = f"{store.root}/postings/{name}"
+    settled = store.facts("settled_requests").select("request_id")
+    parsed = po.parse_requests(store.table("transfer_requests").join(settled, "request_id", "left_anti")).withColumn("day", F.to_date("ts"))
+    po.validation_inputs(parsed, store.table("accounts"), store.table("gateway")).write.parquet(f"{work}/requests")
+    requests = spark.read.parquet(f"{work}/requests")
+    last = requests.agg(F.max("day")).first()[0]
+    store.table("accounts").select("account_id", "balance").write.parquet(f"{work}/opening")
+    opening = spark.read.parquet(f"{work}/opening")
+    store.table("gateway_txn").select("idempotency_key").join(requests, "idempotency_key", "left_semi").distinct().write.parquet(f"{work}/used_keys")
+    used = spark.read.parquet(f"{work}/used_keys")
+    admitted, upto = spark.createDataFrame([], "request_id long, day date"), None
     written: list[str] = []
-    written_upto = None
-
-    admitted = spark.createDataFrame([], "request_id long, day date")
-    judged, converged, settled = None, False, None
-    for k in range(1, limit + 1):
-        path = f"{root}/passes/{k:04d}"
-        if not exists(f"{path}/_SUCCESS"):
-            if settled is None:
-                fresh = _iterate(base, base, t.accounts, firsts, admitted)
-            else:
-                # Days up to the earliest day that changed in the last pass are final; judge the rest.
-                later = F.col("day") > F.lit(settled)
-                fresh = judged.where(~later).unionByName(
-                    _iterate(base, base.where(later), t.accounts, firsts.where(later), admitted)
-                )
-            fresh.write.parquet(path)
-        judged = spark.read.parquet(path)
-        now = judged.where(F.col("admitted")).select("request_id", "day")
+    if last is None:
+        return
+    for number in count(1):
+        if max_passes and number > max_passes:
+            raise PassLimitReached(f"{last} is not settled after {max_passes} passes; run again to go on")
+        later = requests if upto is None else requests.where(F.col("day") > F.lit(upto))
+        accounts, keys = opening, used
+        if written:
+            changes = spark.read.parquet(*[f"{w}/part=balance_changes" for w in written]).select("account_id", "delta")
+            accounts = rm.with_balance_changes(opening, changes)
+            keys = used.union(spark.read.parquet(*[f"{w}/part=gateway_txn" for w in written]).select("idempotency_key"))
+        _judge(later, accounts, keys, admitted).write.parquet(f"{work}/passes/{number:04d}")
+        judged = spark.read.parquet(f"{work}/passes/{number:04d}")
+        now = judged.where("admitted").select("request_id", "day")
         # The earliest day on which the two passes admitted different requests, found in one job.
-        settled = (
-            now.withColumn("__now", F.lit(True))
-            .join(admitted.withColumn("__before", F.lit(True)), ["request_id", "day"], "full_outer")
-            .where(F.col("__now").isNull() | F.col("__before").isNull())
+        changed = (
+            now.withColumn("now", F.lit(True))
+            .join(admitted.withColumn("before", F.lit(True)), ["request_id", "day"], "full_outer")
+            .where("now IS NULL OR before IS NULL")
             .agg(F.min("day"))
             .first()[0]
         )
-        admitted = now
-        # Days up to the earliest changed one are final now: write the ones not written yet, in date order.
-        final_upto = span[1] if settled is None else settled
-        if final_upto is not None and (written_upto is None or final_upto > written_upto):
-            out = f"{root}/days/{k:04d}"
-            if not exists(f"{out}/_SUCCESS"):
-                _write_days(base, judged, t.accounts, ledger_base, log_base, out, written_upto, final_upto)
-            written.append(out)
-            written_upto = final_upto
-        if settled is None:
-            converged = True
-            break
-    if not converged:
-        raise PassLimitReached(f"no fixed point after {limit} passes; call again with the same root to resume")
-    if not written:
-        return spark.createDataFrame([], RESULT_SCHEMA)
-    results = [spark.read.parquet(f"{w}/part=results") for w in written if exists(f"{w}/part=results")]
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out.select(*RESULT_COLUMNS)
+        final = F.col("day") <= F.lit(changed or last)
+        out = f"{work}/days-{number:04d}"
+        _write_days(store, later.where(final).join(judged.drop("day"), "request_id"), arrival, out)
+        store.commit_folder(f"days-{name}-{number}", f"{out}/part=", POSTED)
+        written.append(out)
+        if changed in (None, last):
+            return
+        admitted, upto = now.where(~final), changed
+
+
+def post_transfer_batches(
+    spark: SparkSession, data_dir: str, root: str | None = None, max_passes: int | None = None
+) -> DataFrame:
+    """Post every request as daily batches, each day starting from what the earlier days left.
+
+    Returns one row per request: its day, and the transfer id and status if posted, else the reject reason.
+    ``root`` names the store to go on with.
+    """
+    store = Store(spark, data_dir, root or run_dir(spark, "store"))
+    post_days(store, max_passes=max_passes)
+    return _results(store)
 
 
 def posting_day_balances(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -354,96 +209,43 @@ def posting_day_balances(spark: SparkSession, data_dir: str, root: str | None =
     return po.day_balances(posted, t.accounts, t.transfer_requests.select(F.to_date("ts").alias("day")))
 
 
-def _max(df: DataFrame, column: str) -> int:
-    return df.agg(F.coalesce(F.max(column), F.lit(0))).first()[0]
-
-
-def _write_days(
-    base: DataFrame,
-    judged: DataFrame,
-    accounts: DataFrame,
-    ledger_base: int,
-    log_base: int,
-    out: str,
-    after: date | None = None,
-    upto: date | None = None,
-):
-    """Write results, transfers, ledger rows, logs and end-of-day balances of the days in ``(after, upto]``.
-
-    One write, partitioned by output and day, so the days' outputs commit
-    together. Balances start from every transfer posted up to ``upto``.
-    """
-    j = base.join(judged.drop("day"), "request_id", "inner")
-    if upto is not None:
-        j = j.where(F.col("day") <= F.lit(upto))
-    in_range = F.lit(True) if after is None else F.col("day") > F.lit(after)
-    posted = F.coalesce(F.col("admitted"), F.lit(False))
-    reason = (
-        F.when(F.col("reject_reason").isNotNull(), F.col("reject_reason"))
-        .when(F.col("kept").isNull(), "DUPLICATE")
-        .otherwise("INSUFFICIENT_BALANCE")
-    )
-    results = j.where(in_range).select(
-        "request_id", "day",
-        F.when(posted, transaction_id("idempotency_key")).alias("gtw_txn_id"),
-        F.when(posted, final_status("outcome")).alias("status"),
-        F.when(~posted, reason).alias("reject_reason"),
-    )
-    posted_upto = j.where(posted).select(
-        transaction_id("idempotency_key").alias("gtw_txn_id"), "idempotency_key", "gateway_id",
-        F.col("sender_id").alias("sender_account_id"), F.col("receiver_id").alias("receiver_account_id"),
-        "amount", final_status("outcome").alias("status"), F.col("ts").alias("created_at"),
-        F.col("ts").alias("updated_at"), "day",
-    )
-    transfers = posted_upto.where(in_range)
-    day_number = F.datediff("day", F.lit("1970-01-01")).cast("long")
-
-    def fresh(after: int) -> Column:
-        return F.lit(after + 1) + F.shiftleft(day_number, DAY_BITS) + F.monotonically_increasing_id()
-    entries = transfers.where(F.col("status") == "SUCCESS").select(
-        "gtw_txn_id", "amount", "created_at", "day", F.lit("SUCCESS").alias("status"),
-        F.inline(F.array(
-            F.struct(F.col("sender_account_id").alias("account_id"), F.lit("DEBIT").alias("entry_type")),
-            F.struct(F.col("receiver_account_id").alias("account_id"), F.lit("CREDIT").alias("entry_type")),
-        )),
-    ).withColumn("txn_id", fresh(ledger_base))
-    logs = transfers.select(
-        "gtw_txn_id", "gateway_id", "amount", "status", "day",
-        F.to_timestamp(F.date_add("day", 1)).alias("log_timestamp"), F.lit(False).alias("processed_flag"),
-    ).withColumn("log_id", fresh(log_base))
-    # End-of-day balance of every account whose balance changed that day.
-    changes = _day_opening(
-        transfers.select(F.col("sender_account_id").alias("sender_id"), "day").unionByName(
-            transfers.select(F.col("receiver_account_id").alias("sender_id"), "day")
+def _write_days(store: Store, judged: DataFrame, arrival: Column, out: str) -> None:
+    """Write all outputs of final days at once, each under its own ``part``."""
+    posted = F.coalesce("admitted", F.lit(False))
+    reason = F.coalesce("reject_reason", F.when(F.col("kept").isNull(), "DUPLICATE").otherwise("INSUFFICIENT_BALANCE"))
+    settled = judged.select(
+        "request_id", "day", F.when(posted, transaction_id("idempotency_key")).alias("gtw_txn_id"),
+        F.when(posted, final_status("outcome")).alias("status"), F.when(~posted, reason).alias("reject_reason"),
+    )
+    transfers = numbered(
+        judged.where(posted).select(
+            transaction_id("idempotency_key").alias("gtw_txn_id"), "idempotency_key", "gateway_id",
+            F.col("sender_id").alias("sender_account_id"), F.col("receiver_id").alias("receiver_account_id"), "amount",
+            final_status("outcome").alias("status"), F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"),
+            arrival.alias("log_timestamp"),
+        ), "n",
+    )
+    last_txn, last_log = (store.last_id(t).first()[0] for t in ("transaction_log", "gateway_logs"))
+    side = F.inline(F.array(
+        F.struct(F.lit(1).alias("side"), F.col("sender_account_id").alias("account_id"), F.lit("DEBIT").alias("entry_type")),
+        F.struct(F.lit(2).alias("side"), F.col("receiver_account_id").alias("account_id"), F.lit("CREDIT").alias("entry_type")),
+    ))
+    ledger = transfers.where("status = 'SUCCESS'").select("n", "gtw_txn_id", "amount", "status", "created_at", side)
+    parts = {
+        "settled_requests": settled,
+        "gateway_txn": transfers.drop("n", "log_timestamp"),
+        "transaction_log": ledger.withColumn("txn_id", F.lit(last_txn) + 2 * (F.col("n") - 1) + F.col("side")).drop("n", "side"),
+        "gateway_logs": transfers.select(
+            (F.lit(last_log) + F.col("n")).alias("log_id"), "gtw_txn_id", "gateway_id", "amount", "status", "log_timestamp",
+            F.lit(False).alias("processed_flag"),
         ),
-        accounts,
-        posted_upto,
-    )
-    # The end-of-day balance is the day's opening plus the day's own net change.
-    ok = transfers.where(F.col("status") == "SUCCESS")
-    net = ok.select("day", F.inline(F.array(
-        F.struct(F.col("sender_account_id").alias("account_id"), (-F.col("amount")).alias("amount")),
-        F.struct(F.col("receiver_account_id").alias("account_id"), F.col("amount").alias("amount")),
-    ))).groupBy("account_id", "day").agg(F.sum("amount").alias("net"))
-    end_balances = (
-        changes.select(F.col("sender_id").alias("account_id"), "day", "day_balance")
-        .join(net, ["account_id", "day"], "inner")
-        .select("account_id", "day", (F.col("day_balance") + F.col("net")).cast("decimal(15,2)").alias("balance"))
-    )
-    frames = {
-        "results": (results, RESULT_COLUMNS),
-        "transfers": (transfers, po.TRANSFER_COLUMNS),
-        "ledger": (entries, LEDGER_COLUMNS),
-        "logs": (logs, LOG_COLUMNS),
-        "balances": (end_balances, ["account_id", "balance"]),
+        "balance_changes": _moves(transfers).groupBy("account_id").agg(money(F.sum("amount")).alias("delta")),
     }
-    columns: dict[str, str] = {}
-    for df, cols in frames.values():
-        types = dict(df.dtypes)
-        for c in cols + ["day"]:
-            columns.setdefault(c, types[c])
     union = None
-    for part, (df, _) in frames.items():
-        tagged = _tagged(df, part, columns)
-        union = tagged if union is None else union.unionByName(tagged)
-    union.write.partitionBy("part", "day").parquet(out)
+    for part, rows in parts.items():
+        rows = rows.withColumn("part", F.lit(part))
+        union = rows if union is None else union.unionByName(rows, allowMissingColumns=True)
+    union.write.partitionBy("part").parquet(out)
+    # A part without rows gets an empty table of its own.
+    for part in set(parts) - {n.removeprefix("part=") for n in names_in(store.spark, out)}:
+        store.spark.createDataFrame([], union.drop("part").schema).write.parquet(f"{out}/part={part}")

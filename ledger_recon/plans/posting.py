@@ -1,27 +1,31 @@
 """Posting jobs over a folder of tables: turn raw transfer requests into transfers.
 
-The jobs share one posting of all of ``transfer_requests`` against the stored
-accounts, gateways, transfers, ledger and logs.
+``post_requests`` posts to a store, whose later runs and postings build on it. The other jobs each
+return one part of a posting of all of ``transfer_requests`` against the base tables.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledger_recon.functions.columns import final_status, transaction_id
 from ledger_recon.operators import posting as po
+from ledger_recon.plans.store import Store
 from ledger_recon.session import DEFAULT_AS_OF, run_dir, stored
 from ledger_recon.sources.tables import Tables
 
 
-def _posting(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, rejected: DataFrame | None = None
-) -> po.Posting:
+# What a posting commits.
+POSTED = ["gateway_txn", "transaction_log", "gateway_logs", "balance_changes", "settled_requests"]
+
+
+def _posting(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> po.Posting:
     t = Tables(spark, data_dir)
-    return po.post_transfers(
-        t.transfer_requests, t.accounts, t.gateway, t.gateway_txn, t.transaction_log, t.gateway_logs, as_of, rejected=rejected
-    )
+    return po.post_transfers(t.transfer_requests, t.accounts, t.gateway, t.gateway_txn, t.transaction_log, t.gateway_logs, as_of)
 
 
 def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,22 +61,45 @@ def transfer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return po.transfer_ids(Tables(spark, data_dir).transfer_requests)
 
 
-def post_transfers(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, rejected: DataFrame | None = None
-) -> DataFrame:
-    """Post all requests: write transfers, ledger pairs, logs, balances and rejects, and return the transfers.
-
-    ``rejected`` holds the rejects that earlier postings wrote; those requests stay rejected.
+def post_requests(store: Store, requests: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """Post the ``requests`` that the store has not settled yet, and return the new transfers.
 
-    The transfers are written last, so a folder that has them is complete.
+    Transfers, ledger pairs, gateway logs, balance changes and rejects are committed together, with a note on
+    each request. So a repeat posts nothing, also after a stop midway, and a rejected request stays rejected.
+    ``as_of`` is the arrival time of the gateway logs, by default the current time.
     """
-    posting = _posting(spark, data_dir, as_of, rejected)
-    folder = run_dir(spark, "postings")
-    outputs = {"rejects": posting.rejects, "ledger": posting.ledger, "logs": posting.logs, "balances": posting.balances}
-    for name, df in outputs.items():
-        df.write.parquet(f"{folder}/{name}")
-    posting.transfers.select(*po.TRANSFER_COLUMNS).write.parquet(f"{folder}/transfers")
-    return spark.read.parquet(f"{folder}/transfers")
+    as_of = as_of or datetime.now(timezone.utc)
+    spark = store.spark
+    for attempt in store.attempts():
+        with attempt:
+            name = uuid.uuid4().hex[:12]
+            out = f"{store.root}/postings/{name}"
+            fresh = requests.join(store.facts("settled_requests").select("request_id"), "request_id", "left_anti")
+            posting = po.post_transfers(
+                fresh, store.table("accounts"), store.table("gateway"), store.table("gateway_txn"),
+                store.last_id("transaction_log"), store.last_id("gateway_logs"), as_of,
+            )
+            posting.transfers.select(*po.TRANSFER_COLUMNS).write.parquet(f"{out}/gateway_txn")
+            # Every other output follows from the written transfers.
+            posting.transfers = spark.read.parquet(f"{out}/gateway_txn")
+            posting.ledger.write.parquet(f"{out}/transaction_log")
+            posting.logs.write.parquet(f"{out}/gateway_logs")
+            posting.balances.write.parquet(f"{out}/balances")
+            spark.read.parquet(f"{out}/balances").where("delta != 0").select("account_id", "delta").write.parquet(f"{out}/balance_changes")
+            admitted = posting.candidates.join(posting.admission.where("admitted"), "request_id", "left_semi").select(
+                "request_id", transaction_id("idempotency_key").alias("gtw_txn_id"), final_status("outcome").alias("status")
+            )
+            days = fresh.groupBy("request_id").agg(F.min(F.to_date("ts")).alias("day"))
+            admitted.unionByName(posting.rejects, allowMissingColumns=True).join(days, "request_id").write.parquet(f"{out}/settled_requests")
+            store.commit_folder(f"posting-{name}", out, POSTED)
+    store.merge_commits()
+    return spark.read.parquet(f"{out}/gateway_txn")
+
+
+def post_transfers(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+    """Post all stored requests to the tables kept under ``root`` (by default new ones), and return the new transfers."""
+    store = Store(spark, data_dir, root or run_dir(spark, "store"))
+    return post_requests(store, store.table("transfer_requests"), as_of)
 
 
 def post_ledger(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from ledger_recon import schemas
 from ledger_recon.operators import posting as po
-from ledger_recon.plans import batches
+from ledger_recon.plans import batches, cycle, posting
+from ledger_recon.plans.store import Store
 from ledger_recon.sources.tables import Tables
 
 AS_OF = datetime(2026, 5, 8, tzinfo=timezone.utc)
@@ -115,6 +116,60 @@ def test_daily_batches_resume_from_written_passes(spark, tmp_path):
     assert len(resumed) == 7
 
 
+def _state(store):
+    """Balances by account, and how many rows each growing table has; ids must be unique."""
+    counts = []
+    for table, ident in (("gateway_txn", "gtw_txn_id"), ("transaction_log", "txn_id"), ("gateway_logs", "log_id")):
+        n, distinct = store.table(table).agg(F.count("*"), F.countDistinct(ident)).first()
+        assert n == distinct
+        counts.append(n)
+    return {r.account_id: r.balance for r in store.table("accounts").collect()}, counts
+
+
+def test_postings_build_on_each_other_and_repeats_post_nothing(spark, sf001, tmp_path, monkeypatch):
+    """The requests arrive in two parts; the second posting stops once just before its commit."""
+    store = Store(spark, sf001, str(tmp_path / "store"))
+    requests = store.table("transfer_requests").orderBy("ts", "request_id")
+    early = requests.limit(requests.count() // 2)
+    before = _state(store)
+    first = posting.post_requests(store, early, AS_OF).count()
+    between = _state(store)
+    with monkeypatch.context() as stop:
+        stop.setattr(store, "commit_folder", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            posting.post_requests(store, requests, AS_OF)
+    assert _state(Store(spark, sf001, store.root)) == between
+    second = posting.post_requests(store, requests, AS_OF)
+    after = _state(store)
+    assert first > 0 and second.count() > 0
+    assert sum(after[0].values()) == sum(before[0].values()) and min(after[0].values()) >= 0
+    assert after[1][0] == before[1][0] + first + second.count() and after[1][2] == before[1][2] + first + second.count()
+    moved = second.where("status = 'SUCCESS'").collect()
+    assert after[1][1] == between[1][1] + 2 * len(moved)
+    for t in moved:
+        between[0][t.sender_account_id] -= t.amount
+        between[0][t.receiver_account_id] += t.amount
+    assert between[0] == after[0]
+    assert posting.post_transfers(spark, sf001, AS_OF, store.root).count() == 0
+    assert _state(Store(spark, sf001, store.root)) == after
+    settled = store.facts("settled_requests")
+    assert settled.count() == settled.select("request_id").distinct().count() == requests.count()
+
+
+def test_a_repeated_cycle_changes_nothing(spark, data_root, tmp_path):
+    folder, root = f"{data_root}/sf0.001", str(tmp_path / "store")
+    store = Store(spark, folder, root)
+    batches.post_days(store, F.col("ts"))
+    total = sum(_state(store)[0].values())
+    assert total == Tables(spark, folder).accounts.agg(F.sum("balance")).first()[0]
+    rows = cycle.post_and_reconcile(spark, folder, AS_OF, root).collect()
+    after = _state(Store(spark, folder, root))
+    assert {r.posted for r in rows} == {True, False} and len({r.recon_id for r in rows}) == len({r.gtw_txn_id for r in rows}) == len(rows)
+    assert all(r.transfer_status == "ROLLEDBACK" for r in rows if r.action_taken == "ROLLBACK")
+    assert cycle.post_and_reconcile(spark, folder, AS_OF, root).count() == 0
+    assert _state(Store(spark, folder, root)) == after
+
+
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.tuples(st.integers(1, 4), st.integers(0, 5), st.integers(1, 9000),
                           st.sampled_from(["SUCCESS", "FAILED", "PENDING", None])), min_size=1, max_size=40),

@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ledger_recon.plans import reconciliation, reports, run, streams
+from ledger_recon.plans import reconciliation, reports, run, store as stores, streams
+from ledger_recon.sources.commits import CommitConflict
 
 from oracle import diff, rows_of_spark
 
@@ -52,7 +53,7 @@ def test_overdraft_fails_the_run_and_changes_nothing(spark, data_root, tmp_path)
     record = store.jobs().where(F.col("job_id") == job).first()
     assert record.status == "FAILED" and "overdraw" in record.message
     assert record.completed_at is not None
-    assert store.commits() == []
+    assert store.entries() == []
 
 
 def _split_parquet(src: str, folder, parts: int) -> list[str]:
@@ -206,20 +207,56 @@ def test_runs_add_up_in_any_order_and_new_rows_are_seen(spark, tmp_path):
     store = run.Store(spark, str(base), str(tmp_path / "store"))
     for job, amount in ((6, "10.00"), (5, "20.00")):
         path = str(tmp_path / f"delta-{job}")
-        spark.createDataFrame([(7, D(amount))], run.FACTS["balance_changes"]).write.parquet(path)
-        store.commit(job, {"balance_changes": path})
+        spark.createDataFrame([(7, D(amount))], stores.FACTS["balance_changes"]).write.parquet(path)
+        store.commit(f"run-{job}", {"balance_changes": path})
     assert store.table("accounts").first().balance == D("130.00")
     write("gateway_txn", [("T2", "k2", 1, 7, 8, D("10.00"), "SUCCESS", t0, t0)], "append")
     assert {r.gtw_txn_id for r in store.table("gateway_txn").collect()} == {"T1", "T2"}
     # A second attempt of run 5 cannot commit, nor can a run that has not seen run 8.
-    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS|already exists"):
-        store.commit(5, {"balance_changes": path})
+    with pytest.raises(CommitConflict):
+        store.commit("run-5", {"balance_changes": path})
     other = run.Store(spark, str(base), str(tmp_path / "store"))
-    store.refresh()
-    store.commits()
-    other.commit(8, {"balance_changes": path})
-    with pytest.raises(run.RunFailed):
-        store.commit(9, {"balance_changes": path})
+    other.commit("run-8", {"balance_changes": path})
+    with pytest.raises(CommitConflict):
+        store.commit("run-9", {"balance_changes": path})
+
+
+def test_of_two_runs_started_together_one_judges_again(spark, small_data, tmp_path, monkeypatch):
+    """The second run judges and commits while the first one is about to."""
+    first, second = (run.Store(spark, small_data, str(tmp_path / "store")) for _ in range(2))
+    job, commit, others = run.next_job_id(first), first.commit_folder, []
+
+    def overtaken(*args):
+        if not others:
+            others.append(run.reconcile_run(second, job + 1, AS_OF, "report").count())
+        return commit(*args)
+
+    monkeypatch.setattr(first, "commit_folder", overtaken)
+    assert run.reconcile_run(first, job, AS_OF, "report").count() == 0 < others[0]
+    want = {r.account_id: r.balance for r in reconciliation.rollback_balances(spark, small_data, AS_OF, "report").collect()}
+    assert {r.account_id: r.balance for r in first.table("accounts").collect()} == want
+    assert first.table("reconciliation").count() == others[0] + spark.read.parquet(f"{small_data}/reconciliation.parquet").count()
+
+
+def test_merged_commits_give_the_same_tables(spark, small_data, tmp_path):
+    """Many commits are read from few folders; the ids above which new rows are numbered stay known."""
+    store, total = run.Store(spark, small_data, str(tmp_path / "store")), 0
+    account = store.table("accounts").first()
+    paths = []
+    for n in range(3):
+        paths.append(str(tmp_path / f"{n}"))
+        spark.createDataFrame([(account.account_id, n)], stores.FACTS["balance_changes"].replace("decimal(15,2)", "int")).selectExpr(
+            "account_id", "cast(delta AS decimal(15,2)) AS delta").write.parquet(paths[-1])
+    for n in range(300):
+        total += n % 3
+        store.commit(f"made-{n}", {"balance_changes": paths[n % 3], "run_result": paths[0]}, {"txn_id": 10**6 + n})
+        if n % 16 == 15:
+            store.merge_commits()
+    for s in (store, run.Store(spark, small_data, str(tmp_path / "store"))):
+        assert len(s.entries()) < 40
+        assert s.table("accounts").where(F.col("account_id") == account.account_id).first().balance == account.balance + total
+        assert s.last_id("transaction_log").first()[0] == 10**6 + 299
+    assert store.committed("made-3")["run_result"] == paths[0]
 
 
 @pytest.mark.parametrize("name", ["duplicate_events", "late_arrivals", "status_mismatches", "ledger_totals"])
