@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledger_recon.functions.columns import money
+from ledger_recon.functions.columns import money, seconds_between
 from ledger_recon.operators.reconcile import LARGE_RATIO, LARGE_THRESHOLD, ledger_result, ledger_totals
 from ledger_recon.operators.sequence import with_running_totals, with_totals_between
 
@@ -131,3 +131,56 @@ def recheck_verdicts(stored: DataFrame, ledger: DataFrame) -> DataFrame:
     return checked.where(wrong).select(
         "recon_id", "gtw_txn_id", "result", "ledger_result", "action_taken", "gateway_amount", "debit", "credit"
     )
+
+
+def payment_facts(
+    txns: DataFrame, accounts: DataFrame, gateways: DataFrame, logs: DataFrame, ledger: DataFrame, stored: DataFrame
+) -> DataFrame:
+    """One row per transfer: its banks and gateway, its reports, what the ledger booked and how it was judged.
+
+    Every other table is reduced to one row per key before it is joined, so no transfer is repeated.
+    """
+    banks = accounts.groupBy("account_id").agg(F.min("bank_id").alias("bank_id"))
+    types = gateways.groupBy("gateway_id").agg(F.min("type").alias("gateway_type"))
+    reports = logs.groupBy("gtw_txn_id").agg(F.count(F.lit(1)).alias("n_logs"), F.min("log_timestamp").alias("first_log_at"))
+    verdicts = stored.groupBy("gtw_txn_id").agg(
+        F.count(F.lit(1)).alias("n_verdicts"), F.max_by(F.struct("result", "action_taken"), "recon_id").alias("last")
+    )
+    return (
+        txns.join(types, "gateway_id", "left")
+        .join(banks.toDF("sender_account_id", "sender_bank_id"), "sender_account_id", "left")
+        .join(banks.toDF("receiver_account_id", "receiver_bank_id"), "receiver_account_id", "left")
+        .join(reports, "gtw_txn_id", "left")
+        .join(ledger_totals(ledger).select("gtw_txn_id", "debit", "credit"), "gtw_txn_id", "left")
+        .join(verdicts, "gtw_txn_id", "left")
+        .select(
+            "gtw_txn_id", "created_at", "status", "amount", "gateway_type", "sender_bank_id", "receiver_bank_id",
+            F.coalesce("n_logs", F.lit(0)).cast("long").alias("n_logs"), "first_log_at",
+            seconds_between("created_at", "first_log_at").alias("delay_s"), "debit", "credit",
+            F.coalesce("n_verdicts", F.lit(0)).cast("long").alias("n_verdicts"), "last.result", "last.action_taken",
+        )
+    )
+
+
+def ledger_corrections(ledger: DataFrame, txns: DataFrame) -> DataFrame:
+    """Entries that bring the ledger in line with each transfer's status, per transfer and account.
+
+    A successful transfer takes its amount from the sender and gives it to the receiver; any other books nothing.
+    """
+    nothing = F.lit(0).cast("decimal(15,2)")
+    signed = F.when(F.col("entry_type") == "CREDIT", F.col("amount")).when(F.col("entry_type") == "DEBIT", -F.col("amount"))
+    booked = ledger.select("gtw_txn_id", "account_id", nothing.alias("expected"), F.coalesce(signed, nothing).alias("booked"))
+    due = txns.where("status = 'SUCCESS'").select("gtw_txn_id", F.inline(F.array(
+        F.struct(F.col("sender_account_id").alias("account_id"), (-F.col("amount")).alias("expected")),
+        F.struct(F.col("receiver_account_id").alias("account_id"), F.col("amount").alias("expected")),
+    )), nothing.alias("booked"))
+    sides = booked.unionByName(due).groupBy("gtw_txn_id", "account_id").agg(
+        money(F.sum("expected")).alias("expected"), money(F.sum("booked")).alias("booked")
+    )
+    wrong = sides.where("expected != booked")
+    status = txns.groupBy("gtw_txn_id").agg(F.max("status").alias("transfer_status"))
+    return wrong.join(status, "gtw_txn_id", "left").select(
+        "gtw_txn_id", "account_id", "transfer_status", "expected", "booked",
+        F.when(F.col("expected") > F.col("booked"), "CREDIT").otherwise("DEBIT").alias("entry_type"),
+        money(F.abs(F.col("expected") - F.col("booked"))).alias("amount"),
+    )

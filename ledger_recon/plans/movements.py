@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledger_recon.operators import movements
+from ledger_recon.session import stored
 from ledger_recon.sources.tables import Tables
 
 
@@ -38,6 +39,57 @@ def recheck_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return movements.recheck_verdicts(t.reconciliation, t.transaction_log)
 
 
+def payment_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per transfer for dashboards, written where they can read it."""
+    t = Tables(spark, data_dir)
+    facts = movements.payment_facts(t.gateway_txn, t.accounts, t.gateway, t.gateway_logs, t.transaction_log, t.reconciliation)
+    return stored(facts, "payment_facts")
+
+
+def ledger_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries that the ledger lacks, or has too many of."""
+    t = Tables(spark, data_dir)
+    return movements.ledger_corrections(t.transaction_log, t.gateway_txn)
+
+
+PAYMENT_FACTS_SQL = """
+WITH banks AS (SELECT account_id, min(bank_id) AS bank_id FROM accounts GROUP BY 1),
+types AS (SELECT gateway_id, min(type) AS gateway_type FROM gateway GROUP BY 1),
+reports AS (SELECT gtw_txn_id, count(*) AS n_logs, min(log_timestamp) AS first_log_at FROM gateway_logs GROUP BY 1),
+booked AS (
+  SELECT gtw_txn_id, CAST(sum(CASE WHEN entry_type = 'DEBIT' THEN amount ELSE 0 END) AS DECIMAL(15,2)) AS debit,
+         CAST(sum(CASE WHEN entry_type = 'CREDIT' THEN amount ELSE 0 END) AS DECIMAL(15,2)) AS credit
+  FROM transaction_log GROUP BY 1),
+verdicts AS (
+  SELECT *, count(*) OVER (PARTITION BY gtw_txn_id) AS n_verdicts FROM reconciliation
+  QUALIFY row_number() OVER (PARTITION BY gtw_txn_id ORDER BY recon_id DESC) = 1)
+SELECT t.gtw_txn_id, t.created_at, t.status, t.amount, gateway_type, s.bank_id AS sender_bank_id, r.bank_id AS receiver_bank_id,
+       coalesce(n_logs, 0) AS n_logs, first_log_at, date_diff('second', t.created_at, first_log_at) AS delay_s, debit, credit,
+       coalesce(n_verdicts, 0) AS n_verdicts, result, action_taken
+FROM gateway_txn t
+LEFT JOIN types y ON y.gateway_id = t.gateway_id
+LEFT JOIN banks s ON s.account_id = t.sender_account_id
+LEFT JOIN banks r ON r.account_id = t.receiver_account_id
+LEFT JOIN reports l ON l.gtw_txn_id = t.gtw_txn_id
+LEFT JOIN booked b ON b.gtw_txn_id = t.gtw_txn_id
+LEFT JOIN verdicts v ON v.gtw_txn_id = t.gtw_txn_id
+"""
+
+LEDGER_CORRECTIONS_SQL = """
+WITH sides AS (
+  SELECT gtw_txn_id, account_id, 0 AS expected, CASE entry_type WHEN 'CREDIT' THEN amount WHEN 'DEBIT' THEN -amount ELSE 0 END AS booked
+  FROM transaction_log
+  UNION ALL SELECT gtw_txn_id, sender_account_id, -amount, 0 FROM gateway_txn WHERE status = 'SUCCESS'
+  UNION ALL SELECT gtw_txn_id, receiver_account_id, amount, 0 FROM gateway_txn WHERE status = 'SUCCESS'),
+sums AS (
+  SELECT gtw_txn_id, account_id, CAST(sum(expected) AS DECIMAL(15,2)) AS expected, CAST(sum(booked) AS DECIMAL(15,2)) AS booked
+  FROM sides GROUP BY 1, 2)
+SELECT gtw_txn_id, account_id, (SELECT max(status) FROM gateway_txn t WHERE t.gtw_txn_id = s.gtw_txn_id) AS transfer_status,
+       expected, booked, CASE WHEN expected > booked THEN 'CREDIT' ELSE 'DEBIT' END AS entry_type,
+       CAST(abs(expected - booked) AS DECIMAL(15,2)) AS amount
+FROM sums s WHERE expected <> booked
+"""
+
 ACCOUNT_STATEMENTS_SQL = """
 WITH posted AS (
   SELECT account_id, txn_id, gtw_txn_id, created_at AS moved_at,

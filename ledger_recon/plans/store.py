@@ -49,6 +49,9 @@ FACTS = {
     "settled_requests": "request_id long, day date, gtw_txn_id string, status string, reject_reason string",
 }
 
+# How facts are merged that need not be kept one by one.
+ADD_UP = {"balance_changes": lambda changes: changes.groupBy("account_id").agg(money(F.sum("delta")).alias("delta"))}
+
 _EVENT_SCHEMA = "job_id long, seq long, status string, message string, at timestamp"
 
 
@@ -108,8 +111,7 @@ class Store(CommitLog):
     def merge_commits(self) -> None:
         """Merge the facts of many commits, so that later readers open few folders."""
         tables = {n: self._columns(n) for n in APPENDED}
-        deltas = {"balance_changes": lambda df: df.groupBy("account_id").agg(money(F.sum("delta")).alias("delta"))}
-        self.merge(tables | FACTS, deltas)
+        self.merge(tables | FACTS, ADD_UP)
 
     def record(self, job_id: int, status: str, message: str | None) -> None:
         """Append one run event at the current time; the run history reads the latest event per run."""

@@ -17,6 +17,7 @@ from ledger_recon.session import DEFAULT_AS_OF, run_dir
 from ledger_recon.sources.tables import Tables
 from ledger_recon.streaming import reconcile_stream as rs
 from ledger_recon.streaming import streams as st
+from ledger_recon.streaming.missing_reports import missing_report_updates
 
 LATE_TOLERANCE_S = 300
 
@@ -88,6 +89,23 @@ def stream_status_mismatches(spark: SparkSession, data_dir: str, out: str | None
     return _appended(spark, flags, out, checkpoint)
 
 
+def stream_missing_reports(
+    spark: SparkSession, data_dir: str, tolerance_s: int = LATE_TOLERANCE_S, out: str | None = None, checkpoint: str | None = None
+):
+    """Transfers whose gateway report failed to arrive in time, and when it came if it did."""
+    out, checkpoint = _folders(spark, "missing_reports", out, checkpoint)
+    updates = missing_report_updates(_stream(spark, data_dir, "gateway_txn"), _logs(spark, data_dir), tolerance_s)
+    # Timers ask for batches without rows for as long as the stream runs; a run that only catches up must do without them.
+    empty_batches = "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(empty_batches)
+    spark.conf.set(empty_batches, "false")
+    try:
+        alerts = _aggregate(spark, updates, ["gtw_txn_id"], out, checkpoint)
+    finally:
+        spark.conf.set(empty_batches, before)
+    return alerts.where("is_open").drop("is_open")
+
+
 def reconcile_stream(
     spark: SparkSession,
     data_dir: str,
@@ -107,6 +125,16 @@ def reconcile_stream(
     return rs.stream_verdicts(spark, out)
 
 
+MISSING_REPORTS_SQL = """
+WITH reports AS (
+  SELECT gtw_txn_id, min(log_timestamp) AS first_report FROM gateway_logs WHERE gtw_txn_id IS NOT NULL GROUP BY 1)
+SELECT t.gtw_txn_id, t.gateway_id, t.amount, t.created_at, t.created_at + INTERVAL 300 SECOND AS due_at,
+       r.gtw_txn_id IS NOT NULL AS is_reported, r.first_report AS cleared_at
+FROM gateway_txn t LEFT JOIN reports r ON r.gtw_txn_id = t.gtw_txn_id
+WHERE t.status <> 'INITIATED' AND t.created_at IS NOT NULL
+  AND (r.first_report IS NULL OR r.first_report > t.created_at + INTERVAL 300 SECOND)
+"""
+
 GATEWAY_VOLUME_SQL = """
 SELECT gateway_id, time_bucket(INTERVAL 1 HOUR, log_timestamp) AS window_start,
        time_bucket(INTERVAL 1 HOUR, log_timestamp) + INTERVAL 1 HOUR AS window_end,

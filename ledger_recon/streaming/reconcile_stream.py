@@ -6,9 +6,10 @@ take the role of the processed flag. Logs whose transfer or sender is not
 known yet are carried into the next batch instead of being lost. Verdicts of
 earlier batches count as prior verdicts, so a transfer gets at most one.
 
-Each batch writes its outputs to a fresh folder and then one commit row; a batch
+Each batch writes its outputs to a fresh folder and then commits them; a batch
 replayed after a failure finds its commit and does nothing, so no verdict or
-effect is written twice. The outputs are those of a committed run: verdicts, audit
+effect is written twice. Commits are merged as they gather, so that a batch opens few folders
+however many came before it. The outputs are those of a committed run: verdicts, audit
 rows, balance changes, overdrafts, rollbacks and the logs used up. Logs without a
 match are written once, and the batch that matches them notes their ids.
 """
@@ -23,13 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 from ledger_recon import schemas
 from ledger_recon.operators import reconcile as rc
 from ledger_recon.operators import remediate as rm
+from ledger_recon.plans.store import ADD_UP, FACTS
+from ledger_recon.sources.commits import CommitLog
 
-_COMMIT_SCHEMA = "batch_id long, folder string"
 VERDICT_SCHEMA = (
     "recon_id long, gtw_txn_id string, log_id long, gateway_status string, internal_status string, "
     "gateway_amount decimal(15,2), internal_amount decimal(15,2), debit decimal(15,2), credit decimal(15,2), "
@@ -37,6 +38,16 @@ VERDICT_SCHEMA = (
 )
 LOG_FIELDS = [f.name for f in schemas.GATEWAY_LOGS.fields]
 
+# What each batch commits. Logs without a match are unmatched; once one has a match, its id is resolved.
+OUTPUTS: dict[str, str | StructType] = {
+    "run_result": VERDICT_SCHEMA,
+    "unmatched": schemas.GATEWAY_LOGS,
+    "resolved": "log_id long",
+    "reconciliation": schemas.RECONCILIATION,
+    "large_transaction_audit": schemas.LARGE_TRANSACTION_AUDIT,
+    **{name: FACTS[name] for name in ("consumed_logs", "balance_changes", "overdrafts", "rollbacks")},
+}
+
 # A table argument: a DataFrame, or a function returning one, called once per micro-batch so that
 # rows added to the table while the stream runs are seen by later batches.
 Table = DataFrame | Callable[[], DataFrame]
@@ -46,34 +57,20 @@ def _current(table: Table) -> DataFrame:
     return table() if callable(table) else table
 
 
-class StreamState:
-    """The committed outputs of a reconciliation stream under ``out``."""
-
-    def __init__(self, spark: SparkSession, out: str):
-        self.spark = spark
-        self.out = out.rstrip("/")
-
-    def commits(self) -> list:
-        try:
-            rows = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.out}/_batches/*").collect()
-        except AnalysisException as missing:
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return []
-        return sorted(rows, key=lambda r: r.batch_id)
+class StreamState(CommitLog):
+    """The committed outputs of a reconciliation stream under ``root``."""
 
-    def output(self, name: str, schema: str | StructType) -> DataFrame:
-        """What all committed batches wrote under ``name``: ``run_result``, ``consumed_logs`` or one of ``remediate.EFFECTS``."""
-        paths = [f"{r.folder}/{name}" for r in self.commits()]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+    def output(self, name: str) -> DataFrame:
+        """What all committed batches wrote under ``name``, one of ``OUTPUTS``."""
+        return self.facts(name, OUTPUTS[name])
 
     def verdicts(self) -> DataFrame:
         """Every verdict the stream has committed, with its ``recon_id``."""
-        return self.output("run_result", VERDICT_SCHEMA)
+        return self.output("run_result")
 
     def carried(self) -> DataFrame:
         """Logs that no committed batch could match, waiting for their transfer."""
-        return self.output("unmatched", schemas.GATEWAY_LOGS).join(self.output("resolved", "log_id long"), "log_id", "left_anti")
+        return self.output("unmatched").join(self.output("resolved"), "log_id", "left_anti")
 
 
 def reconcile_batch(
@@ -90,14 +87,15 @@ def reconcile_batch(
 
     The reversals of earlier batches count in the balances that payments are judged against.
     """
-    if any(r.batch_id == batch_id for r in state.commits()):
+    state.refresh()
+    if batch_id < state.highest("next_batch"):
         return
     spark = state.spark
     txns, accounts, ledger, prior = _current(txns), _current(accounts), _current(ledger), _current(prior)
     as_of = as_of or datetime.now(timezone.utc)
-    accounts = rm.with_balance_changes(accounts, state.output("balance_changes", "account_id long, delta decimal(15,2)"))
+    accounts = rm.with_balance_changes(accounts, state.output("balance_changes"))
     attempt = f"{batch_id}-{uuid.uuid4().hex[:8]}"
-    out = f"{state.out}/batches/{attempt}"
+    out = f"{state.root}/batches/{attempt}"
 
     arrived, waiting = rc.unprocessed(batch).select(*LOG_FIELDS), state.carried().select(*LOG_FIELDS)
     rc.enrich(arrived.unionByName(waiting), txns, accounts).write.parquet(f"{out}/batch")
@@ -111,7 +109,8 @@ def reconcile_batch(
     fresh = rc.verdict_rows(None, None, None, ledger, earlier, as_of, batch=matched)
     rm.ids_from_arrival_rank(earlier, fresh).select("recon_id", *rc.VERDICT_COLUMNS).write.parquet(f"{out}/run_result")
     rm.write_effects(spark.read.parquet(f"{out}/run_result"), accounts, ledger, as_of, out)
-    spark.createDataFrame([(batch_id, out)], _COMMIT_SCHEMA).coalesce(1).write.parquet(f"{state.out}/_batches/{attempt}")
+    state.commit(f"batch-{batch_id}", {name: f"{out}/{name}" for name in OUTPUTS}, {"next_batch": batch_id + 1})
+    state.merge(OUTPUTS, ADD_UP)
 
 
 def start_reconcile_stream(

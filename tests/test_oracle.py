@@ -25,7 +25,8 @@ CASES = [
     (posting, name) for name in ["route_gateway", "parse_requests", "validate_transfers", "dedupe_requests", "transfer_ids"]
 ] + [
     (movements, name)
-    for name in ["account_statements", "interbank_settlement", "split_payments", "match_unidentified_logs", "recheck_verdicts"]
+    for name in ["account_statements", "interbank_settlement", "split_payments", "match_unidentified_logs", "recheck_verdicts",
+                 "payment_facts", "ledger_corrections"]
 ] + [(files, name) for name in ["export_gateway_csv", "export_ledger_csv", "export_tables"]]
 
 
@@ -41,3 +42,8 @@ def test_matches_reference_sql(spark, data_root, folder, module, name):
 def test_stream_volume_matches_reference_sql(spark, odd):
     got = rows_of_spark(streams.stream_gateway_volume(spark, odd))
     assert not diff(got, rows_of_sql(duck(odd), streams.GATEWAY_VOLUME_SQL))
+
+
+def test_missing_reports_match_reference_sql(spark, sf001):
+    got = rows_of_spark(streams.stream_missing_reports(spark, sf001))
+    assert got and not diff(got, rows_of_sql(duck(sf001), streams.MISSING_REPORTS_SQL))

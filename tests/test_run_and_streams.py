@@ -1,7 +1,7 @@
 """A committed run applies its effects once; streams resume from their progress without counting twice."""
 
 import shutil
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pyarrow.parquet as pq
 import pytest
@@ -121,7 +121,7 @@ def test_reconcile_stream_in_several_batches_gives_one_verdict_per_transfer(spar
                                   str(tmp_path / "ckpt"), AS_OF)
     streams.st.run_until_caught_up(q)
     verdicts = rs.stream_verdicts(spark, out)
-    assert len(rs.StreamState(spark, out).commits()) == 3
+    assert len(rs.StreamState(spark, out).entries()) == 3
     n = verdicts.count()
     assert n == verdicts.select("gtw_txn_id").distinct().count() == verdicts.select("recon_id").distinct().count()
     prior = t.reconciliation.select("gtw_txn_id")
@@ -187,8 +187,8 @@ def test_reconcile_stream_carries_logs_until_their_transfer_arrives(spark, tmp_p
     assert [r.log_id for r in carried] == [3]
     # The missing ledger rows of T2 call for a rollback; both matched logs are used up.
     state = rs.StreamState(spark, out)
-    assert [r.gtw_txn_id for r in state.output("rollbacks", "gtw_txn_id string").collect()] == ["T2"]
-    assert {r.log_id for r in state.output("consumed_logs", "log_id long").collect()} == {1, 2}
+    assert [r.gtw_txn_id for r in state.output("rollbacks").collect()] == ["T2"]
+    assert {r.log_id for r in state.output("consumed_logs").collect()} == {1, 2}
 
 
 def test_runs_add_up_in_any_order_and_new_rows_are_seen(spark, tmp_path):
@@ -259,6 +259,38 @@ def test_merged_commits_give_the_same_tables(spark, small_data, tmp_path):
     assert store.committed("made-3")["run_result"] == paths[0]
 
 
+def test_alerts_for_missing_reports_are_raised_withdrawn_and_cleared(spark, tmp_path):
+    """Made-up rows in three batches, with a restart between them; the reports come in any order."""
+    from decimal import Decimal as D
+
+    from ledger_recon import schemas
+
+    t0, folder = datetime(2026, 4, 1, tzinfo=timezone.utc), tmp_path / "data"
+
+    def arrive(name, rows, batch):
+        spark.createDataFrame(rows, schemas.TABLES[name]).coalesce(1).write.parquet(str(folder / f"{name}.parquet-{batch}"))
+
+    def transfer(n, status="SUCCESS", at=t0):
+        return (f"T{n}", f"k{n}", 1, 7, 8, D("10.00"), status, at, at)
+
+    def report(n, seconds, log):
+        return (log, f"T{n}", 1, D("10.00"), "FAILED", None if seconds is None else t0 + timedelta(seconds=seconds), True)
+
+    def alerts():
+        rows = streams.stream_missing_reports(spark, str(folder), 300, str(tmp_path / "out"), str(tmp_path / "progress")).collect()
+        return {r.gtw_txn_id: (r.is_reported, r.cleared_at and (r.cleared_at.astimezone(timezone.utc) - t0).seconds) for r in rows}
+
+    arrive("gateway_txn", [transfer(1), transfer(2), transfer(3), transfer(4, "INITIATED"), transfer(5, at=None)], 1)
+    arrive("gateway_logs", [report(1, 300, 1), report(6, 301, 2)], 1)
+    assert alerts() == {"T2": (False, None), "T3": (False, None)}
+    arrive("gateway_txn", [transfer(6), transfer(7)], 2)
+    arrive("gateway_logs", [report(2, 900, 3), report(3, 900, 4), report(7, None, 5)], 2)
+    assert alerts() == {"T2": (True, 900), "T3": (True, 900), "T6": (True, 301), "T7": (True, None)}
+    arrive("gateway_txn", [transfer(8)], 3)
+    arrive("gateway_logs", [report(3, 100, 6), report(2, 400, 7)], 3)
+    assert alerts() == {"T2": (True, 400), "T6": (True, 301), "T7": (True, None), "T8": (False, None)}
+
+
 @pytest.mark.parametrize("name", ["duplicate_events", "late_arrivals", "status_mismatches", "ledger_totals"])
 def test_streams_read_tables_stored_as_folders(spark, small_data, tmp_path, name):
     for table in ("gateway_logs", "gateway_txn", "transaction_log"):
