@@ -11,6 +11,11 @@ Votes are summed before they are shuffled, so a host with a third of all pages i
 The winners are one short row per host. They are broadcast while they are few; beyond that
 they are joined on the host, where Spark splits hot ones.
 
+What is no part of an article is cut before that, whatever its length: by tags such as footer, and by
+names such as comments or cookie-notice. A wrapper with such a name stays if it holds
+the article, main element or headline, and names that may be an article's subject, such as social, cut
+nothing inside an article but lists of links.
+
 Null html is empty and gives empty text. Broken markup is read as far as it makes sense:
 unclosed elements end with their parent.
 """
@@ -44,20 +49,26 @@ _INLINE = {
 _CONTAINERS = {"article", "main", "section", "div", "td", "body"}
 _UNSEEN_TAGS = {"dialog", "head", "title"}
 _CUT_TAGS = {"nav", "header", "footer", "aside", "form", "menu"}
-# Names in class, id or role that mark what is not the article.
+# Names in class, id or role that mark what is not the article, wherever it stands.
 _CUT_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|cookies?|disqus|footer|header|masthead|menu|modal|"
-    r"nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])",
+    r"(?:^|[\s_-])(?:ads?|advert\w*|breadcrumbs?|comments?|complementary|consent|cookies?|disqus|footer|masthead|modal|"
+    r"navbar|newsletter|notices?|popup|replies|sharing|sidebar|sponsor\w*|subscribe)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+# Names that can also be the subject of a part of an article. There, its sections and lists are cut only if they are mostly links.
+_TOPICS = re.compile(
+    r"(?:^|[\s_-])(?:banner|header|menu|nav|navigation|promo\w*|related|search|share|social|widget)(?:$|[\s_-])", re.IGNORECASE
+)
 # Parts of a name that tell how a page is laid out, such as has-sidebar.
 _LAYOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|with|without)[_-]\S*", re.IGNORECASE)
 _REPLIES = re.compile(r"comments?|disqus|replies", re.IGNORECASE)
+# Names of a site's own headings, which are no sign of an article.
+_SITE = re.compile(r"banner|footer|header|masthead|nav|sidebar", re.IGNORECASE)
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-# An element with more than this share of the page's running text is never cut. Readers' comments are often longer than the article.
-MOST, MOST_REPLIES = 0.5, 0.9
-# Text with a larger share of links is no running text.
-LINKED = 0.2
+# Elements that an article is made of, unlike those that only group others.
+_PARTS = _HEADINGS | {"section", "ul", "ol", "dl", "table", "p", "figure", "blockquote"}
+# Text with a larger share of links is no running text; a part with more than the second share is a menu.
+LINKED, MENU = 0.2, 0.5
 
 
 class Text(NamedTuple):
@@ -68,20 +79,38 @@ class Text(NamedTuple):
     linked: int
 
 
-def _cut_name(tag: str, names: dict[str, str], path: str) -> str:
-    """The name that marks an element as not part of the article, or an empty string."""
-    if tag in ("html", "body"):
-        return ""
+class Cut(NamedTuple):
+    """An element that looks like no part of the article."""
+
+    wraps: str  # tags that, found inside, show that it is a wrapper of the article after all
+    menu: bool = False  # whether it goes only if it is mostly links
+    doubtful: bool = False  # whether it stays where a page has no other text
+
+
+def _judged(tag: str, names: dict[str, str], path: str) -> Cut | None:
+    """Why an element is cut, if it is, by its tag and names."""
+    if tag in ("html", "body", "main"):
+        return None
+    within = re.search(r"/(?:article|main)\b", path)
+    if tag in _CUT_TAGS and not (tag == "header" and within):
+        return Cut("article main h1", doubtful=True) if tag == "form" else Cut("")
     # Headings, and sections of an article, have ids made from their titles.
-    titled = tag in _HEADINGS or (tag == "section" and re.search(r"/(?:article|main)\b", path))
-    return next((n for k, n in names.items() if not (titled and k == "id") and _CUT_NAMES.search(_LAYOUT.sub("", n))), "")
+    titled = tag in _HEADINGS or (tag == "section" and within)
+    for kind, value in names.items():
+        name = "" if titled and kind == "id" else _LAYOUT.sub("", value)
+        if _CUT_NAMES.search(name):
+            return Cut("main h1" if _REPLIES.search(name) else "article main" if _SITE.search(name) else "article main h1")
+        if _TOPICS.search(name):
+            return Cut("article main" if _SITE.search(name) else "article main h1", tag in _PARTS and (bool(within) or tag in _HEADINGS), True)
+    return None
 
 
 def parse(source: str | None) -> tuple[list[Text], list[str]]:
     """The visible blocks of a page outside menus, notices and the like, and the path of each container."""
     source = source or ""
     blocks: list[tuple[Text, tuple[int, ...]]] = []  # with the numbers of the cut elements around
-    most: list[float] = []  # per cut element, the share of running text above which it stays
+    cut: list[Cut] = []
+    wrappers: set[int] = set()
     paths = [""]
     # Tag, hidden, cut elements, path, containers.
     open_tags: list[tuple[str, bool, tuple[int, ...], str, tuple[int, ...]]] = [("", False, (), "", (0,))]
@@ -109,10 +138,20 @@ def parse(source: str | None) -> tuple[list[Text], list[str]]:
         tag = (m["tag"] or "").lower()
         if not tag:
             continue
-        if tag in _INLINE:
+        attributes = m["attrs"]
+        names = {k.lower(): a or b or c for k, a, b, c in _ATTRIBUTE.findall(attributes)} if attributes.strip() else {}
+        unseen = tag in _UNSEEN_TAGS or (bool(attributes) and bool(_HIDDEN.search(attributes)))
+        # Elements with names of their own are inline unless they mark a part of the page.
+        if tag in _INLINE or ("-" in tag and not unseen and not _judged(tag, names, open_tags[-1][3])):
             if tag == "br":
                 take(" ")
             links = max(0, links + (-1 if m["close"] else 1)) if tag == "a" else links
+            if m["close"]:
+                if open_tags[-1][0] == tag:
+                    open_tags.pop()
+            elif tag not in _VOID and (unseen or open_tags[-1][0] == tag or any(_CUT_NAMES.search(n) for n in names.values())):
+                # Goes on the stack to hide its text, up to its own end; the text around it stays one block.
+                open_tags.append((tag, True, *open_tags[-1][2:]))
             continue
         flush()
         links = 0
@@ -125,13 +164,13 @@ def parse(source: str | None) -> tuple[list[Text], list[str]]:
         if open_tags[-1][0] == "p" or (tag in ("li", "td", "th", "tr", "dt", "dd") and open_tags[-1][0] == tag):
             open_tags.pop()
         _, hidden, cuts, path, inside = open_tags[-1]
-        attributes = m["attrs"]
-        names = {k.lower(): a or b or c for k, a, b, c in _ATTRIBUTE.findall(attributes)} if attributes.strip() else {}
-        hidden = hidden or tag in _UNSEEN_TAGS or (bool(attributes) and bool(_HIDDEN.search(attributes)))
-        name = _cut_name(tag, names, path)
-        if name or (tag in _CUT_TAGS and not (tag == "header" and "article" in path)):
-            cuts = (*cuts, len(most))
-            most.append(MOST_REPLIES if _REPLIES.search(name) else MOST)
+        hidden = hidden or unseen
+        judged = _judged(tag, names, path)
+        if tag in ("article", "main", "h1") and not judged:
+            wrappers.update(c for c in cuts if tag in cut[c].wraps.split())
+        if judged:
+            cuts = (*cuts, len(cut))
+            cut.append(judged)
         if tag in _CONTAINERS and not hidden:
             kind = re.sub(r"\d+", "", ".".join(sorted(names.get("class", "").lower().split())))
             path = f"{path}/{tag}.{kind}" if kind else f"{path}/{tag}"
@@ -141,14 +180,14 @@ def parse(source: str | None) -> tuple[list[Text], list[str]]:
             open_tags.append((tag, hidden, cuts, path, inside))
     take(source[at:])
     flush()
-    held = [0] * len(most)
-    total = 0
+    size, linked_in = [0] * len(cut), [0] * len(cut)
     for b, cuts in blocks:
-        running = max(0, len(b.text) - 2 * b.linked)
-        total += running
         for c in cuts:
-            held[c] += running
-    kept = {c for c, share in enumerate(most) if held[c] > share * total}
+            size[c] += len(b.text)
+            linked_in[c] += b.linked
+    kept = {n for n, c in enumerate(cut) if n in wrappers or (c.menu and linked_in[n] <= MENU * size[n])}
+    if not any(kept.issuperset(cuts) for _, cuts in blocks):
+        kept.update(n for n, c in enumerate(cut) if c.doubtful)
     return [b for b, cuts in blocks if kept.issuperset(cuts)], paths
 
 

@@ -14,12 +14,12 @@ over texts without a shuffle. Null texts and texts without a letter are ``und``.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +29,7 @@ SAMPLE = 1500
 COMMON = 0.01
 SLOTS, HASHES, GRAM = 1 << 20, 2, 4
 UNKNOWN = "und"
-_LETTERS = re.compile(r"[^\W\d_]+")
+_LETTERS = regex.compile(r"[\p{L}\p{M}]*\p{L}[\p{L}\p{M}]*")
 
 
 class Filter(NamedTuple):

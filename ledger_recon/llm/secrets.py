@@ -3,7 +3,7 @@
 Three patterns find the known shapes. A fourth kind, ``entropy``, finds keys of unknown
 shape: candidates are long unbroken strings of letters and digits, and a window slides over
 each. The window's Shannon entropy is kept up to date from character counts: one character
-enters, one leaves, and only their two terms change. A candidate is reported when some window
+enters, one leaves, and only their two counts and terms change. A candidate is reported when some window
 exceeds the limit of its character class (hexadecimal, one letter case with digits, mixed case, or
 anything else). Placeholders,
 UUIDs, and strings on an allow-list are suppressed, as are candidates that a pattern found.
@@ -15,7 +15,7 @@ empty. Positions are code points, ends exclusive.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +46,30 @@ ANY_BITS = 3.7
 ONE_CASE = "(?<![A-Za-z0-9])(?:(?=[a-z]*[0-9])[a-z0-9]{20,}|(?=[A-Z]*[0-9])[A-Z0-9]{20,})(?![A-Za-z0-9])"
 
 
+FOUND = "struct<start: int, kind_no: int, kind: string, end: int, hit: string>"
+
+
+def running(values: Column, join: Callable[[Column, Column], Column], start: int) -> Column:
+    """Each whole number joined with ``start`` and all before it.
+
+    What 64 neighbours come to is worked out once, and again what 64 of these come to, so each value needs few steps. A
+    single fold that gathers the results would copy them all for every value.
+    """
+
+    def fold(v: Column, first: Column, count: Column) -> Column:
+        return F.aggregate(F.slice(v, first + 1, count), F.lit(start), join)
+
+    def blocks(v: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.shiftright(F.size(v), 6)), lambda b: fold(v, b * 64, F.lit(64)))
+
+    def total(v: Column, small: Column, large: Column, i: Column) -> Column:
+        block, group = F.shiftright(i, 6), F.shiftright(i, 12)
+        before = join(fold(large, F.lit(0), group), fold(small, group * 64, block - group * 64))
+        return join(before, fold(v, block * 64, i - block * 64 + 1))
+
+    return let(values, lambda v: let(blocks(v), lambda small: let(blocks(small), lambda large: F.transform(v, lambda _, i: total(v, small, large, i)))))
+
+
 def _spans(text: Column, pattern: str, number: int, kind: str) -> Column:
     """All leftmost matches, as spans with the matched string.
 
@@ -53,18 +77,18 @@ def _spans(text: Column, pattern: str, number: int, kind: str) -> Column:
     """
     # \G ties each match to the end of the one before; without it the text after the last match is searched from every position.
     both = F.lit(f"(?s)\\G(.*?)({pattern})")
-    steps = F.arrays_zip(
-        F.regexp_extract_all(text, both, F.lit(1)).alias("gap"), F.regexp_extract_all(text, both, F.lit(2)).alias("hit")
-    )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start: int, kind_no: int, kind: string, end: int, hit: string>>").alias("out"))
+    gaps, hits = (F.regexp_extract_all(text, both, F.lit(group)) for group in (1, 2))
+
+    def placed(hits: Column) -> Column:
+        ends = running(F.zip_with(gaps, hits, lambda gap, hit: F.length(gap) + F.length(hit)), lambda a, b: a + b, 0)
+
+        def span(hit: Column, end: Column) -> Column:
+            start = end - F.length(hit)
+            return F.struct(start.alias("start"), F.lit(number).alias("kind_no"), F.lit(kind).alias("kind"), end.alias("end"), hit.alias("hit"))
 
-    def step(acc: Column, s: Column) -> Column:
-        begin = acc["at"] + F.length(s["gap"])
-        end = begin + F.length(s["hit"])
-        span = F.struct(begin.alias("start"), F.lit(number).alias("kind_no"), F.lit(kind).alias("kind"), end.alias("end"), s["hit"].alias("hit"))
-        return F.struct(end.alias("at"), F.concat(acc["out"], F.array(span)).alias("out"))
+        return F.zip_with(hits, ends, span)
 
-    return F.when(text.rlike(pattern), F.aggregate(steps, start, step, lambda acc: acc["out"])).otherwise(start["out"])
+    return F.when(text.rlike(pattern), let(hits, placed)).otherwise(F.array().cast(f"array<{FOUND}>"))
 
 
 def base_spans(text: Column) -> Column:
@@ -79,28 +103,48 @@ def base_spans(text: Column) -> Column:
 
 def peak_entropy(string: Column, window: int = WINDOW) -> Column:
     """The largest Shannon entropy, in bits per character, of any ``window`` consecutive characters."""
-    chars = F.transform(F.split(string, ""), lambda c: F.ascii(c))
+    codes = F.transform(F.split(string, ""), lambda c: F.ascii(c))
 
     def term(n: Column) -> Column:
         return F.when(n > 1, n * F.log2(n.cast("double"))).otherwise(0.0)
 
     def slide(codes: Column) -> Column:
         def step(acc: Column, i: Column) -> Column:
-            new, old = F.get(codes, i), F.coalesce(F.get(codes, i - window), F.lit(0))
-            n_new, n_old = F.get(acc["counts"], new), F.get(acc["counts"], old)
+            held = F.slice(codes, F.greatest(i - window, F.lit(0)) + 1, F.least(i, F.lit(window)))
+            new, old = F.get(codes, i), F.get(codes, i - window)
+
+            def times(c: Column) -> Column:
+                return F.size(held) - F.size(F.array_remove(held, c))
+
+            entered = let(times(new), lambda n: term(n + 1) - term(n))
+            left = F.when(i >= window, let(times(old), lambda n: term(n - 1) - term(n))).otherwise(0.0)
             # Characters that enter and leave alike change nothing.
-            change = F.when(new == old, 0.0).otherwise(
-                term(n_new + 1) - term(n_new) + F.when(old > 0, term(n_old - 1) - term(n_old)).otherwise(0.0)
-            )
-            total = acc["sum"] + change
-            counts = F.transform(acc["counts"], lambda n, c: n + (c == new).cast("int") - ((c == old) & (old > 0)).cast("int"))
+            total = acc["sum"] + F.when(new.eqNullSafe(old), 0.0).otherwise(entered + left)
             bits = F.when(i >= window - 1, F.log2(F.lit(float(window))) - total / window).otherwise(0.0)
-            return F.struct(counts.alias("counts"), total.alias("sum"), F.greatest(acc["best"], bits).alias("best"))
+            return F.struct(total.alias("sum"), F.greatest(acc["best"], bits).alias("best"))
 
-        zero = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("sum"), F.lit(0.0).alias("best"))
+        zero = F.struct(F.lit(0.0).alias("sum"), F.lit(0.0).alias("best"))
         return F.aggregate(F.sequence(F.lit(0), F.size(codes) - 1), zero, step, lambda acc: acc["best"])
 
-    return let(chars, slide)
+    return let(codes, slide)
+
+
+def _apart(spans: Column, base: Column) -> Column:
+    """The ``spans`` that overlap none of ``base``, found by comparing neighbours in order of start."""
+    nothing = F.lit(None).cast("string")
+    known = F.transform(base, lambda b: F.struct(b["start"], b["kind_no"], b["kind"], b["end"], nothing.alias("hit")))
+
+    def compare(items: Column) -> Column:
+        is_base = F.transform(items, lambda s: s["hit"].isNull())
+        # How far the base spans up to each item reach, and where the next one starts.
+        reach = running(F.zip_with(items, is_base, lambda s, b: F.when(b, s["end"]).otherwise(0)), lambda a, b: F.greatest(a, b), 0)
+        starts = F.reverse(F.zip_with(items, is_base, lambda s, b: F.when(b, s["start"]).otherwise(2**31 - 1)))
+        ahead = F.reverse(running(starts, lambda a, b: F.least(a, b), 2**31 - 1))
+        edges = F.zip_with(items, F.arrays_zip(reach.alias("reach"), ahead.alias("ahead")), lambda s, e: F.struct(s.alias("s"), e["reach"].alias("reach"), e["ahead"].alias("ahead")))
+        free = F.filter(edges, lambda e: e["s"]["hit"].isNotNull() & (e["reach"] <= e["s"]["start"]) & (e["ahead"] >= e["s"]["end"]))
+        return F.transform(free, lambda e: e["s"])
+
+    return F.when((F.size(spans) > 0) & (F.size(base) > 0), let(F.array_sort(F.concat(spans, known)), compare)).otherwise(spans)
 
 
 def random_spans(text: Column, base: Column, allowed: Sequence[str] = ALLOWED) -> Column:
@@ -108,7 +152,6 @@ def random_spans(text: Column, base: Column, allowed: Sequence[str] = ALLOWED) -
     spans = _spans(text, CANDIDATE, len(KINDS), "entropy")
 
     def suspicious(s: Column) -> Column:
-        known = F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
         listed = s["hit"].rlike("|".join(f"(?:{a})" for a in allowed)) if allowed else F.lit(False)
         limit = (
             F.when(s["hit"].rlike("^[0-9a-fA-F]+$"), HEX_BITS)
@@ -116,9 +159,9 @@ def random_spans(text: Column, base: Column, allowed: Sequence[str] = ALLOWED) -
             .when(s["hit"].rlike("^(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9]+$"), MIXED_BITS)
             .otherwise(ANY_BITS)
         )
-        return F.when(known | listed, False).otherwise(peak_entropy(s["hit"]) > limit)
+        return F.when(listed, False).otherwise(peak_entropy(s["hit"]) > limit)
 
-    return F.transform(F.filter(spans, suspicious), lambda s: F.struct(s["start"], s["kind_no"], s["kind"], s["end"]))
+    return F.transform(F.filter(let(spans, lambda found: _apart(found, base)), suspicious), lambda s: F.struct(s["start"], s["kind_no"], s["kind"], s["end"]))
 
 
 def found(text: Column, allowed: Sequence[str] = ALLOWED) -> Column:
@@ -148,17 +191,17 @@ def scan(docs: DataFrame, ident: str = "doc_id", text: str = "text", allowed: Se
 
 def redacted(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
     """The text with every stretch that spans cover replaced by ``mark``."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
 
-    def step(acc: Column, s: Column) -> Column:
-        # A span that overlaps the one before it lengthens its stretch.
-        gap = F.when(s["start"] >= acc["at"], F.array(text.substr(acc["at"] + 1, s["start"] - acc["at"]), F.lit(mark)))
-        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), F.concat(acc["out"], F.coalesce(gap, F.array().cast("array<string>"))).alias("out"))
+    def replace(reach: Column) -> Column:
+        def piece(s: Column, i: Column) -> Column:
+            # A span that overlaps one before it lengthens its stretch.
+            at = F.coalesce(F.get(reach, i - 1), F.lit(0))
+            return F.when(s["start"] >= at, F.concat(text.substr(at + 1, s["start"] - at), F.lit(mark))).otherwise("")
 
-    def rest(acc: Column) -> Column:
-        return F.concat(F.array_join(acc["out"], ""), text.substr(acc["at"] + 1, F.length(text)))
+        return F.concat(F.array_join(F.transform(spans, piece), ""), text.substr(F.element_at(reach, -1) + 1, F.length(text)))
 
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
+    ends = running(F.transform(spans, lambda s: s["end"]), lambda a, b: F.greatest(a, b), 0)
+    return F.when(F.size(spans) > 0, let(ends, replace)).otherwise(text)
 
 
 def redact(docs: DataFrame, text: str = "text", allowed: Sequence[str] = ALLOWED) -> DataFrame:

@@ -1,5 +1,6 @@
 """Rules, secrets, benchmark leaks, languages, licences and pages. All texts, keys and pages are made up for the test."""
 
+import hashlib
 import random
 import re
 from collections import Counter
@@ -186,3 +187,43 @@ def test_headline_lead_and_short_sections_stay(spark):
     rows = [(i, f"https://{i // 2}.example.com", pages[i // 2]) for i in range(6)]
     got = html.extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert [r.text for r in got] == [f"Title\n\nLead\n\n{(PROSE * 9).strip()}\n\nShort"] * 6
+
+
+def test_what_is_no_article_goes_whatever_its_length():
+    """The pages are made up for the test."""
+    text, long = "<p>The river rose by two metres in one night, and the old bridge gave way.</p>", "<p>Quite a long remark about it all.</p>" * 30
+    want = "The river rose by two metres in one night, and the old bridge gave way."
+    for page in [
+        f"<article>{text}<div class='comments'>{long}</div></article>",
+        f"<article>{text}<section class='comments'><h2>Comments</h2><article class='comment'>{long}</article></section></article>",
+        f"<article>{text}<footer>{long}</footer></article>",
+        f"<article>{text}<div class='cookie-notice'>{long}</div></article>",
+        f"<body><form id='page-search'><main>{text}</main></form><footer>{long}</footer></body>",
+        f"<article>{text[:-4]}<span class='ad'>Buy <span>now</span> here</span><span hidden>unseen</span></p></article>",
+        f"<article>{text.replace('river', '<x-word>river</x-word>')}</article>",
+    ]:
+        assert html.main_text(page, None) == want, page
+    parts = "<section class='social'><h2>Social policy</h2><p>Rents went up.</p></section><ul class='menu-items'><li>Soup</li><li>Fish</li></ul>"
+    links = "<div class='social'><a href='/a'>Send this</a> <a href='/b'>Print this</a></div>"
+    assert html.main_text(f"<article>{text}{parts}{links}</article>", None).split("\n\n") == [want, "Social policy", "Rents went up.", "Soup", "Fish"]
+
+
+def test_numerals_are_no_letters():
+    assert not len(language.grams("½ ² Ⅷ 12")) and len(language.grams("é 1")) and len(language.grams("हिन्दी"))
+
+
+def test_base_spans_are_those_of_plain_patterns(docs):
+    """Against Python's patterns, on texts and keys made up for the test; the last text has thousands of keys."""
+    rng = random.Random(9)
+    parts = ["Password: ", "api_key='", "token=", "AKIA", "ABCDEFGH12345678", "deadbeef" * 4, "0123456789", "secret", " ", "\n", "é", "x", '"', "=", "A" * 9]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(30))) for _ in range(300)]
+    texts += [None, "", " ".join(f"{rng.getrandbits(128):032x}" for _ in range(5000))]
+    kinds = {
+        "assign": (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[2]) >= 8),
+        "access": ("AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 16),
+        "hex": ("[0-9a-f]+", lambda m: len(m[0]) >= 32),
+    }
+    got = {r.doc_id: r for r in secrets.scan(docs(*enumerate(texts))).collect()}
+    for n, text in enumerate(texts):
+        spans = sorted((m.start(), k, f"{kind}:{m.start()}:{m.end()}") for k, (kind, (p, test)) in enumerate(kinds.items()) for m in re.finditer(p, text or "") if test(m))
+        assert got[n].base_sha256 == hashlib.sha256(",".join(s for *_, s in spans).encode()).hexdigest(), text
