@@ -225,7 +225,7 @@ def _write_days(store: Store, judged: DataFrame, arrival: Column, out: str) -> N
             arrival.alias("log_timestamp"),
         ), "n",
     )
-    last_txn, last_log = (store.last_id(t).first()[0] for t in ("transaction_log", "gateway_logs"))
+    last_txn, last_log = (store.top_id(t) for t in ("transaction_log", "gateway_logs"))
     side = F.inline(F.array(
         F.struct(F.lit(1).alias("side"), F.col("sender_account_id").alias("account_id"), F.lit("DEBIT").alias("entry_type")),
         F.struct(F.lit(2).alias("side"), F.col("receiver_account_id").alias("account_id"), F.lit("CREDIT").alias("entry_type")),

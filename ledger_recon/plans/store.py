@@ -61,6 +61,7 @@ class Store(CommitLog):
     def __init__(self, spark: SparkSession, base_dir: str, root: str):
         super().__init__(spark, root)
         self.base_dir = base_dir.rstrip("/")
+        self._base_ids = {}
 
     def facts(self, name: str, schema: str | StructType | None = None) -> DataFrame:
         """Everything committed under ``name``; for a table, its new rows."""
@@ -88,14 +89,23 @@ class Store(CommitLog):
             )
         return rm.mark_processed(base, self.facts("consumed_logs")) if name == "gateway_logs" and self.entries() else base
 
-    def last_id(self, table: str) -> DataFrame:
-        """One row with the highest id of ``table`` so far; new rows are numbered above it.
+    def refresh(self) -> None:
+        super().refresh()
+        self._base_ids: dict[str, int] = {}
+
+    def top_id(self, table: str) -> int:
+        """The highest id of ``table`` so far; new rows are numbered above it.
 
-        Committed rows are not read: each commit records its highest ids.
+        Committed rows are not read: each commit records its highest ids. The base tables are read once per refresh.
         """
         column = APPENDED[table]
-        base = [] if table == "large_transaction_audit" else read_table(self.spark, self.base_dir, table).agg(F.max(column)).first()
-        return self.spark.createDataFrame([(max(self.highest(column), base[0] or 0 if base else 0),)], f"{column} long")
+        if table not in self._base_ids and table != "large_transaction_audit":
+            self._base_ids[table] = read_table(self.spark, self.base_dir, table).agg(F.max(column)).first()[0] or 0
+        return max(self.highest(column), self._base_ids.get(table, 0))
+
+    def last_id(self, table: str) -> DataFrame:
+        """``top_id`` as a table of one row."""
+        return self.spark.createDataFrame([(self.top_id(table),)], f"{APPENDED[table]} long")
 
     def commit_folder(self, key: str, folder: str, names: list[str]) -> None:
         """Commit the outputs ``names`` in ``folder``, noting the highest id of each table that gains rows.
