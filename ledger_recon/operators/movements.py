@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledger_recon.functions.columns import money, seconds_between
 from ledger_recon.operators.reconcile import LARGE_RATIO, LARGE_THRESHOLD, ledger_result, ledger_totals
 from ledger_recon.operators.sequence import with_running_totals, with_totals_between
+from ledger_recon.session import checkpoint_root
 
 DAY_S = 86_400
 
@@ -83,6 +84,62 @@ def split_payments(txns: DataFrame, accounts: DataFrame, window_s: int = DAY_S)
     )
 
 
+def circular_payments(txns: DataFrame, window_h: int = 168) -> DataFrame:
+    """Rings of two or three successful payments that bring money back to its sender within ``window_h`` hours.
+
+    Rings are first looked for among accounts, per stretch of time as long as the window, and payments are joined only along
+    the rings found. Three accounts are found from the one with the fewest partners, so an account that
+    everyone pays is never paired with all its partners.
+    """
+    checkpoint_root(txns.sparkSession)
+    width = window_h * 3_600_000_000
+    payments = txns.where("status = 'SUCCESS' AND created_at IS NOT NULL AND sender_account_id != receiver_account_id").select(
+        "gtw_txn_id", F.col("sender_account_id").alias("a"), F.col("receiver_account_id").alias("b"), "created_at", "amount",
+        F.unix_micros("created_at").alias("at"),
+    )
+    # A ring belongs to the stretch of its first payment; the others lie in that stretch or the next.
+    stretch = F.floor(F.col("at") / F.lit(width))
+    placed = payments.withColumn("span", F.explode(F.array(stretch, stretch - 1))).withColumn("opens", F.col("span") == stretch)
+    links = placed.groupBy("span", "a", "b").agg(F.max("opens").alias("opens")).checkpoint()
+
+    ends = links.select("span", F.col("a").alias("x"), F.col("b").alias("y")).unionByName(links.select("span", F.col("b").alias("x"), F.col("a").alias("y")))
+    partners = ends.distinct().groupBy("span", "x").agg(F.count(F.lit(1)).alias("n"))
+    ranked = (
+        links.join(partners.toDF("span", "a", "n_a"), ["span", "a"])
+        .join(partners.toDF("span", "b", "n_b"), ["span", "b"])
+        .withColumn("a_first", F.struct("n_a", "a") < F.struct("n_b", "b"))
+    )
+    paid = ranked.where("a_first").select("span", F.col("a").alias("x"), F.col("b").alias("y"))
+    paid_by = ranked.where("NOT a_first").select("span", F.col("b").alias("x"), F.col("a").alias("z"))
+    triples = paid.join(paid_by, ["span", "x"]).where("y != z").join(links.select("span", F.col("a").alias("y"), F.col("b").alias("z")), ["span", "y", "z"])
+    turns = [F.struct(*[F.col(c).alias(n) for c, n in zip(order, "abc")]) for order in ("xyz", "yzx", "zxy")]
+    rings = triples.select("span", F.inline(F.array(*turns)))
+    back = links.where("opens").join(links.select("span", F.col("a").alias("b"), F.col("b").alias("a")), ["span", "a", "b"], "left_semi")
+
+    def step(start: str, end: str, name: str) -> DataFrame:
+        return placed.select("span", F.col("a").alias(start), F.col("b").alias(end), F.struct("gtw_txn_id", "at", "created_at", "amount").alias(name))
+
+    first = placed.where("opens").select("span", "a", "b", F.struct("gtw_txn_id", "at", "created_at", "amount").alias("p1"))
+
+    def ring(rows: DataFrame, ids: list[Column], last: str, amounts: list[str]) -> DataFrame:
+        return rows.select(
+            *[i.alias(n) for i, n in zip(ids, ("first_id", "second_id", "third_id"))], F.col("a").alias("account_id"),
+            F.col("p1.created_at").alias("started_at"), F.col(f"{last}.created_at").alias("returned_at"),
+            F.least(*[f"{p}.amount" for p in amounts]).alias("ring_amount"),
+        )
+
+    in_time = f"{{0}}.at > {{1}}.at AND {{0}}.at - p1.at <= {width}"
+    two = first.join(back.select("span", "a", "b"), ["span", "a", "b"]).join(step("b", "a", "p2"), ["span", "a", "b"]).where(in_time.format("p2", "p1"))
+    three = (
+        rings.join(first, ["span", "a", "b"])
+        .join(step("b", "c", "p2"), ["span", "b", "c"]).where(in_time.format("p2", "p1"))
+        .join(step("c", "a", "p3"), ["span", "c", "a"]).where(in_time.format("p3", "p2"))
+    )
+    return ring(two, [F.col("p1.gtw_txn_id"), F.col("p2.gtw_txn_id"), F.lit(None).cast("string")], "p2", ["p1", "p2"]).unionByName(
+        ring(three, [F.col(f"p{i}.gtw_txn_id") for i in (1, 2, 3)], "p3", ["p1", "p2", "p3"])
+    )
+
+
 def match_unidentified_logs(logs: DataFrame, txns: DataFrame, window_s: int = 3600) -> DataFrame:
     """Gateway logs without a known transfer id, each with the one unreported transfer that it can only be, if any.
 

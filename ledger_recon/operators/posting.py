@@ -24,6 +24,7 @@ from ledger_recon.functions.columns import (
     transaction_id,
     ts_literal,
 )
+from ledger_recon.operators.busy_senders import admit_in_rounds, busy_senders
 from ledger_recon.operators.remediate import apply_deltas, posting_deltas
 from ledger_recon.operators.sequence import assign_ids_after
 from ledger_recon.session import checkpoint_root
@@ -157,19 +158,22 @@ def _admission_fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         )
 
 
-def fold_admissions(prepared: DataFrame) -> DataFrame:
+def fold_admissions(prepared: DataFrame, busy: DataFrame | None = None) -> DataFrame:
     """Admission over rows with request_id, ts, sender_id, day_num, balance_cents, amount_cents, spends.
 
     Rows are hash-partitioned by sender and sorted, then folded in one streaming
     pass per partition; the answer for one request depends on every earlier
     request of its sender that day, so those are walked in order by one task,
-    without ever being collected.
+    without ever being collected. The requests of ``busy`` senders are settled in rounds by many tasks instead.
     """
+    walked = prepared if busy is None else prepared.join(busy, "sender_id", "left_anti")
     folded = (
-        prepared.repartition("sender_id")
+        walked.repartition("sender_id")
         .sortWithinPartitions("sender_id", "day_num", "ts", "request_id")
         .mapInPandas(_admission_fold, ADMISSION_SCHEMA)
     )
+    if busy is not None:
+        folded = folded.unionByName(admit_in_rounds(prepared.join(busy, "sender_id", "left_semi")))
     return folded.select(
         "request_id",
         "sender_id",
@@ -198,7 +202,7 @@ def admit_transfers(candidates: DataFrame, accounts: DataFrame) -> DataFrame:
         (F.col("amount") * 100).cast("long").alias("amount_cents"),
         F.coalesce(F.col("outcome") == "SUCCESS", F.lit(False)).alias("spends"),
     )
-    return fold_admissions(prepared)
+    return fold_admissions(prepared, busy_senders(candidates))
 
 
 def admissions(candidates: DataFrame, accounts: DataFrame) -> DataFrame:

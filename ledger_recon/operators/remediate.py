@@ -119,6 +119,17 @@ def mark_rolled_back(txns: DataFrame, verdicts: DataFrame, as_of: datetime | str
     )
 
 
+def with_repaired_ids(logs: DataFrame, repairs: DataFrame) -> DataFrame:
+    """Logs with each repaired one (by ``log_id``) pending under its ``repaired_id``; the rest stay as they are."""
+    fixed = repairs.groupBy("log_id").agg(F.max("repaired_id").alias("__id"))
+    pending = F.when(F.col("__id").isNotNull(), F.lit(False)).otherwise(F.col("processed_flag"))
+    return (
+        logs.join(fixed, "log_id", "left")
+        .withColumns({"gtw_txn_id": F.coalesce("__id", "gtw_txn_id"), "processed_flag": pending})
+        .select(*logs.columns)
+    )
+
+
 def mark_processed(logs: DataFrame, consumed: DataFrame) -> DataFrame:
     """Logs with every consumed log (by ``log_id``) marked processed; the rest keep their flag."""
     hit = consumed.select("log_id").distinct().withColumn("__used", F.lit(True))

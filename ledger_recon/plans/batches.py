@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from ledger_recon.functions.columns import final_status, money, transaction_id
 from ledger_recon.operators import posting as po
 from ledger_recon.operators import remediate as rm
+from ledger_recon.operators.busy_senders import busy_senders
 from ledger_recon.operators.sequence import numbered
 from ledger_recon.plans.posting import POSTED, post_requests
 from ledger_recon.plans.store import Store
@@ -92,7 +93,9 @@ def _moves(transfers: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def _judge(open_requests: DataFrame, accounts: DataFrame, used: DataFrame, admitted: DataFrame) -> DataFrame:
+def _judge(
+    open_requests: DataFrame, accounts: DataFrame, used: DataFrame, admitted: DataFrame, busy: DataFrame | None
+) -> DataFrame:
     """Judge open days, given the requests that the previous pass admitted on them.
 
     ``accounts`` has the balances before the first open day, ``used`` the keys of stored transfers.
@@ -120,7 +123,7 @@ def _judge(open_requests: DataFrame, accounts: DataFrame, used: DataFrame, admit
         (F.col("amount") * 100).cast("long").alias("amount_cents"),
         F.coalesce(F.col("outcome") == "SUCCESS", F.lit(False)).alias("spends"),
     )
-    admission = po.fold_admissions(prepared).select("request_id", "admitted")
+    admission = po.fold_admissions(prepared, busy).select("request_id", "admitted")
     return judged.select("request_id", "day", "kept", "reject_reason").join(admission, "request_id", "left")
 
 
@@ -158,6 +161,7 @@ def _post_open_days(store: Store, arrival: Column, max_passes: int | None) -> No
     written: list[str] = []
     if last is None:
         return
+    busy = busy_senders(requests)
     for number in count(1):
         if max_passes and number > max_passes:
             raise PassLimitReached(f"{last} is not settled after {max_passes} passes; run again to go on")
@@ -167,7 +171,7 @@ def _post_open_days(store: Store, arrival: Column, max_passes: int | None) -> No
             changes = spark.read.parquet(*[f"{w}/part=balance_changes" for w in written]).select("account_id", "delta")
             accounts = rm.with_balance_changes(opening, changes)
             keys = used.union(spark.read.parquet(*[f"{w}/part=gateway_txn" for w in written]).select("idempotency_key"))
-        _judge(later, accounts, keys, admitted).write.parquet(f"{work}/passes/{number:04d}")
+        _judge(later, accounts, keys, admitted, busy).write.parquet(f"{work}/passes/{number:04d}")
         judged = spark.read.parquet(f"{work}/passes/{number:04d}")
         now = judged.where("admitted").select("request_id", "day")
         # The earliest day on which the two passes admitted different requests, found in one job.

@@ -27,6 +27,11 @@ def split_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return movements.split_payments(t.gateway_txn, t.accounts)
 
 
+def circular_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money that returns to its sender within a week, straight back or by way of a third account."""
+    return movements.circular_payments(Tables(spark, data_dir).gateway_txn)
+
+
 def match_unidentified_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transfer behind each gateway log whose id is missing or unknown."""
     t = Tables(spark, data_dir)
@@ -135,6 +140,19 @@ SELECT gtw_txn_id, sender_account_id, created_at, amount, n_payments, total_amou
 FROM w WHERE total_amount >= 20000 AND total_amount >= 0.8 * sender_balance
 """
 
+CIRCULAR_PAYMENTS_SQL = """
+WITH p AS (
+  SELECT gtw_txn_id AS id, sender_account_id AS s, receiver_account_id AS r, created_at AS at, amount FROM gateway_txn
+  WHERE status = 'SUCCESS' AND created_at IS NOT NULL AND sender_account_id <> receiver_account_id)
+SELECT x.id AS first_id, y.id AS second_id, NULL AS third_id, x.s AS account_id, x.at AS started_at, y.at AS returned_at,
+       least(x.amount, y.amount) AS ring_amount
+FROM p x JOIN p y ON y.s = x.r AND y.r = x.s AND y.at > x.at AND y.at <= x.at + INTERVAL 168 HOUR
+UNION ALL
+SELECT x.id, y.id, z.id, x.s, x.at, z.at, least(x.amount, y.amount, z.amount)
+FROM p x JOIN p y ON y.s = x.r AND y.at > x.at AND y.at <= x.at + INTERVAL 168 HOUR
+JOIN p z ON z.s = y.r AND z.r = x.s AND z.at > y.at AND z.at <= x.at + INTERVAL 168 HOUR
+"""
+
 MATCH_UNIDENTIFIED_LOGS_SQL = """
 WITH l AS (SELECT * FROM gateway_logs g WHERE NOT EXISTS (SELECT 1 FROM gateway_txn t WHERE t.gtw_txn_id = g.gtw_txn_id)),
 t AS (SELECT * FROM gateway_txn x WHERE NOT EXISTS (SELECT 1 FROM gateway_logs g WHERE g.gtw_txn_id = x.gtw_txn_id)),

@@ -13,6 +13,7 @@ Layout under the store root, besides the commits::
     _job_events/<job>-<n>-<attempt>/   RUNNING, SUCCESS or FAILED events
     runs/<job>-<attempt>/<output>/     the outputs of a reconciliation run
     postings/<attempt>/<output>/       the outputs of a posting
+    repairs/<attempt>/<output>/        logs that were given their transfer's id, with the id they had
 """
 
 from __future__ import annotations
@@ -45,6 +46,7 @@ FACTS = {
     "balance_changes": "account_id long, delta decimal(15,2)",
     "rollbacks": "gtw_txn_id string, rolled_back_at timestamp",
     "consumed_logs": "log_id long",
+    "log_repairs": "log_id long, gtw_txn_id string, repaired_id string",
     "overdrafts": "account_id long, old_balance decimal(15,2), delta decimal(15,2), balance decimal(15,2), shortfall decimal(15,2)",
     "settled_requests": "request_id long, day date, gtw_txn_id string, status string, reject_reason string",
 }
@@ -87,7 +89,9 @@ class Store(CommitLog):
                 .withColumn("updated_at", F.coalesce("__at", "updated_at"))
                 .select(*base.columns)
             )
-        return rm.mark_processed(base, self.facts("consumed_logs")) if name == "gateway_logs" and self.entries() else base
+        if name == "gateway_logs" and self.entries():
+            return rm.mark_processed(rm.with_repaired_ids(base, self.facts("log_repairs")), self.facts("consumed_logs"))
+        return base
 
     def refresh(self) -> None:
         super().refresh()

@@ -26,7 +26,7 @@ CASES = [
 ] + [
     (movements, name)
     for name in ["account_statements", "interbank_settlement", "split_payments", "match_unidentified_logs", "recheck_verdicts",
-                 "payment_facts", "ledger_corrections"]
+                 "payment_facts", "ledger_corrections", "circular_payments"]
 ] + [(files, name) for name in ["export_gateway_csv", "export_ledger_csv", "export_tables"]]
 
 

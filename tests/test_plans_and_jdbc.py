@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledger_recon import schemas
 from ledger_recon.plans import reconciliation
@@ -89,3 +90,18 @@ def test_retried_bulk_load_leaves_the_same_table(spark):
 @pytest.mark.parametrize("url, column", [("jdbc:mysql://db/app", "l.`log_id`"), ("jdbc:postgresql://db/app", 'l."log_id"')])
 def test_pending_logs_query_quotes_names_as_the_database_does(spark, url, column):
     assert column in jdbc.pending_logs_query(jdbc.quoter(spark, url))
+
+
+def test_clumped_keys_are_read_in_even_parts(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    _execute(spark, url, 'CREATE TABLE clumps ("id" BIGINT)')
+    ids = [*range(1000), *range(10**15, 10**15 + 3000, 3), None]
+    jdbc.write_jdbc(spark.createDataFrame([(i,) for i in ids], "id long"), url, "clumps", properties=DRIVER)
+    df = jdbc.read_jdbc(spark, url, "clumps", "id", 8, DRIVER)
+    parts = [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(parts) == 2001 and len(parts) >= 4 and max(parts) <= 2 * 2001 / 8 + 1
+    assert sorted(r.id for r in df.dropna().collect()) == ids[:-1]
+    # Keys of an arriving load serve as bounds when the target's own are looked up.
+    new = spark.createDataFrame([(i,) for i in range(500, 1500)], "id long")
+    jdbc.append_new_rows(new, url, "clumps", "id", properties=DRIVER)
+    assert jdbc.read_jdbc(spark, url, "clumps", properties=DRIVER).count() == 2501
