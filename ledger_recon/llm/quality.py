@@ -5,7 +5,8 @@ rejected when any rule rejects it, so the order of the rules changes the cost of
 a verdict and never the verdict. ``ordered`` runs each rule over a bounded sample,
 measures how long it takes and how many documents it rejects, and puts the rules
 with most rejections per second first; ``verdict`` then evaluates them in one CASE
-expression, which stops at the first rule that rejects.
+expression, which stops at the first rule that rejects. The sample is judged many times over, and the time that
+the same job takes without a rule is subtracted, so that the time is the rule's own.
 
 Everything is built from Spark's own functions and works on one row at a time:
 no shuffle, and hot sources or repeated documents cost no more than others.
@@ -27,6 +28,8 @@ from ledger_recon.llm.columns import WORD, let, whole, words
 
 SYMBOLS = "[#*$%&|<>]"
 SAMPLE_ROWS = 400
+# How often the sample is judged to time a rule.
+REPEATS = 10
 # The base rules: a document needs so many words, and at most so many per cent of them in repeated runs.
 FEWEST_WORDS, MOST_REPEATED = 50, 50
 
@@ -96,22 +99,40 @@ def default_rules() -> list[Rule]:
     ]
 
 
-def ordered(docs: DataFrame, rules: Sequence[Rule], text: str = "text", sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """The rules by rejections per second, most first, measured on the first ``sample_rows`` rows.
+def measured(docs: DataFrame, rules: Sequence[Rule], text: str = "text", sample_rows: int = SAMPLE_ROWS) -> dict[str, tuple[float, int]]:
+    """For each rule, the seconds it takes on the first ``sample_rows`` rows and how many of them it rejects.
 
-    Only the order depends on the sample; every rule stays. An empty table keeps the given order.
+    Nothing for an empty table.
     """
-    rows = docs.select(F.col(text).cast("string").alias(text)).take(sample_rows)
+    rows = docs.select(F.col(text).cast("string")).take(sample_rows)
     if not rows:
-        return list(rules)
-    sample = docs.sparkSession.createDataFrame(rows, f"`{text}` string").coalesce(1)
-    rates = {}
-    for rule in rules:
-        rejected = sample.agg(F.count_if(verdict([rule], text).isNotNull()))
-        rejected.collect()  # compiles the expression, which is no cost of the rule
+        return {}
+    once, often = (
+        docs.sparkSession.createDataFrame([(r[0], n) for r in rows], f"`{text}` string, times int").coalesce(1)
+        .select(text, F.explode(F.sequence(F.lit(1), "times")).alias("time"))
+        for n in (1, REPEATS)
+    )
+
+    def run(rule: Rule) -> tuple[float, int]:
+        count = F.count_if(verdict([rule], text).isNotNull())
+        rejected = once.agg(count).first()[0]  # compiles the expression, which is no cost of the rule
         began = time.perf_counter()
-        rates[rule.name] = (rejected.first()[0] or 0) / (time.perf_counter() - began)
-    return sorted(rules, key=lambda r: -rates[r.name])
+        often.agg(count).collect()
+        return time.perf_counter() - began, rejected
+
+    # Finds the words of the text, as every rule needs them, and no more.
+    idle, _ = run(Rule("none", lambda text, w: F.size(w) < 0))
+    # A rule that takes no time to speak of still needs a cost to divide by.
+    return {rule.name: (max(spent - idle, idle / 100) / REPEATS, rejected) for rule in rules for spent, rejected in [run(rule)]}
+
+
+def ordered(docs: DataFrame, rules: Sequence[Rule], text: str = "text", sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
+    """The rules by rejections per second, most first, and the cheaper first among those that reject nothing.
+
+    Only the order depends on the sample; every rule stays. An empty table keeps the given order.
+    """
+    figures = measured(docs, rules, text, sample_rows)
+    return sorted(rules, key=lambda r: (-figures[r.name][1] / figures[r.name][0], figures[r.name][0])) if figures else list(rules)
 
 
 def _first_rejection(rules: Sequence[Rule], text: Column, tokens: Column) -> Column:
@@ -148,13 +169,12 @@ def judged(docs: DataFrame, ident: str = "doc_id", text: str = "text") -> DataFr
             n_symbols(body).cast("long").alias("n_symbols"),
             n_dup_lines(body).cast("long").alias("n_dup_lines"),
             n_repeat_words(w).cast("long").alias("n_repeat_words"),
-            _first_rejection(rest, body, w).isNull().alias("passed"),
         )
 
-    failed = (F.col("c.n_words") < FEWEST_WORDS) | (F.col("c.n_repeat_words") * 100 > F.col("c.n_words") * MOST_REPEATED)
-    return docs.select(F.col(ident), let(words(body), counts).alias("c")).select(
-        ident,
-        "c.n_words", "c.word_chars", "c.n_symbols", "c.n_dup_lines", "c.n_repeat_words",
-        failed.alias("base_failed"),
-        (~failed & F.col("c.passed")).alias("kept"),
-    )
+    def judge(w: Column, c: Column) -> Column:
+        failed = (c["n_words"] < FEWEST_WORDS) | (c["n_repeat_words"] * 100 > c["n_words"] * MOST_REPEATED)
+        kept = F.when(failed, False).otherwise(_first_rejection(rest, body, w).isNull())
+        return F.struct(c.alias("counts"), failed.alias("base_failed"), kept.alias("kept"))
+
+    verdicts = let(words(body), lambda w: let(counts(w), lambda c: judge(w, c)))
+    return docs.select(F.col(ident), verdicts.alias("v")).select(ident, "v.counts.*", "v.base_failed", "v.kept")

@@ -43,6 +43,17 @@ def test_order_of_rules_never_changes_a_verdict(docs):
         assert df.where(quality.verdict(order).isNull()).count() == 0
 
 
+def test_slow_rules_come_later(docs):
+    def slow(text, w):
+        return F.size(F.array_sort(F.transform(F.sequence(F.lit(1), F.lit(3000)), lambda i: F.xxhash64(i, text)))) > 0
+
+    rules = [quality.Rule("slow", slow), quality.Rule("quick", lambda text, w: F.size(w) > 0)]
+    df = docs(*((i, PROSE) for i in range(200)))
+    figures = quality.measured(df, rules)
+    assert figures["slow"][1] == figures["quick"][1] == 200 and figures["slow"][0] > 3 * figures["quick"][0]
+    assert [r.name for r in quality.ordered(df, rules)] == ["quick", "slow"]
+
+
 def test_secrets_are_found_and_redacted(docs):
     key = "AKIA" + "Q7" * 8
     rows = [
@@ -98,6 +109,23 @@ def test_repetitive_items_are_found(spark, docs):
     assert {(r.doc_id, r.item_id, r.coverage) for r in tiling.leaked(df, bench).collect()} == {(1, 1, 1.0), (2, 2, 1.0)}
 
 
+def test_short_items_are_found_as_sentences_of_their_own(spark, docs):
+    items = ["What is salt?", "Yes. Why so?", "salt", "最高の山", "แม่น้ำโขง", "..."]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    df = docs((1, f"{PROSE}What is SALT? {PROSE}"), (2, f"{PROSE}\nYes! Why so?"), (3, "What is salt made of? Add salt to it."), (4, "それは。最高の山。はい"), (5, "และ แม่น้ำโขง ไหล"), (6, None))
+    assert {(r.doc_id, r.item_id, r.coverage) for r in tiling.leaked(df, bench).collect()} == {(1, 0, 1.0), (2, 1, 1.0), (4, 3, 1.0), (5, 4, 1.0)}
+
+
+def test_a_benchmark_in_parts_gives_the_same_leaks(spark, docs, monkeypatch):
+    words = [f"{w}{n}" for n in range(30) for w in ("river", "stone", "bread")]
+    bench = spark.createDataFrame([(i, " ".join(words[i * 9 : i * 9 + 9])) for i in range(10)], "item_id long, text string")
+    df = docs(*((i, f"{PROSE}{' '.join(words[i * 9 : i * 9 + 9])} {PROSE}") for i in range(10)), (10, PROSE))
+    monkeypatch.setattr(tiling, "BLOCK_CHARS", 300)
+    assert len(list(tiling.blocks(bench, "item_id", "text", 5))) > 1
+    assert {(r.doc_id, r.item_id) for r in tiling.leaked(df, bench).collect()} == {(i, i) for i in range(10)}
+    assert [r.doc_id for r in tiling.keep_clean(df, bench).collect()] == [10]
+
+
 def test_items_without_spaces_are_found(spark, docs):
     items = ["长江流经哪些省份，最后在哪里入海？", "日本で一番高い山の名前と高さを答えなさい。", "แม่น้ำสายใดไหลผ่านกรุงเทพมหานครลงสู่อ่าวไทย"]
     bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
