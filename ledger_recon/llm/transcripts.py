@@ -176,8 +176,10 @@ def edits(turns: DataFrame, ident: str = "conv_id") -> DataFrame:
         .when(F.row_number().over(seen) > 1, "duplicate")
         .when(~F.col("text").rlike("[.!?][\\x20\\x09-\\x0D]*\\z"), "truncated")
     )
+    # Of equal rows in one turn, the first stays and the repeats follow it.
+    repeated = F.col("fault").eqNullSafe("duplicate")
     backwards = rows.withColumn("fault", fault).sortWithinPartitions(
-        ident, F.col("turn").desc_nulls_last(), F.col("role").desc(), F.col("text").desc()
+        ident, F.col("turn").desc_nulls_last(), F.col("role").desc(), F.col("text").desc(), repeated.desc()
     )
     chosen = _mapped(backwards, _choices, f"{key}, turn long, role string, text string, fault string, place long, best string")
     return _mapped(chosen.sortWithinPartitions(ident, "place"), _edits, f"{key}, {EDIT_FIELDS}")

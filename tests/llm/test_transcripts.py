@@ -73,6 +73,12 @@ def test_matches_a_search_through_all_edits(spark):
         assert found[number] == _expected(turns), turns
 
 
+def test_a_repeat_within_a_turn_follows_its_original(spark):
+    turns = [(0, "user", "Why?"), (0, "user", "Why?"), (1, "assistant", "Rain."), (1, "assistant", "Rain."), (1, "assistant", "Rain.")]
+    found = _reports(spark, [turns] * 5)
+    assert {r[:7] for r in found.values()} == {(0, 0, 3, 0, 3, 6, "KDKDD")}
+
+
 def test_long_conversations_are_repaired_alike_in_blocks():
     rng = random.Random(2)
     rows = [(1, t, rng.choice(["user", "assistant", "system"]), f"{t}{rng.choice('..,')}", rng.choice([None, None, "blank", "truncated"])) for t in range(400, 0, -1)]
