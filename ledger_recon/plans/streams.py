@@ -17,7 +17,7 @@ from ledger_recon.session import DEFAULT_AS_OF, run_dir
 from ledger_recon.sources.tables import Tables
 from ledger_recon.streaming import reconcile_stream as rs
 from ledger_recon.streaming import streams as st
-from ledger_recon.streaming.missing_reports import missing_report_updates
+from ledger_recon.streaming.missing_reports import missing_report_updates, open_alerts
 
 LATE_TOLERANCE_S = 300
 
@@ -95,15 +95,7 @@ def stream_missing_reports(
     """Transfers whose gateway report failed to arrive in time, and when it came if it did."""
     out, checkpoint = _folders(spark, "missing_reports", out, checkpoint)
     updates = missing_report_updates(_stream(spark, data_dir, "gateway_txn"), _logs(spark, data_dir), tolerance_s)
-    # Timers ask for batches without rows for as long as the stream runs; a run that only catches up must do without them.
-    empty_batches = "spark.sql.streaming.noDataMicroBatches.enabled"
-    before = spark.conf.get(empty_batches)
-    spark.conf.set(empty_batches, "false")
-    try:
-        alerts = _aggregate(spark, updates, ["gtw_txn_id"], out, checkpoint)
-    finally:
-        spark.conf.set(empty_batches, before)
-    return alerts.where("is_open").drop("is_open")
+    return open_alerts(_aggregate(spark, updates, ["gtw_txn_id"], out, checkpoint))
 
 
 def reconcile_stream(

@@ -291,6 +291,25 @@ def test_alerts_for_missing_reports_are_raised_withdrawn_and_cleared(spark, tmp_
     assert alerts() == {"T2": (True, 400), "T6": (True, 301), "T7": (True, None), "T8": (False, None)}
 
 
+def test_an_alert_is_raised_as_time_passes(spark, tmp_path):
+    """A made-up transfer of tomorrow is overdue the day after, though no row arrives in between."""
+    from decimal import Decimal as D
+
+    from ledger_recon import schemas
+    from ledger_recon.streaming.missing_reports import open_alerts
+    from ledger_recon.streaming.streams import latest_rows
+
+    now = datetime.now(timezone.utc)
+    tomorrow = now + timedelta(days=1)
+    rows = [("T1", "k1", 1, 7, 8, D("10.00"), "SUCCESS", tomorrow, tomorrow)]
+    spark.createDataFrame(rows, schemas.GATEWAY_TXN).write.parquet(str(tmp_path / "gateway_txn.parquet"))
+    spark.createDataFrame([], schemas.GATEWAY_LOGS).write.parquet(str(tmp_path / "gateway_logs.parquet"))
+    out = str(tmp_path / "out")
+    assert streams.stream_missing_reports(spark, str(tmp_path), 300, out, str(tmp_path / "progress")).collect() == []
+    later = open_alerts(latest_rows(spark, out, ["gtw_txn_id"]), now + timedelta(days=2))
+    assert [(r.gtw_txn_id, r.is_reported, r.cleared_at) for r in later.collect()] == [("T1", False, None)]
+
+
 @pytest.mark.parametrize("name", ["duplicate_events", "late_arrivals", "status_mismatches", "ledger_totals"])
 def test_streams_read_tables_stored_as_folders(spark, small_data, tmp_path, name):
     for table in ("gateway_logs", "gateway_txn", "transaction_log"):
