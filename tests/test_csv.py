@@ -38,6 +38,24 @@ def test_gateway_file_round_trip_keeps_text_exactly(spark, tmp_path):
     assert first == "Transaction ID,Gateway ID,Amount,Status,Timestamp"
 
 
+def test_a_large_file_is_read_in_blocks(spark, tmp_path):
+    """Records that span lines and blocks are whole, and no task reads much of the file. CRLF ends lines outside quotes."""
+    ids = [f'T{n}' if n % 3 else f'T{n}, "a"\n\nb,\r\n"{n}"' + "\nx" * (n % 50) for n in range(3000)]
+    quoted = ['"' + i.replace('"', '""') + '"' for i in ids]
+    lines = ["\ufeffTransaction ID,Gateway ID,Amount,Status,\"Timestamp\"", *[f"{i},1,2.50,,2026-04-01 10:00:00" for i in quoted]]
+    (tmp_path / "data.csv").write_bytes("\r\n".join(lines).encode())
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
+    try:
+        rows = csv.read_gateway_csv(spark, str(tmp_path / "data.csv"))
+        assert sorted(r.gtw_txn_id for r in rows.collect()) == sorted(ids)
+        assert set(rows.drop("gtw_txn_id").collect()) == {(1, D("2.50"), None, rows.first().log_timestamp)}
+        assert csv._records(spark, str(tmp_path / "data.csv")).where("is_first").count() == 1
+        assert spark.read.text(str(tmp_path / "data.csv")).rdd.getNumPartitions() > 10
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def _write(tmp_path, name, text):
     folder = tmp_path / name
     folder.mkdir()
