@@ -23,22 +23,21 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def key_violations(tables: Mapping[str, DataFrame], keys=schemas.KEYS) -> DataFrame:
     """Key values found in two or more rows; nulls are not values here.
 
-    Every key column contributes its (table, column, value-as-text) rows to one
-    union, and a single aggregation counts them all: one shuffle for every key
-    of every table, with map-side partial counts.
+    Every key column contributes its values as text to one union, and a single aggregation counts
+    them all: one shuffle for every key of every table, with map-side partial counts. Most values are
+    distinct and each is held in memory, so a row has the number of its key column, not its names.
     """
     tagged = _union([
-        tables[table].where(F.col(column).isNotNull()).select(
-            F.lit(table).alias("table_name"),
-            F.lit(column).alias("column_name"),
-            F.col(column).cast("string").alias("value"),
-        )
-        for table, column in keys
+        tables[table].where(F.col(column).isNotNull()).select(F.lit(number).alias("key"), F.col(column).cast("string").alias("value"))
+        for number, (table, column) in enumerate(keys)
     ])
+    names = F.array(*[F.struct(F.lit(table).alias("table_name"), F.lit(column).alias("column_name")) for table, column in keys])
     return (
-        tagged.groupBy("table_name", "column_name", "value")
+        tagged.groupBy("key", "value")
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") > 1)
+        .withColumn("key", F.get(names, "key"))
+        .select("key.table_name", "key.column_name", "value", "n")
     )
 
 

@@ -76,3 +76,12 @@ def test_constraint_report_counts_surplus_rows(spark):
     assert got[("bank", "NOT_NULL")] == 1
     assert got[("bank", "LENGTH")] == 1
     assert all(v > 0 for v in got.values())
+
+
+def test_counted_values_do_not_carry_their_names(spark):
+    """Distinct values are held in memory, each with whatever it is counted by."""
+    tables = {"a": spark.createDataFrame([(1, "x"), (1, "1"), (2, "x"), (None, None), (None, None)], "n long, t string")}
+    found = quality.key_violations(tables, [("a", "n"), ("a", "t")])
+    assert sorted(map(tuple, found.collect())) == [("a", "n", "1", 2), ("a", "t", "x", 2)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [" in plan and "Aggregate [table_name" not in plan
