@@ -60,6 +60,11 @@ def post_days_in_order(spark: SparkSession, data_dir: str, root: str | None = No
     return _results(store)
 
 
+def _join(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join two sides that both grow with the requests. Every pass joins them again, so neither is gathered for a broadcast."""
+    return left.join(right.hint("merge"), on, how)
+
+
 def _day_opening(base: DataFrame, accounts: DataFrame, transfers: DataFrame) -> DataFrame:
     """Balance of each (sender, day) of ``base`` at the start of that day, given posted ``transfers``.
 
@@ -75,7 +80,7 @@ def _day_opening(base: DataFrame, accounts: DataFrame, transfers: DataFrame) ->
     )
     earlier = changes.unionByName(asks).withColumn("earlier", F.sum("change").over(w)).where(F.col("kind") == 1)
     opening = accounts.select("account_id", "balance")
-    return earlier.join(opening, "account_id", "inner").select(
+    return _join(earlier, opening, "account_id").select(
         F.col("account_id").alias("sender_id"),
         "day",
         (F.col("balance") + F.col("earlier")).cast("decimal(15,2)").alias("day_balance"),
@@ -100,23 +105,19 @@ def _judge(
 
     ``accounts`` has the balances before the first open day, ``used`` the keys of stored transfers.
     """
-    transfers = open_requests.join(admitted, "request_id", "left_semi").select(
+    transfers = _join(open_requests, admitted, "request_id", "left_semi").select(
         "idempotency_key", "day", F.col("sender_id").alias("sender_account_id"), F.col("receiver_id").alias("receiver_account_id"),
         "amount", final_status("outcome").alias("status"),
     )
     firsts = open_requests.groupBy("idempotency_key", "day").agg(F.min_by("request_id", F.struct("ts", "request_id")).alias("request_id"))
     posted = transfers.groupBy("idempotency_key").agg(F.min("day").alias("posted_day"))
     kept = (
-        firsts.join(used, "idempotency_key", "left_anti")
-        .join(posted, "idempotency_key", "left")
+        _join(_join(firsts, used, "idempotency_key", "left_anti"), posted, "idempotency_key", "left")
         .where("posted_day IS NULL OR posted_day >= day")
         .select("request_id", F.lit(True).alias("kept"))
     )
-    judged = (
-        open_requests.join(_day_opening(open_requests, accounts, transfers), ["sender_id", "day"], "left")
-        .join(kept, "request_id", "left")
-        .withColumn("reject_reason", po.reject_reason("day_balance"))
-    )
+    opened = _join(open_requests, _day_opening(open_requests, accounts, transfers), ["sender_id", "day"], "left")
+    judged = _join(opened, kept, "request_id", "left").withColumn("reject_reason", po.reject_reason("day_balance"))
     prepared = judged.where("kept AND coalesce(reject_reason, 'INSUFFICIENT_BALANCE') = 'INSUFFICIENT_BALANCE'").select(
         "request_id", "ts", "sender_id", F.datediff("day", F.lit("1970-01-01")).alias("day_num"),
         (F.col("day_balance") * 100).cast("long").alias("balance_cents"),
@@ -124,7 +125,7 @@ def _judge(
         F.coalesce(F.col("outcome") == "SUCCESS", F.lit(False)).alias("spends"),
     )
     admission = po.fold_admissions(prepared, busy).select("request_id", "admitted")
-    return judged.select("request_id", "day", "kept", "reject_reason").join(admission, "request_id", "left")
+    return _join(judged.select("request_id", "day", "kept", "reject_reason"), admission, "request_id", "left")
 
 
 class PassLimitReached(RuntimeError):
@@ -155,7 +156,8 @@ def _post_open_days(store: Store, arrival: Column, max_passes: int | None) -> No
     last = requests.agg(F.max("day")).first()[0]
     store.table("accounts").select("account_id", "balance").write.parquet(f"{work}/opening")
     opening = spark.read.parquet(f"{work}/opening")
-    store.table("gateway_txn").select("idempotency_key").join(requests, "idempotency_key", "left_semi").distinct().write.parquet(f"{work}/used_keys")
+    keys = store.table("gateway_txn").select("idempotency_key")
+    _join(keys, requests, "idempotency_key", "left_semi").distinct().write.parquet(f"{work}/used_keys")
     used = spark.read.parquet(f"{work}/used_keys")
     admitted, upto = spark.createDataFrame([], "request_id long, day date"), None
     written: list[str] = []
@@ -184,7 +186,7 @@ def _post_open_days(store: Store, arrival: Column, max_passes: int | None) -> No
         )
         final = F.col("day") <= F.lit(changed or last)
         out = f"{work}/days-{number:04d}"
-        _write_days(store, later.where(final).join(judged.drop("day"), "request_id"), arrival, out)
+        _write_days(store, _join(later.where(final), judged.drop("day"), "request_id"), arrival, out)
         store.commit_folder(f"days-{name}-{number}", f"{out}/part=", POSTED)
         written.append(out)
         if changed in (None, last):

@@ -105,6 +105,19 @@ def test_daily_batches_fixed_point_equals_day_by_day(spark, tmp_path):
     assert fixed[6][3] == "SUCCESS"
 
 
+def test_passes_over_open_days_broadcast_no_requests(spark):
+    """However small they are here: requests, accounts and keys grow, and each pass joins them again."""
+    requests = spark.range(3).selectExpr(
+        "id AS request_id", "string(id) AS idempotency_key", "current_timestamp() AS ts", "current_date() AS day", "id AS sender_id",
+        "id + 1 AS receiver_id", "CAST(1 AS DECIMAL(15,2)) AS amount", "'SUCCESS' AS outcome", "CAST(5 AS DECIMAL(15,2)) AS sender_balance",
+        "true AS receiver_ok", "1L AS gateway_id", "true AS parse_ok",
+    )
+    accounts = spark.range(4).selectExpr("id AS account_id", "CAST(5 AS DECIMAL(15,2)) AS balance")
+    judged = batches._judge(requests, accounts, spark.range(1).selectExpr("'used' AS idempotency_key"), requests.select("request_id", "day"), None)
+    assert judged.where("admitted").count() == 3
+    assert "Broadcast" not in judged._jdf.queryExecution().executedPlan().toString()
+
+
 def test_daily_batches_resume_from_written_passes(spark, tmp_path):
     data = _requests(spark, str(tmp_path / "data"))
     root = str(tmp_path / "run")
