@@ -113,7 +113,7 @@ def test_passes_over_open_days_broadcast_no_requests(spark):
         "true AS receiver_ok", "1L AS gateway_id", "true AS parse_ok",
     )
     accounts = spark.range(4).selectExpr("id AS account_id", "CAST(5 AS DECIMAL(15,2)) AS balance")
-    judged = batches._judge(requests, accounts, spark.range(1).selectExpr("'used' AS idempotency_key"), requests.select("request_id", "day"), None)
+    judged = batches._judge(requests, accounts, spark.range(5, 9).selectExpr("string(id) AS idempotency_key"), requests.select("request_id", "day"), None)
     assert judged.where("admitted").count() == 3
     assert "Broadcast" not in judged._jdf.queryExecution().executedPlan().toString()
 
