@@ -56,6 +56,27 @@ def test_a_large_file_is_read_in_blocks(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
 
 
+def test_a_file_without_line_breaks_in_text_is_read_where_it_lies(spark, tmp_path):
+    """Its text is not shuffled, and a byte order mark, CRLF, empty lines and quotes read as in other files."""
+    lines = ['\ufeff"Transaction ID",Gateway ID,Amount,Status,Timestamp', 'T1,1,2.50,,2026-04-01 10:00:00', "", '"T ""2"", ",,,x ,']
+    rows = {}
+    for name, more in (("plain", []), ("broken", ['"T\n3",,,,'])):
+        (tmp_path / name).write_bytes(("\r\n".join(lines + more) + "\r\n").encode())
+        df = csv.read_gateway_csv(spark, str(tmp_path / name))
+        rows[name] = {tuple(r) for r in df.withColumn("log_timestamp", df.log_timestamp.cast("string")).collect()}
+        assert ("Exchange" in df._jdf.queryExecution().executedPlan().toString()) == (name == "broken")
+    assert rows["plain"] == {("T1", 1, D("2.50"), None, "2026-04-01 10:00:00"), ('T "2", ', None, None, "x ", None)}
+    assert rows["broken"] == rows["plain"] | {("T\n3", None, None, None, None)}
+
+
+def test_records_that_span_chunks_are_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv, "CHUNK_BITS", 2)
+    ids = [f"T{n}" + "\nx" * (n % 11) for n in range(200)]
+    lines = ["Transaction ID,Gateway ID,Amount,Status,Timestamp", *[f'"{i}",1,2.50,,' for i in ids]]
+    (tmp_path / "data.csv").write_text("\n".join(lines), encoding="utf-8")
+    assert sorted(r.gtw_txn_id for r in csv.read_gateway_csv(spark, str(tmp_path / "data.csv")).collect()) == sorted(ids)
+
+
 def _write(tmp_path, name, text):
     folder = tmp_path / name
     folder.mkdir()
