@@ -183,6 +183,63 @@ def fold_admissions(prepared: DataFrame, busy: DataFrame | None = None) -> DataF
     )
 
 
+# What moves an account's balance, in the order in which it counts on a day.
+_OPENS, _RECEIVES, _ASKS = range(3)
+WALKED_SCHEMA = "request_id long, day_num int, kept boolean, was boolean, rule string, short boolean, admitted boolean"
+
+
+def _day_fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Walk rows sorted by (account, day, kind, ts, request_id), carrying one account's balance from day to day."""
+    current, left, today, opening = None, 0, None, 0
+    for pdf in batches:
+        short, admitted = [], []
+        columns = ("account_id", "day_num", "kind", "cents", "spends", "contends")
+        for account, day, kind, cents, spends, contends in zip(*(pdf[c].tolist() for c in columns), strict=True):
+            if account != current:
+                current, left, today = account, 0, None
+            if kind == _OPENS:
+                left = cents
+            elif kind == _RECEIVES:
+                left += cents
+            else:
+                if day != today:
+                    today, opening = day, left
+                paid = contends and left >= cents
+                if paid and spends:
+                    left -= cents
+                short.append(opening < cents)
+                admitted.append(paid)
+        asked = pdf.loc[pdf["kind"] == _ASKS, ["request_id", "day_num", "kept", "was", "rule"]]
+        yield asked.assign(short=np.array(short, dtype=bool), admitted=np.array(admitted, dtype=bool))
+
+
+def walk_days(requests: DataFrame, accounts: DataFrame, received: DataFrame) -> DataFrame:
+    """Admit requests of many days, each sender's in order, against what is left of all that came before.
+
+    ``received`` has the ``amount`` that each ``account_id`` receives on a ``day``, to be spent from the next day on.
+    Only requests that are ``kept`` and break no other ``rule`` are admitted; ``short`` tells which exceed the balance
+    that their day began with. An account's rows are walked in order by one task that holds only its balance.
+    """
+    day_num = F.datediff("day", F.lit("1970-01-01"))
+    rows = requests.select(
+        F.col("sender_id").alias("account_id"), day_num.alias("day_num"), F.lit(_ASKS).alias("kind"), "ts", "request_id", "cents", "spends",
+        (F.col("kept") & F.col("rule").isNull()).alias("contends"), "kept", "was", "rule",
+    )
+    opens = accounts.select("account_id", F.lit(-(2**31)).alias("day_num"), F.lit(_OPENS).alias("kind"), (F.col("balance") * 100).cast("long").alias("cents"))
+    receives = received.select("account_id", (day_num + 1).alias("day_num"), F.lit(_RECEIVES).alias("kind"), (F.col("amount") * 100).cast("long").alias("cents"))
+    return (
+        rows.unionByName(opens.unionByName(receives), allowMissingColumns=True)
+        .fillna(0, ["request_id", "cents"])
+        .fillna(False, ["spends", "contends", "kept", "was"])
+        .repartition("account_id")
+        .sortWithinPartitions("account_id", "day_num", "kind", "ts", "request_id")
+        .drop("ts")
+        .mapInPandas(_day_fold, WALKED_SCHEMA)
+        .withColumn("day", F.date_add(F.lit("1970-01-01").cast("date"), F.col("day_num")))
+        .select("request_id", "day", "kept", "was", "rule", "short", "admitted")
+    )
+
+
 def admit_transfers(candidates: DataFrame, accounts: DataFrame) -> DataFrame:
     """Admit each sender's requests in (ts, request_id) order against what earlier ones leave.
 

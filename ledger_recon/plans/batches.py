@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from ledger_recon.functions.columns import final_status, money, transaction_id
 from ledger_recon.operators import posting as po
 from ledger_recon.operators import remediate as rm
-from ledger_recon.operators.busy_senders import busy_senders
+from ledger_recon.operators.busy_senders import admit_in_rounds, busy_senders
 from ledger_recon.operators.sequence import numbered
 from ledger_recon.plans.posting import POSTED, post_requests
 from ledger_recon.plans.store import Store
@@ -101,31 +101,58 @@ def _moves(transfers: DataFrame, *columns: str) -> DataFrame:
 def _judge(
     open_requests: DataFrame, accounts: DataFrame, used: DataFrame, admitted: DataFrame, busy: DataFrame | None
 ) -> DataFrame:
-    """Judge open days, given the requests that the previous pass admitted on them.
+    """Judge open days, given the requests that the previous pass admitted on them (``was`` in the result).
 
-    ``accounts`` has the balances before the first open day, ``used`` the keys of stored transfers.
+    ``accounts`` has the balances before the first open day, ``used`` the keys of stored transfers. What a sender spends
+    is carried from day to day within the pass; only what others send it, and keys posted earlier, come from the previous one.
     """
-    transfers = _join(open_requests, admitted, "request_id", "left_semi").select(
-        "idempotency_key", "day", F.col("sender_id").alias("sender_account_id"), F.col("receiver_id").alias("receiver_account_id"),
-        "amount", final_status("outcome").alias("status"),
+    marked = _join(open_requests, admitted.select("request_id", F.lit(True).alias("was")).distinct(), "request_id", "left")
+    earlier = Window.partitionBy("idempotency_key").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = (
+        marked.groupBy("idempotency_key", "day")
+        .agg(F.min_by("request_id", F.struct("ts", "request_id")).alias("request_id"), F.max("was").alias("posted"))
+        .withColumn("posted", F.max("posted").over(earlier))
+        .where("posted IS NULL OR idempotency_key IS NULL")
     )
-    firsts = open_requests.groupBy("idempotency_key", "day").agg(F.min_by("request_id", F.struct("ts", "request_id")).alias("request_id"))
-    posted = transfers.groupBy("idempotency_key").agg(F.min("day").alias("posted_day"))
-    kept = (
-        _join(_join(firsts, used, "idempotency_key", "left_anti"), posted, "idempotency_key", "left")
-        .where("posted_day IS NULL OR posted_day >= day")
-        .select("request_id", F.lit(True).alias("kept"))
+    kept = _join(firsts, used, "idempotency_key", "left_anti").select("request_id", F.lit(True).alias("kept"))
+    judged = _join(marked, kept, "request_id", "left").select(
+        "request_id", "day", "ts", "sender_id", "amount", (F.col("amount") * 100).cast("long").alias("cents"),
+        F.coalesce(F.col("outcome") == "SUCCESS", F.lit(False)).alias("spends"),
+        *[F.coalesce(c, F.lit(False)).alias(c) for c in ("kept", "was")],
+        # The first failed rule but for the balance, which comes before the last two.
+        po.reject_reason(F.lit(None).cast("decimal(15,2)")).alias("rule"),
+    )
+    asks = F.col("day").isNotNull() & F.coalesce("rule", F.lit("INVALID_TYPE")).isin("INVALID_TYPE", "NON_POSITIVE_AMOUNT")
+    asking, transfers = judged.where(asks), _transfers(marked.where("was"))
+    walked = asking if busy is None else asking.join(busy, "sender_id", "left_anti")
+    received = transfers.where("status = 'SUCCESS'").groupBy(F.col("receiver_account_id").alias("account_id"), "day").agg(F.sum("amount").alias("amount"))
+    decided = po.walk_days(walked, accounts, received)
+    if busy is not None:
+        decided = decided.unionByName(_judge_busy(asking.join(busy, "sender_id", "left_semi"), accounts, transfers))
+    others = judged.where(~asks).withColumns({"short": F.lit(False), "admitted": F.lit(False)}).select(*decided.columns)
+    reason = F.when(F.col("short"), "INSUFFICIENT_BALANCE").otherwise(F.col("rule"))
+    return decided.unionByName(others).select("request_id", "day", "kept", "was", reason.alias("reject_reason"), "admitted")
+
+
+def _transfers(requests: DataFrame) -> DataFrame:
+    return requests.select(
+        "day", F.col("sender_id").alias("sender_account_id"), F.col("receiver_id").alias("receiver_account_id"), "amount",
+        final_status("outcome").alias("status"),
     )
-    opened = _join(open_requests, _day_opening(open_requests, accounts, transfers), ["sender_id", "day"], "left")
-    judged = _join(opened, kept, "request_id", "left").withColumn("reject_reason", po.reject_reason("day_balance"))
-    prepared = judged.where("kept AND coalesce(reject_reason, 'INSUFFICIENT_BALANCE') = 'INSUFFICIENT_BALANCE'").select(
+
+
+def _judge_busy(asking: DataFrame, accounts: DataFrame, transfers: DataFrame) -> DataFrame:
+    """As ``walk_days`` judges, for senders with too many requests to walk; their own spending comes from ``transfers`` too."""
+    opened = _join(asking, _day_opening(asking, accounts, transfers), ["sender_id", "day"], "left")
+    prepared = opened.where("kept AND rule IS NULL").select(
         "request_id", "ts", "sender_id", F.datediff("day", F.lit("1970-01-01")).alias("day_num"),
-        (F.col("day_balance") * 100).cast("long").alias("balance_cents"),
-        (F.col("amount") * 100).cast("long").alias("amount_cents"),
-        F.coalesce(F.col("outcome") == "SUCCESS", F.lit(False)).alias("spends"),
+        (F.col("day_balance") * 100).cast("long").alias("balance_cents"), F.col("cents").alias("amount_cents"), "spends",
+    )
+    admission = admit_in_rounds(prepared).select("request_id", "admitted")
+    return _join(opened, admission, "request_id", "left").select(
+        "request_id", "day", "kept", "was", "rule", (F.col("day_balance") < F.col("amount")).alias("short"),
+        F.coalesce("admitted", F.lit(False)).alias("admitted"),
     )
-    admission = po.fold_admissions(prepared, busy).select("request_id", "admitted")
-    return _join(judged.select("request_id", "day", "kept", "reject_reason"), admission, "request_id", "left")
 
 
 class PassLimitReached(RuntimeError):
@@ -175,15 +202,8 @@ def _post_open_days(store: Store, arrival: Column, max_passes: int | None) -> No
             keys = used.union(spark.read.parquet(*[f"{w}/part=gateway_txn" for w in written]).select("idempotency_key"))
         _judge(later, accounts, keys, admitted, busy).write.parquet(f"{work}/passes/{number:04d}")
         judged = spark.read.parquet(f"{work}/passes/{number:04d}")
-        now = judged.where("admitted").select("request_id", "day")
-        # The earliest day on which the two passes admitted different requests, found in one job.
-        changed = (
-            now.withColumn("now", F.lit(True))
-            .join(admitted.withColumn("before", F.lit(True)), ["request_id", "day"], "full_outer")
-            .where("now IS NULL OR before IS NULL")
-            .agg(F.min("day"))
-            .first()[0]
-        )
+        # The earliest day on which the two passes admitted different requests.
+        changed = judged.where("admitted != was").agg(F.min("day")).first()[0]
         final = F.col("day") <= F.lit(changed or last)
         out = f"{work}/days-{number:04d}"
         _write_days(store, _join(later.where(final), judged.drop("day"), "request_id"), arrival, out)
@@ -191,7 +211,7 @@ def _post_open_days(store: Store, arrival: Column, max_passes: int | None) -> No
         written.append(out)
         if changed in (None, last):
             return
-        admitted, upto = now.where(~final), changed
+        admitted, upto = judged.where(F.col("admitted") & ~final).select("request_id", "day"), changed
 
 
 def post_transfer_batches(
@@ -217,8 +237,8 @@ def posting_day_balances(spark: SparkSession, data_dir: str, root: str | None =
 
 def _write_days(store: Store, judged: DataFrame, arrival: Column, out: str) -> None:
     """Write all outputs of final days at once, each under its own ``part``."""
-    posted = F.coalesce("admitted", F.lit(False))
-    reason = F.coalesce("reject_reason", F.when(F.col("kept").isNull(), "DUPLICATE").otherwise("INSUFFICIENT_BALANCE"))
+    posted = F.col("admitted")
+    reason = F.coalesce("reject_reason", F.when(F.col("kept"), "INSUFFICIENT_BALANCE").otherwise("DUPLICATE"))
     settled = judged.select(
         "request_id", "day", F.when(posted, transaction_id("idempotency_key")).alias("gtw_txn_id"),
         F.when(posted, final_status("outcome")).alias("status"), F.when(~posted, reason).alias("reject_reason"),

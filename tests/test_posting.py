@@ -105,6 +105,33 @@ def test_daily_batches_fixed_point_equals_day_by_day(spark, tmp_path):
     assert fixed[6][3] == "SUCCESS"
 
 
+def test_own_spending_is_carried_over_all_days_in_one_pass(spark, tmp_path):
+    """Made-up requests: what account 1 can pay on a day depends on what it paid on each day before."""
+    data, d0 = _requests(spark, str(tmp_path / "data")), datetime(2026, 3, 1, tzinfo=timezone.utc)
+    cents = [6000, 5000, 3000, 2000, 1000, 500]
+    rows = [(n, f"k{n}", d0 + timedelta(days=n), "1", "2", str(D(c) / 100), "UPI", "SUCCESS") for n, c in enumerate(cents)]
+    spark.createDataFrame(rows, schemas.TRANSFER_REQUESTS).write.mode("overwrite").parquet(f"{data}/transfer_requests.parquet")
+    # The second pass only confirms the first.
+    posted = batches.post_transfer_batches(spark, data, str(tmp_path / "run"), max_passes=2).where("status = 'SUCCESS'")
+    assert sorted(r.request_id for r in posted.collect()) == [0, 2, 4]
+
+
+def test_busy_senders_are_judged_like_others(spark):
+    """Made-up requests of one account over two days, the second of which begins with 40 of its 100."""
+    requests = spark.createDataFrame([(1, 1, 60), (2, 1, 50), (3, 2, 30), (4, 2, 20), (5, 2, 45)], "request_id long, d int, a int").selectExpr(
+        "request_id", "string(request_id) AS idempotency_key", "timestamp_seconds(86400 * d + request_id) AS ts",
+        "date_add(date'1970-01-01', d) AS day", "7L AS sender_id", "8L AS receiver_id", "CAST(a AS DECIMAL(15,2)) AS amount", "'SUCCESS' AS outcome",
+        "CAST(100 AS DECIMAL(15,2)) AS sender_balance", "true AS receiver_ok", "1L AS gateway_id", "true AS parse_ok",
+    )
+    accounts = spark.sql("SELECT 7L AS account_id, CAST(100 AS DECIMAL(15,2)) AS balance")
+    used, before = spark.sql("SELECT 'other' AS idempotency_key"), requests.where("request_id IN (1, 3)").select("request_id", "day")
+    for busy in (None, requests.select("sender_id").distinct()):
+        rows = batches._judge(requests, accounts, used, before, busy).select("request_id", "was", "admitted", "reject_reason").collect()
+        assert sorted(map(tuple, rows)) == [
+            (1, True, True, None), (2, False, False, None), (3, True, True, None), (4, False, False, None), (5, False, False, "INSUFFICIENT_BALANCE"),
+        ]
+
+
 def test_passes_over_open_days_broadcast_no_requests(spark):
     """However small they are here: requests, accounts and keys grow, and each pass joins them again."""
     requests = spark.range(3).selectExpr(
