@@ -173,12 +173,18 @@ def post_days(store: Store, arrival: Column | None = None, max_passes: int | Non
     store.merge_commits()
 
 
+def _open_requests(store: Store) -> DataFrame:
+    """Requests that are not settled yet, with their day and what their rules need."""
+    settled = store.facts("settled_requests").select("request_id")
+    parsed = po.parse_requests(store.table("transfer_requests").join(settled, "request_id", "left_anti")).withColumn("day", F.to_date("ts"))
+    # Accounts are looked up twice and may be many, so they are not gathered for a broadcast either.
+    return po.validation_inputs(parsed, store.table("accounts").hint("merge"), store.table("gateway"))
+
+
 def _post_open_days(store: Store, arrival: Column, max_passes: int | None) -> None:
     spark, name = store.spark, uuid.uuid4().hex[:12]
     work = f"{store.root}/postings/{name}"
-    settled = store.facts("settled_requests").select("request_id")
-    parsed = po.parse_requests(store.table("transfer_requests").join(settled, "request_id", "left_anti")).withColumn("day", F.to_date("ts"))
-    po.validation_inputs(parsed, store.table("accounts"), store.table("gateway")).write.parquet(f"{work}/requests")
+    _open_requests(store).write.parquet(f"{work}/requests")
     requests = spark.read.parquet(f"{work}/requests")
     last = requests.agg(F.max("day")).first()[0]
     store.table("accounts").select("account_id", "balance").write.parquet(f"{work}/opening")

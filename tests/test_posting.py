@@ -145,6 +145,13 @@ def test_passes_over_open_days_broadcast_no_requests(spark):
     assert "Broadcast" not in judged._jdf.queryExecution().executedPlan().toString()
 
 
+def test_daily_batches_look_accounts_up_without_a_broadcast(spark, sf001, tmp_path):
+    requests = batches._open_requests(Store(spark, sf001, str(tmp_path / "store")))
+    assert requests.count() == Tables(spark, sf001).transfer_requests.count()
+    plan = requests._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [sender_id#" in plan and "SortMergeJoin [receiver_id#" in plan
+
+
 def test_daily_batches_resume_from_written_passes(spark, tmp_path):
     data = _requests(spark, str(tmp_path / "data"))
     root = str(tmp_path / "run")
